@@ -19,7 +19,10 @@ from lakescope.session import new_run_dir
 from lakescope.sinks.batches import ResumableWriter
 from lakescope.sources.exports import LakeExport
 
-INVENTORY_BATCHES = 8
+# Listing rows per inventory batch: one batch is one Spark job, so a restart
+# repeats at most this much work.
+ROWS_PER_BATCH = 20_000_000
+MAX_BATCHES = 512
 
 
 def quarantine_reason() -> F.Column:
@@ -57,19 +60,27 @@ def clean_inventory(valid: DataFrame) -> DataFrame:
     )
 
 
+def batches_for(listing: DataFrame) -> int:
+    """Batch count from the listing's row count (a metadata-only count on Parquet)."""
+    rows = listing.count()
+    return max(1, min(MAX_BATCHES, -(-rows // ROWS_PER_BATCH)))
+
+
 def write_inventory(
-    listing: DataFrame, out: str, batches: int = INVENTORY_BATCHES, stop_after: int | None = None
+    listing: DataFrame, out: str, batches: int | None = None, stop_after: int | None = None
 ) -> ResumableWriter:
     """Write the quarantine and the clean inventory under ``out``, resumably.
 
     Rows are batched by table root; each batch is de-duplicated on its own,
-    which is exact because equal (tablePath, path) rows share a root.
+    which is exact because equal (tablePath, path) rows share a root. The
+    batch count is fixed by the first run and reused by restarts.
     """
     spark = listing.sparkSession
     valid, bad = split_listing(listing)
-    writer = ResumableWriter(spark, f"{out}/inventory", batches)
+    writer = ResumableWriter(spark, f"{out}/inventory")
+    writer.fix_batches(batches or batches_for(listing))
     quarantine = ResumableWriter(spark, f"{out}/quarantine", 1)
-    if not quarantine.complete():
+    if not quarantine.committed():
         quarantine.run(bad, "path", lambda part: part)
     writer.run(valid, "tablePath", clean_inventory, stop_after=stop_after)
     return writer
@@ -102,6 +113,10 @@ def load_file_inventory(spark: SparkSession, folder: str, out: str | None = None
     return read_inventory(writer)
 
 
+# Batches of the stop-and-resume job, so that it stops with work left over.
+RESUME_DEMO_BATCHES = 4
+
+
 def resume_file_inventory(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the inventory as a job stopped after two batches and then restarted.
 
@@ -110,7 +125,7 @@ def resume_file_inventory(spark: SparkSession, folder: str, out: str | None = No
     """
     target = out or new_run_dir(spark, "inventory")
     listing = LakeExport(spark, folder).listing
-    write_inventory(listing, target, stop_after=2)
+    write_inventory(listing, target, batches=RESUME_DEMO_BATCHES, stop_after=2)
     writer = write_inventory(listing, target)
     return read_inventory(writer)
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKERS = "_committed"
+PLAN = "_plan"
 
 
 def batch_of(key: str, batches: int) -> F.Column:
@@ -34,6 +35,19 @@ class ResumableWriter:
         self.root = root.rstrip("/")
         self.batches = batches
 
+    def fix_batches(self, wanted: int) -> int:
+        """Record the batch count on first use and reuse it on every restart,
+        so a key never moves to another batch between runs."""
+        try:
+            self.batches = self.spark.read.schema("batches INT").json(f"{self.root}/{PLAN}").first()["batches"]
+        except Exception as err:  # first run: nothing recorded yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            self.batches = wanted
+            plan = self.spark.createDataFrame([(wanted,)], "batches INT").coalesce(1)
+            plan.write.mode("errorifexists").json(f"{self.root}/{PLAN}")
+        return self.batches
+
     def committed(self) -> dict[int, str]:
         """Batch number -> committed attempt folder. Bounded by ``batches`` rows."""
         try:
