@@ -24,6 +24,7 @@ from lakescope.operators import stats as S
 from lakescope.plans import bookkeeping as B
 from lakescope.session import work_dir
 from lakescope.sinks.bookkeeping import BookkeepingStore
+from lakescope.sources import catalog as live
 from lakescope.sources.exports import LakeExport
 
 PROFILE_TABLE_DATABASE = "telemetry"
@@ -39,11 +40,40 @@ class Snapshot:
     databases: DataFrame | None = None
     tables: DataFrame | None = None
 
+    errors: DataFrame | None = None
+
     @classmethod
     def from_export(cls, spark: SparkSession, folder: str) -> Snapshot:
         ex = LakeExport(spark, folder)
         return cls(details=ex.details, listing=ex.listing, databases=ex.databases, tables=ex.catalog_tables)
 
+    @classmethod
+    def from_catalog(
+        cls, spark: SparkSession, catalog: str | None = None, databases: list[str] | None = None, filesystem=None
+    ) -> Snapshot:
+        """Describe the catalog's tables and list their roots on storage, once.
+
+        The listing is checkpointed so every report reads the same files.
+        """
+        cat = catalog or live.current_catalog(spark)
+        dbs = live.list_databases(spark, cat)
+        wanted = databases or [r["databaseName"] for r in dbs.collect()]
+        tables = live.catalog_tables(spark, cat).where(
+            F.col("namespace").isin(*wanted) | (F.col("namespace") == "")
+        )
+        names = [
+            f"{cat}.{r['namespace']}.{r['tableName']}"
+            for r in C.persistent_only(tables).collect()
+        ]
+        gathered = live.table_details(spark, names, filesystem)
+        return cls(
+            details=gathered["details"],
+            listing=materialise(gathered["listing"]),
+            databases=dbs,
+            tables=tables,
+            errors=gathered["errors"],
+        )
+
 
 def materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's shared folder."""

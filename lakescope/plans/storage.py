@@ -110,7 +110,7 @@ FILES_BY_SIZE_SQL = f"""WITH {FILES_CTE}
 SELECT tablePath, path, size FROM files ORDER BY size DESC, path, tablePath"""
 
 LARGEST_PARTITION_SQL = f"""WITH {SUBPATH_CTE},
-g AS (SELECT tablePath, subPath, sum(size) AS bytes, count(*) AS files FROM parts GROUP BY ALL)
+g AS (SELECT tablePath, subPath, sum(size)::BIGINT AS bytes, count(*) AS files FROM parts GROUP BY ALL)
 SELECT tablePath, subPath, bytes, files FROM (
   SELECT *, row_number() OVER (PARTITION BY tablePath ORDER BY bytes DESC, subPath) AS r FROM g
 ) WHERE r = 1"""
@@ -129,7 +129,7 @@ SELECT tablePath, r::INTEGER AS rank, path, size FROM (
 
 STORAGE_BY_MONTH_SQL = f"""WITH {FILES_CTE}
 SELECT tablePath, strftime(make_timestamp(modificationTime * 1000), '%Y-%m') AS month,
-       count(*) AS files, sum(size) AS bytes
+       count(*) AS files, sum(size)::BIGINT AS bytes
 FROM files GROUP BY ALL"""
 
 STALE_TABLES_SQL = f"""WITH {FILES_CTE},
@@ -144,7 +144,7 @@ b AS (
          CASE WHEN size > 0 THEN (SELECT max(k) FROM range(0, 63) t(k) WHERE (CAST(1 AS BIGINT) << k) <= size) ELSE -1 END AS bucket
   FROM files
 )
-SELECT tablePath, bucket::INTEGER AS bucket, count(*) AS files, sum(size) AS bytes FROM b GROUP BY ALL"""
+SELECT tablePath, bucket::INTEGER AS bucket, count(*) AS files, sum(size)::BIGINT AS bytes FROM b GROUP BY ALL"""
 
 HIDDEN_AND_MARKER_FILES_SQL = f"""WITH {FILES_CTE},
 k AS (
@@ -152,7 +152,7 @@ k AS (
          CASE WHEN starts_with(name, '.') THEN 'hidden' WHEN starts_with(name, '_') THEN 'marker' END AS kind
   FROM files WHERE NOT starts_with(path, tablePath || '/_delta_log/')
 )
-SELECT tablePath, kind, count(*) AS files, sum(size) AS bytes,
+SELECT tablePath, kind, count(*) AS files, sum(size)::BIGINT AS bytes,
        count(*) FILTER (WHERE size = 0) AS zero_byte
 FROM k WHERE kind IS NOT NULL GROUP BY ALL"""
 
@@ -160,7 +160,7 @@ LOG_SIZE_PER_TABLE_SQL = f"""WITH {FILES_CTE}
 SELECT tablePath,
        CASE WHEN ends_with(name, '.json') THEN 'commit'
             WHEN contains(name, '.checkpoint.') THEN 'checkpoint' ELSE 'other' END AS kind,
-       count(*) AS files, sum(size) AS bytes
+       count(*) AS files, sum(size)::BIGINT AS bytes
 FROM files WHERE starts_with(path, tablePath || '/_delta_log/') GROUP BY ALL"""
 
 CHECKPOINT_COVERAGE_SQL = f"""WITH {FILES_CTE},
@@ -187,7 +187,7 @@ d AS (
   SELECT tablePath, size, array_to_string(parts[1:k], '/') AS dir, k AS depth
   FROM r, range(0, len(parts)) t(k)
 )
-SELECT tablePath, dir, depth::INTEGER AS depth, count(*) AS files, sum(size) AS bytes FROM d GROUP BY ALL"""
+SELECT tablePath, dir, depth::INTEGER AS depth, count(*) AS files, sum(size)::BIGINT AS bytes FROM d GROUP BY ALL"""
 
 PARTITION_VALUES_PER_TABLE_SQL = f"""WITH {FILES_CTE},
 r AS (
