@@ -25,48 +25,46 @@ def with_root_version(log: DataFrame) -> DataFrame:
 def file_actions(log: DataFrame) -> DataFrame:
     """Adds and removes as (tablePath, rel, path, version, is_add, size, ...).
 
-    ``rel`` is the decoded path relative to the root and ``path`` the full
-    path. Exact repeats collapse later in the grouped max, so no de-duplication
-    shuffle is needed here.
+    Each action line holds one action, so adds and removes come from one scan
+    of the log. ``rel`` is the decoded path relative to the root and ``path``
+    the full path. Exact repeats collapse later in the grouped max, so no
+    de-duplication shuffle is needed here.
     """
-    base = with_root_version(log)
-    adds = base.where(F.col("add").isNotNull()).select(
+    base = with_root_version(log).where(F.col("add").isNotNull() | F.col("remove").isNotNull())
+    is_add = F.col("add").isNotNull()
+    acts = base.select(
         "tablePath",
         "version",
-        P.decode_log_path("add.path").alias("rel"),
-        F.lit(1).alias("is_add"),
-        F.col("add.size").alias("size"),
-        F.lit(None).cast("long").alias("deletionTimestamp"),
-    )
-    removes = base.where(F.col("remove").isNotNull()).select(
-        "tablePath",
-        "version",
-        P.decode_log_path("remove.path").alias("rel"),
-        F.lit(0).alias("is_add"),
-        F.col("remove.size").alias("size"),
-        F.col("remove.deletionTimestamp").alias("deletionTimestamp"),
-    )
-    return adds.unionByName(removes).withColumn(
-        "path", F.concat(F.col("tablePath"), F.lit("/"), F.col("rel"))
+        P.decode_log_path(F.when(is_add, F.col("add.path")).otherwise(F.col("remove.path"))).alias("rel"),
+        F.when(is_add, F.lit(1)).otherwise(F.lit(0)).alias("is_add"),
+        F.when(is_add, F.col("add.size")).otherwise(F.col("remove.size")).alias("size"),
+        F.when(is_add, F.lit(None).cast("long")).otherwise(F.col("remove.deletionTimestamp")).alias(
+            "deletionTimestamp"
+        ),
     )
+    return acts.withColumn("path", F.concat(F.col("tablePath"), F.lit("/"), F.col("rel")))
 
 
 def deciding_actions(log: DataFrame) -> DataFrame:
     """The action that decides each (table, file): highest version, add over remove.
 
-    Columns: tablePath, path, version, is_add, size, deletionTimestamp.
+    The order is one long, version * 2 + is_add, so the grouped max and the
+    max_by of the deciding action's size stay in fixed-width hash aggregation
+    buffers. Columns: tablePath, path, version, is_add, size, deletionTimestamp.
     """
-    acts = file_actions(log)
+    acts = file_actions(log).withColumn("_order", F.col("version") * 2 + F.col("is_add"))
     decided = acts.groupBy("tablePath", "path").agg(
-        F.max(F.struct("version", "is_add", "size", "deletionTimestamp")).alias("d")
+        F.max("_order").alias("_order"),
+        F.max_by("size", "_order").alias("size"),
+        F.max_by("deletionTimestamp", "_order").alias("deletionTimestamp"),
     )
     return decided.select(
         "tablePath",
         "path",
-        F.col("d.version").alias("version"),
-        F.col("d.is_add").alias("is_add"),
-        F.col("d.size").alias("size"),
-        F.col("d.deletionTimestamp").alias("deletionTimestamp"),
+        F.floor(F.col("_order") / 2).cast("long").alias("version"),
+        (F.col("_order") % 2).cast("int").alias("is_add"),
+        "size",
+        "deletionTimestamp",
     )
 
 

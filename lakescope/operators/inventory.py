@@ -53,9 +53,11 @@ def lenient_partition_files(files: DataFrame) -> DataFrame:
 
 
 def data_files(files: DataFrame) -> DataFrame:
-    """Data files of a log-structured table: outside the log, not hidden, not markers."""
+    """Data files of a log-structured table: outside the log, not hidden, not markers.
+
+    ``tablePath`` must already be spelt without a trailing '/'."""
     return files.where(
-        ~P.under("path", F.concat(P.trim_slash("tablePath"), F.lit("/" + P.LOG_DIR)))
+        ~P.under("path", F.concat(F.col("tablePath"), F.lit("/" + P.LOG_DIR)))
         & ~F.col("name").startswith(".")
         & ~F.col("name").startswith("_")
     )
