@@ -79,9 +79,9 @@ def write_inventory(
     valid, bad = split_listing(listing)
     writer = ResumableWriter(spark, f"{out}/inventory")
     writer.fix_batches(batches or batches_for(listing))
-    quarantine = ResumableWriter(spark, f"{out}/quarantine", 1)
-    if not quarantine.committed():
-        quarantine.run(bad, "path", lambda part: part)
+    if not writer.committed():
+        # the quarantine is a pure function of the listing: written whole, once per job
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     writer.run(valid, "tablePath", clean_inventory, stop_after=stop_after)
     return writer
 

@@ -20,7 +20,7 @@ def test_load_file_inventory(spark, request, which, scratch):
 
 def test_quarantine_keeps_reasons(spark, odd_dir, scratch):
     INV.load_file_inventory(spark, odd_dir, f"{scratch}/out")
-    bad = spark.read.parquet(f"{scratch}/out/quarantine/batch=0")
+    bad = spark.read.parquet(f"{scratch}/out/quarantine")
     assert bad.where(F.col("reason").isNull()).count() == 0
 
 
