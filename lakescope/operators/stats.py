@@ -123,16 +123,16 @@ def files_by_size(files: DataFrame) -> DataFrame:
     )
 
 
-def _partition_sums(files: DataFrame) -> DataFrame:
-    return lenient_partition_files(files).groupBy("tablePath", "subPath").agg(
+def _partition_sums(files: DataFrame, strict: bool = False) -> DataFrame:
+    return lenient_partition_files(files, strict).groupBy("tablePath", "subPath").agg(
         F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files")
     )
 
 
-def partition_skew(files: DataFrame) -> DataFrame:
+def partition_skew(files: DataFrame, strict: bool = False) -> DataFrame:
     """Size, file count and mean file size of each first-level partition, largest first."""
     return (
-        _partition_sums(files)
+        _partition_sums(files, strict)
         .select(
             "tablePath",
             "subPath",
@@ -144,24 +144,14 @@ def partition_skew(files: DataFrame) -> DataFrame:
     )
 
 
-def partition_count(files: DataFrame, by_table: bool = False) -> DataFrame:
+def partition_count(files: DataFrame, by_table: bool = False, strict: bool = False) -> DataFrame:
     """Distinct first-level partition names, over all tables or per table."""
-    parts = lenient_partition_files(files)
+    parts = lenient_partition_files(files, strict)
     if by_table:
         return parts.groupBy("tablePath").agg(F.count_distinct("subPath").alias("partitions_count"))
     return parts.agg(F.count_distinct("subPath").alias("partitions_count"))
 
 
-def approx_partition_count(files: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per-table partition counts from a HyperLogLog++ sketch: one small state per
-    table instead of a shuffle of every (table, partition) pair."""
-    return (
-        lenient_partition_files(files)
-        .groupBy("tablePath")
-        .agg(F.approx_count_distinct("subPath", rsd).alias("partitions_count"))
-    )
-
-
 def largest_partition(files: DataFrame) -> DataFrame:
     """The first-level partition of each table holding the most bytes, ties to the
     smallest name. An aggregate (min_by), not a window, so no group is sorted."""

@@ -90,12 +90,18 @@ def trimmed_files(listing: DataFrame) -> DataFrame:
 
 
 def profile_table_reports(
-    snap: Snapshot, database: str, table: str, rows: DataFrame | None = None, store: BookkeepingStore | None = None
+    snap: Snapshot,
+    database: str,
+    table: str,
+    rows: DataFrame | None = None,
+    store: BookkeepingStore | None = None,
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Six reports on one table, plus a one-row summary and an errors frame.
 
     Only the named table's root is read from the listing: the filter on the
-    root's two spellings is pushed into the listing scan.
+    root's two spellings is pushed into the listing scan. ``strict`` counts
+    only first-level key=value directories as partitions.
     """
     spark = snap.details.sparkSession
     detail = S.distinct_details(
@@ -116,9 +122,9 @@ def profile_table_reports(
             spark.createDataFrame([(roots[0], "list", "the table root lists no files")], schemas.ERRORS)
         )
     stats = S.table_stats(detail)
-    file_stats = I.file_stats(files)
+    file_stats = I.file_stats(files, strict)
     totals = S.storage_totals(files)
-    parts = S.partition_count(files, by_table=True)
+    parts = S.partition_count(files, by_table=True, strict=strict)
     summary = (
         stats.withColumn("tablePath", P.trim_slash("location"))
         .join(parts, "tablePath", "left")
@@ -142,10 +148,10 @@ def profile_table_reports(
         "summary": summary,
         "table_details": stats,
         "file_details": S.files_by_size(files),
-        "partition_count": S.partition_count(files),
-        "partition_skew": S.partition_skew(files),
+        "partition_count": S.partition_count(files, strict=strict),
+        "partition_skew": S.partition_skew(files, strict),
         "vacuum": S.vacuum_opportunities(stats, totals),
-        "errors": errors,
+        "errors": errors if snap.errors is None else errors.unionByName(snap.errors),
     }
     if rows is not None:
         reports["row_count"] = S.row_count_millions(rows)
@@ -228,22 +234,30 @@ def profile_lake(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ database
 
 
-def profile_database_reports(snap: Snapshot, store: BookkeepingStore, database: str) -> dict[str, DataFrame]:
-    """Statistics of every described table of one database, upserted into tbl_details.
-
-    Views and listed tables without a description are reported in ``errors``
-    and skipped.
+def profile_database_reports(
+    snap: Snapshot, store: BookkeepingStore | None, database: str
+) -> dict[str, DataFrame]:
+    """Statistics of every described table of one database, upserted into
+    tbl_details when a store is given (the top 10 then ranks everything stored
+    so far; without a store, this run's tables only).
+
+    Listed tables without a description are reported in ``errors`` and
+    skipped. A snapshot from the live catalog already knows its views and
+    failed describes; for an export, views cannot be told apart and are
+    reported too.
     """
     details = snap.details.where(F.col("dbname") == database)
     stats = B.one_stats_row_per_table(B.current_table_stats(details))
-    stored = store.upsert(B.TBL_DETAILS, stats, B.STATS_KEYS)
+    stored = store.upsert(B.TBL_DETAILS, stats, B.STATS_KEYS, check=False) if store is not None else stats
     reports = {
         "table_stats": stats,
         "profiled_table_count": S.distinct_details(details).agg(F.count(F.lit(1)).alias("table_count")),
         "stored": stored,
         "top_tables": S.top_tables(stored, 10),
     }
-    if snap.tables is not None:
+    if snap.errors is not None:
+        reports["errors"] = snap.errors
+    elif snap.tables is not None:
         listed = snap.tables.where(F.col("namespace") == database)
         reports["errors"] = R.describe_errors(listed, details)
     return reports
@@ -261,12 +275,18 @@ def profile_database(spark: SparkSession, folder: str, store_root: str | None =
 # ------------------------------------------------------------------ catalog
 
 
-def profile_catalog_reports(snap: Snapshot, store: BookkeepingStore, catalog: str) -> dict[str, DataFrame]:
-    """Inventory one catalog's databases and tables into db_details and db_tables."""
+def profile_catalog_reports(
+    snap: Snapshot, store: BookkeepingStore | None, catalog: str
+) -> dict[str, DataFrame]:
+    """Inventory one catalog's databases and tables into db_details and
+    db_tables (with a store), and count stored tables per database."""
     databases = C.databases_of(snap.databases, catalog)
     tables = C.stored_table_pairs(snap.tables, catalog)
-    stored_dbs = store.upsert(B.DB_DETAILS, B.databases_source(databases, 0), B.DB_KEYS)
-    stored_tables = store.upsert(B.DB_TABLES, tables, B.TABLE_KEYS)
+    if store is None:
+        stored_dbs, stored_tables = B.databases_source(databases, 0), tables
+    else:
+        stored_dbs = store.upsert(B.DB_DETAILS, B.databases_source(databases, 0), B.DB_KEYS)
+        stored_tables = store.upsert(B.DB_TABLES, tables, B.TABLE_KEYS, check=False)
     return {
         "databases": databases,
         "tables": tables,

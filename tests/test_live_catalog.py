@@ -12,6 +12,7 @@ from lakescope.operators import deltalog as L
 from lakescope.plans import profiles as PR
 from lakescope.sources import catalog as live
 from lakescope.sources.deltalog import read_log
+from lakescope.sources.tables import read_table
 
 
 def write_log(root: str, commits: list[list[dict]]) -> None:
@@ -71,10 +72,21 @@ def warehouse(spark, scratch):
     spark.sql(f"CREATE TABLE IF NOT EXISTS lake_sales.orders (id BIGINT, status STRING) USING parquet "
               f"PARTITIONED BY (status) LOCATION '{orders}'")
     logged = os.path.join(scratch, "logged")
-    write_log(logged, HAND_LOG)
-    for name, size in (("a", 10), ("b", 20), ("c", 5), ("orphan", 7)):
-        with open(os.path.join(logged, name), "wb") as fh:
-            fh.write(b"x" * size)
+    parts = os.path.join(scratch, "parts")
+    spark.range(12).repartition(4).write.parquet(parts)
+    pieces = sorted(f for f in os.listdir(parts) if f.endswith(".parquet"))
+    os.makedirs(logged)
+    sizes = {}
+    for name, piece in zip(("a", "b", "c", "orphan"), pieces):
+        os.rename(os.path.join(parts, piece), os.path.join(logged, name))
+        sizes[name] = os.path.getsize(os.path.join(logged, name))
+    commits = json.loads(json.dumps(HAND_LOG))
+    for actions in commits:
+        for action in actions:
+            if "add" in action:
+                action["add"]["size"] = sizes[action["add"]["path"]]
+    write_log(logged, commits)
+    spark.conf.set("lakescope.test.logged_live_bytes", str(sizes["a"] + sizes["c"]))
     spark.sql(f"CREATE TABLE IF NOT EXISTS lake_sales.logged (id BIGINT) USING parquet LOCATION '{logged}'")
     spark.sql("CREATE OR REPLACE VIEW lake_sales.orders_view AS SELECT * FROM lake_sales.orders")
     spark.range(1).createOrReplaceTempView("session_only")
@@ -94,7 +106,8 @@ def test_catalog_profile_of_scratch_warehouse(spark, warehouse):
     details = {r["name"]: r for r in snap.details.collect()}
     assert set(details) == {"lake_sales.orders", "lake_sales.logged"}
     assert details["lake_sales.logged"]["format"] == "delta"
-    assert (details["lake_sales.logged"]["numFiles"], details["lake_sales.logged"]["sizeInBytes"]) == (2, 15)
+    live_bytes = int(spark.conf.get("lakescope.test.logged_live_bytes"))
+    assert (details["lake_sales.logged"]["numFiles"], details["lake_sales.logged"]["sizeInBytes"]) == (2, live_bytes)
     orders = details["lake_sales.orders"]
     assert orders["format"] == "parquet" and orders["numFiles"] >= 3
     assert orders["partitionColumns"] == ["status"]
@@ -110,3 +123,42 @@ def test_catalog_profile_of_scratch_warehouse(spark, warehouse):
     assert spark.catalog.currentDatabase() == "default"
     files = snap.listing.where(F.col("tablePath").endswith("logged"))
     assert files.where(F.col("name") == "orphan").count() == 1
+
+
+def test_live_profiles(spark, warehouse):
+    from lakescope.profile import TableNotDescribed, profile_catalog, profile_database, profile_table
+    from lakescope.sinks.bookkeeping import BookkeepingStore
+
+    store = BookkeepingStore(spark, os.path.join(warehouse, "store"), database="lake_bookkeeping")
+    reports = profile_table(spark, "lake_sales", "logged", store=store)
+    summary = reports["summary"].first()
+    assert (summary["numFiles"], summary["totalFileCount"]) == (2, 7)
+    assert reports["row_count"].first()["RowCountInMM"] == 0.0
+    assert read_table(spark, path=os.path.join(warehouse, "logged")).count() == 6
+    assert reports["stored_files_per_table"].first()["file_count"] == 7
+    orders = profile_table(spark, "lake_sales", "orders", strict=True)
+    assert orders["partition_count"].first()["partitions_count"] == 3
+    assert orders["row_count"].first()["RowCountInMM"] == 0.0
+    with pytest.raises(TableNotDescribed):
+        profile_table(spark, "lake_sales", "orders_view")
+
+    first = profile_database(spark, "lake_sales", store=store)
+    names = sorted(r["table_name"] for r in first["stored"].collect())
+    assert names == ["logged", "orders"]
+    assert first["errors"].count() == 0
+    second = profile_database(spark, "lake_sales", store=store)
+    assert sorted(tuple(r) for r in second["stored"].collect()) == sorted(tuple(r) for r in first["stored"].collect())
+    assert sorted(r["table_name"] for r in second["top_tables"].collect()) == ["logged", "orders"]
+
+    cat = profile_catalog(spark, store=store)
+    counts = {r["database"]: r["table_count"] for r in cat["tables_per_database"].collect()}
+    assert counts["lake_sales"] == 3
+    assert "lake_vacant" not in counts
+    dbs = {r["databaseName"] for r in cat["stored_databases"].collect()}
+    assert "lake_vacant" in dbs
+    assert spark.catalog.currentDatabase() == "default"
+    spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.tbl_details")
+    spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.tbl_file_details")
+    spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.db_details")
+    spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.db_tables")
+    spark.sql("DROP DATABASE IF EXISTS lake_bookkeeping")
