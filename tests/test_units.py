@@ -160,3 +160,15 @@ def test_duplicate_free_inventory(spark):
     files = I.listed_files(spark.createDataFrame(rows, schemas.FILES))
     assert files.count() == 1
     assert files.where(F.col("path") == "r/a").count() == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_broadcast(spark, how):
+    from lakescope.operators.joins import join_dimension
+
+    # made-up rows: one hot key holding most facts, a key missing from the dimension
+    facts = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), ("none", 2)], "k string, v int")
+    dim = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, label string")
+    broadcast = join_dimension(facts, dim, "k", how=how)
+    salted = join_dimension(facts, dim, "k", how=how, max_broadcast_rows=0, salts=8, materialize=True)
+    assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
