@@ -172,3 +172,35 @@ def test_salted_join_equals_broadcast(spark, how):
     broadcast = join_dimension(facts, dim, "k", how=how)
     salted = join_dimension(facts, dim, "k", how=how, max_broadcast_rows=0, salts=8, materialize=True)
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["t1", "t2", "t3"]), st.integers(0, 9)), max_size=8),
+    st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["t1", "t2", "t4"]), st.integers(0, 9)), max_size=6),
+)
+def test_upsert_is_idempotent_for_unique_keys(spark, target_rows, source_rows):
+    schema = "dbname string, table_name string, v int"
+    unique = list({(d, t): (d, t, v) for d, t, v in source_rows}.values())
+    target = spark.createDataFrame(target_rows, schema)
+    source = spark.createDataFrame(unique, schema)
+    once = upsert(target, source, ["dbname", "table_name"])
+    twice = upsert(once, source, ["dbname", "table_name"])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_invariants_on_export(spark, medium_dir):
+    from lakescope.plans import logs, storage
+
+    totals = {r["tablePath"]: r["numFiles"] for r in storage.storage_totals(spark, medium_dir).collect()}
+    by_partition = storage.partition_skew(spark, medium_dir).groupBy("tablePath").agg(
+        F.sum("filesPerPartition").alias("n")
+    )
+    for r in by_partition.collect():
+        assert r["n"] <= totals[r["tablePath"]]
+    live = {r["tablePath"]: r["n"] for r in logs.live_files(spark, medium_dir).groupBy("tablePath").count()
+            .withColumnRenamed("count", "n").collect()}
+    missing = {r["tablePath"]: r["n"] for r in logs.missing_live_files(spark, medium_dir).groupBy("tablePath").count()
+               .withColumnRenamed("count", "n").collect()}
+    for root, n in live.items():
+        assert n - missing.get(root, 0) <= totals.get(root, 0)
