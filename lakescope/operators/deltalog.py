@@ -147,6 +147,33 @@ def version_gaps(log: DataFrame) -> DataFrame:
     return gaps.select("tablePath", F.explode(F.sequence("lo", "hi")).alias("missing_version"))
 
 
+def log_errors(log: DataFrame) -> DataFrame:
+    """Problems that make a log's replay untrustworthy, as (object, stage, message):
+    missing versions, and reader protocol versions above 1, whose features a
+    plain replay does not understand."""
+    gaps = version_gaps(log).select(
+        F.col("tablePath").alias("object"),
+        F.lit("log").alias("stage"),
+        F.concat(F.lit("commit version "), F.col("missing_version").cast("string"), F.lit(" is missing")).alias(
+            "message"
+        ),
+    )
+    proto = newest_per_root(log, "protocol", ["minReaderVersion", "minWriterVersion"])
+    unsupported = proto.where(F.col("minReaderVersion") > 1).select(
+        F.col("tablePath").alias("object"),
+        F.lit("log").alias("stage"),
+        F.concat(
+            F.lit("reader protocol version "), F.col("minReaderVersion").cast("string"), F.lit(" is not supported")
+        ).alias("message"),
+    )
+    return gaps.unionByName(unsupported)
+
+
+def describe_from_log(log: DataFrame) -> dict[str, DataFrame]:
+    """Details of every table from its log, and the errors that qualify them."""
+    return {"details": detail_from_log(log), "errors": log_errors(log)}
+
+
 def protocol_summary(log: DataFrame) -> DataFrame:
     """Tables per (reader, writer) protocol pair; readers above 1 are unsupported."""
     proto = newest_per_root(log, "protocol", ["minReaderVersion", "minWriterVersion"])

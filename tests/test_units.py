@@ -204,3 +204,23 @@ def test_invariants_on_export(spark, medium_dir):
                .withColumnRenamed("count", "n").collect()}
     for root, n in live.items():
         assert n - missing.get(root, 0) <= totals.get(root, 0)
+
+
+def test_log_errors_flag_gaps_and_new_readers(spark):
+    # made-up log rows: versions 0 and 3 of one table, a newer reader protocol on another
+    rows = [
+        ("r1/_delta_log/00000000000000000000.json", None, None, None, (1, 2), None),
+        ("r1/_delta_log/00000000000000000003.json", None, None, None, None, (5, "WRITE", None)),
+        ("r2/_delta_log/00000000000000000000.json", None, None, None, (3, 7), None),
+    ]
+    from lakescope.operators.deltalog import describe_from_log
+
+    log = spark.createDataFrame(rows, schemas.LOG_ACTIONS)
+    out = describe_from_log(log)
+    messages = sorted((r["object"], r["message"]) for r in out["errors"].collect())
+    assert messages == [
+        ("r1", "commit version 1 is missing"),
+        ("r1", "commit version 2 is missing"),
+        ("r2", "reader protocol version 3 is not supported"),
+    ]
+    assert {r["location"]: r["version"] for r in out["details"].collect()} == {"r1": 3, "r2": 0}
