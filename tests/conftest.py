@@ -20,7 +20,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="lakescope-tests")
+    warehouse = tempfile.mkdtemp(prefix="lakescope-warehouse-")
+    session = local_session(
+        cores=8, shuffle_partitions=8, app="lakescope-tests", conf={"spark.sql.warehouse.dir": warehouse}
+    )
     if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakescope-test-"))
     session.sparkContext.setLogLevel("ERROR")
