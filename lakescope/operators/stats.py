@@ -240,10 +240,10 @@ def storage_by_month(files: DataFrame) -> DataFrame:
     )
 
 
-def stale_tables(files: DataFrame, reference_ms: int, idle_days: int = 180) -> DataFrame:
-    """Roots whose newest file is more than idle_days older than the reference time."""
+def stale_tables(files: DataFrame, as_of_ms: int, idle_days: int = 180) -> DataFrame:
+    """Roots whose newest file is more than idle_days older than the as-of time."""
     last = files.groupBy("tablePath").agg(F.max("modificationTime").alias("last_modified"))
-    age = F.lit(reference_ms) - F.col("last_modified")
+    age = F.lit(as_of_ms) - F.col("last_modified")
     return last.where(F.col("last_modified").isNotNull() & (age > F.lit(idle_days * DAY_MS))).select(
         "tablePath", "last_modified", F.floor(age / F.lit(DAY_MS)).cast("long").alias("idle_days")
     )

@@ -6,7 +6,7 @@ import pytest
 
 from lakescope.plans import bookkeeping as B
 from lakescope.plans import profiles as PR
-from tests.oracle import assert_same, rows_of_spark, rows_of_sql
+from tests.sqlcheck import assert_same, rows_of_spark, rows_of_sql
 
 CASES = [
     (B.save_databases, B.SAVE_DATABASES_SQL),

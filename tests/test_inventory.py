@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakescope.plans import inventory as INV
 from lakescope.sources.listing import list_tree
-from tests.oracle import assert_same, rows_of_spark
+from tests.sqlcheck import assert_same, rows_of_spark
 
 
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakescope.plans import storage as J
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (J.file_stats, J.FILE_STATS_SQL),
@@ -41,7 +41,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_files_by_size_order(spark, medium_dir):
-    from tests.oracle import rows_of_spark, rows_of_sql
+    from tests.sqlcheck import rows_of_spark, rows_of_sql
 
     got = rows_of_spark(J.files_by_size(spark, medium_dir))
     _, want = rows_of_sql(J.FILES_BY_SIZE_SQL, medium_dir)

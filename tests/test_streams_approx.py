@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakescope.plans import approx as A
 from lakescope.plans import storage as J
 from lakescope.plans import streams as ST
-from tests.oracle import assert_same, duck, rows_of_spark
+from tests.sqlcheck import assert_same, duck, rows_of_spark
 
 
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])

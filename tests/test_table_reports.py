@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakescope.plans import tables as J
-from tests.oracle import assert_same, rows_of_spark, rows_of_sql
+from tests.sqlcheck import assert_same, rows_of_spark, rows_of_sql
 
 CASES = [
     (J.table_stats, J.TABLE_STATS_SQL),
