@@ -95,7 +95,8 @@ class ResumableWriter:
 
     def read(self, schema) -> DataFrame:
         """Union of all committed batches."""
-        paths = [self.committed()[b] for b in sorted(self.committed())]
+        done = self.committed()
+        paths = [done[b] for b in sorted(done)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
