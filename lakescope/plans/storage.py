@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakescope.functions import paths as P
 from lakescope.operators import inventory as I
 from lakescope.operators import stats as S
 from lakescope.sources.exports import LakeExport
@@ -317,3 +318,60 @@ def duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("times") > 1)
         .select("tablePath", "path", "times", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing"))
     )
+
+
+# --------------------------------------------------------------------- more reports
+
+
+def partition_count_strict_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Partitions per table by the strict rule: only first-level key=value directories."""
+    return S.partition_count(files(spark, folder), by_table=True, strict=True)
+
+
+PARTITION_COUNT_STRICT_BY_TABLE_SQL = f"""WITH {FILES_CTE},
+r AS (SELECT tablePath, substr(path, length(tablePath) + 2) AS rest FROM files
+      WHERE starts_with(path, tablePath || '/'))
+SELECT tablePath, count(DISTINCT split_part(rest, '/', 1)) AS partitions_count FROM r
+WHERE contains(rest, '/') AND contains(split_part(rest, '/', 1), '=') AND split_part(rest, '/', 1) <> '_delta_log'
+GROUP BY tablePath"""
+
+
+def stale_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """First-level partitions whose newest file is older than the idle threshold:
+    candidates to archive or drop, with their files and bytes."""
+    sub = P.sub_path("path", "tablePath")
+    parts = I.partition_files(
+        files(spark, folder).select(
+            "tablePath",
+            "size",
+            "modificationTime",
+            sub.alias("subPath"),
+            P.partition_dir(sub).alias("partitionDir"),
+            P.delta_log_dir(sub).alias("deltaLogDir"),
+        )
+    )
+    per_part = parts.groupBy("tablePath", "subPath").agg(
+        F.max("modificationTime").alias("last_modified"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size").alias("bytes"),
+    )
+    age = F.lit(LISTING_MOMENT_MS) - F.col("last_modified")
+    return per_part.where(
+        F.col("last_modified").isNotNull() & (age > F.lit(STALE_AFTER_DAYS * S.DAY_MS))
+    ).select(
+        "tablePath",
+        "subPath",
+        "last_modified",
+        F.floor(age / F.lit(S.DAY_MS)).cast("long").alias("idle_days"),
+        "files",
+        "bytes",
+    )
+
+
+STALE_PARTITIONS_SQL = f"""WITH {SUBPATH_CTE},
+g AS (SELECT tablePath, subPath, max(modificationTime) AS last_modified, count(*) AS files,
+             sum(size)::BIGINT AS bytes FROM parts GROUP BY ALL)
+SELECT tablePath, subPath, last_modified,
+       (({LISTING_MOMENT_MS} - last_modified) // 86400000)::BIGINT AS idle_days, files, bytes
+FROM g
+WHERE last_modified IS NOT NULL AND {LISTING_MOMENT_MS} - last_modified > {STALE_AFTER_DAYS * 86_400_000}"""

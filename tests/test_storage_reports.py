@@ -30,6 +30,8 @@ CASES = [
     (J.partition_values_per_table, J.PARTITION_VALUES_PER_TABLE_SQL),
     (J.path_anomalies, J.PATH_ANOMALIES_SQL),
     (J.duplicate_listings, J.DUPLICATE_LISTINGS_SQL),
+    (J.partition_count_strict_by_table, J.PARTITION_COUNT_STRICT_BY_TABLE_SQL),
+    (J.stale_partitions, J.STALE_PARTITIONS_SQL),
 ]
 
 
