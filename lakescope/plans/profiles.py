@@ -82,8 +82,10 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def trimmed_files(listing: DataFrame) -> DataFrame:
-    """Files of a listing with roots spelt without a trailing '/'."""
-    return I.listed_files(listing.withColumn("tablePath", P.trim_slash("tablePath")))
+    """Files of a listing with roots spelt without a trailing '/', keeping only
+    the columns the profiles read, so the scan and the checkpoint stay narrow."""
+    narrow = listing.select("path", "name", "size", P.trim_slash("tablePath").alias("tablePath"))
+    return I.listed_files(narrow)
 
 
 # ------------------------------------------------------------------ table
