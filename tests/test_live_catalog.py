@@ -162,3 +162,19 @@ def test_live_profiles(spark, warehouse):
     spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.db_details")
     spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.db_tables")
     spark.sql("DROP DATABASE IF EXISTS lake_bookkeeping")
+
+
+def test_log_paths_with_awkward_characters(spark, scratch):
+    root = os.path.join(scratch, "dir with space+plus%pct")
+    part = "k=a b:c"
+    os.makedirs(os.path.join(root, part))
+    with open(os.path.join(root, part, "f+1.parquet"), "wb") as fh:
+        fh.write(b"12345")
+    # add.path percent-encodes space, ':' and '%' as a table log does; '+' stays literal
+    write_log(root, [[{"add": {"path": "k=a%20b%3Ac/f+1.parquet", "size": 5}}]])
+    from lakescope.sources.listing import list_tree
+
+    entries, _ = list_tree(spark, spark.createDataFrame([(root,)], "tablePath string"))
+    listed = {r["path"] for r in entries.collect() if r["name"] == "f+1.parquet"}
+    live = {r["path"] for r in L.live_files(read_log(spark, [root])).collect()}
+    assert live == listed == {f"{root}/{part}/f+1.parquet"}
