@@ -87,3 +87,59 @@ def test_approx_quantiles_rank_bounds(spark, request, which):
 
 def test_duckdb_available():
     assert duckdb.__version__
+
+
+def _log_rows(spark, rows):
+    from lakescope import schemas
+
+    return spark.createDataFrame(rows, schemas.LOG_ACTIONS)
+
+
+def _commit(root, version, ts):
+    return (f"{root}/_delta_log/{version:020d}.json", None, None, None, None, (ts, "WRITE", None))
+
+
+def _add(root, version, path, size):
+    return (f"{root}/_delta_log/{version:020d}.json", (path, size, None, None, None), None, None, None, None)
+
+
+def _remove(root, version, path):
+    return (f"{root}/_delta_log/{version:020d}.json", None, (path, None, None, None), None, None, None)
+
+
+def test_commit_rate_drops_commits_behind_the_watermark(spark, scratch):
+    import os
+
+    hour = 3_600_000
+    export = os.path.join(scratch, "export")
+    log_dir = os.path.join(export, "log_actions.parquet")
+    # made-up commits: first batch at 10:00 and 10:10, second batch late (07:00) and on time (10:30)
+    _log_rows(spark, [_commit("r", 1, 10 * hour), _commit("r", 2, 10 * hour + 600_000)]).coalesce(1).write.mode("append").parquet(
+        log_dir
+    )
+    first = ST.run_commit_rate(spark, export, os.path.join(scratch, "run"))
+    assert {r["commits"] for r in first.collect()} == {2}
+    _log_rows(spark, [_commit("r", 0, 7 * hour), _commit("r", 3, 10 * hour + 1_800_000)]).coalesce(1).write.mode("append").parquet(
+        log_dir
+    )
+    got = {(r["hour_start"].hour, r["commits"]) for r in ST.run_commit_rate(spark, export, os.path.join(scratch, "run")).collect()}
+    assert got == {(10, 3)}
+
+
+def test_live_files_resume_with_new_commits(spark, scratch):
+    import os
+
+    export = os.path.join(scratch, "export")
+    log_dir = os.path.join(export, "log_actions.parquet")
+    # made-up actions: version 2 arrives before version 1 across two batches
+    _log_rows(spark, [_add("r", 0, "a", 10), _add("r", 0, "b", 20), _remove("r", 2, "a")]).coalesce(1).write.mode("append").parquet(
+        log_dir
+    )
+    run = os.path.join(scratch, "run")
+    first = ST.run_live_files(spark, export, run).first()
+    assert (first["version"], first["live_files"], first["live_bytes"]) == (2, 1, 20)
+    _log_rows(spark, [_add("r", 1, "a", 11), _add("r", 1, "c", 5), _add("r", 1, "c", 5)]).coalesce(1).write.mode("append").parquet(
+        log_dir
+    )
+    second = ST.run_live_files(spark, export, run).first()
+    assert (second["version"], second["live_files"], second["live_bytes"]) == (2, 2, 25)
