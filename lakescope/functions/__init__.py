@@ -1,0 +1 @@
+"""Column expressions over paths, log file names and size ratios."""

@@ -1,0 +1 @@
+"""DataFrame operators: inventory, statistics, log replay, reconciliation, upsert, joins."""

@@ -1,0 +1 @@
+"""Writers: versioned bookkeeping tables, resumable batch output, session views."""

@@ -1,0 +1 @@
+"""Readers: metadata exports, the live catalog, storage listings and commit logs."""
