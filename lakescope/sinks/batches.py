@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,11 @@ MARKERS = "_committed"
 PLAN = "_plan"
 
 
+def _missing(err: AnalysisException) -> bool:
+    """True when the error says the path does not exist yet (a first run)."""
+    return err.getCondition() == "PATH_NOT_FOUND"
+
+
 def batch_of(key: str, batches: int) -> F.Column:
     """Deterministic batch number of a key: the same on every run and retry."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(batches)).cast("int")
@@ -40,8 +46,8 @@ class ResumableWriter:
         so a key never moves to another batch between runs."""
         try:
             self.batches = self.spark.read.schema("batches INT").json(f"{self.root}/{PLAN}").first()["batches"]
-        except Exception as err:  # first run: nothing recorded yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        except AnalysisException as err:
+            if not _missing(err):
                 raise
             self.batches = wanted
             plan = self.spark.createDataFrame([(wanted,)], "batches INT").coalesce(1)
@@ -52,8 +58,8 @@ class ResumableWriter:
         """Batch number -> committed attempt folder. Bounded by ``batches`` rows."""
         try:
             rows = self.spark.read.schema("batch INT, attempt STRING").json(f"{self.root}/{MARKERS}").collect()
-        except Exception as err:  # no marker folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if _missing(err):
                 return {}
             raise
         return {r["batch"]: r["attempt"] for r in rows}
