@@ -309,14 +309,18 @@ def path_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Entries listed more than once, directories included, and whether the copies differ."""
+    """Entries listed more than once, directories included, and whether the copies differ.
+
+    Copies are compared by a 64-bit hash of their other columns (NULLs hash
+    alike), so the grouping keeps fixed-width hash aggregation buffers.
+    """
     listing = LakeExport(spark, folder).listing
-    other = F.struct("name", "size", "modificationTime")
+    fingerprint = F.xxhash64("name", "size", "modificationTime")
     return (
         listing.groupBy("tablePath", "path")
-        .agg(F.count(F.lit(1)).alias("times"), F.min(other).alias("_lo"), F.max(other).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("times"), F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi"))
         .where(F.col("times") > 1)
-        .select("tablePath", "path", "times", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing"))
+        .select("tablePath", "path", "times", (F.col("_lo") != F.col("_hi")).alias("differing"))
     )
 
 
