@@ -90,20 +90,30 @@ def newest_per_root(log: DataFrame, action: str, fields: list[str]) -> DataFrame
 
 
 def detail_from_log(log: DataFrame) -> DataFrame:
-    """Describe each table from its log alone (no storage listing, no connector)."""
-    versions = with_root_version(log).groupBy("tablePath").agg(
+    """Describe each table from its log alone (no storage listing, no connector).
+
+    Three aggregations: per-root scalars (version, last commit time, newest
+    protocol and creation time) in one fixed-width hash aggregate over the
+    whole log; the newest partition columns over metaData rows only; and the
+    live-file replay.
+    """
+    base = with_root_version(log)
+    proto_version = F.when(F.col("protocol").isNotNull(), F.col("version"))
+    meta_version = F.when(F.col("metaData").isNotNull(), F.col("version"))
+    per_root = base.groupBy("tablePath").agg(
         F.max("version").alias("version"),
         F.max("commitInfo.timestamp").alias("lastModified"),
+        F.max_by("protocol.minReaderVersion", proto_version).alias("minReaderVersion"),
+        F.max_by("protocol.minWriterVersion", proto_version).alias("minWriterVersion"),
+        F.max_by("metaData.createdTime", meta_version).alias("createdAt"),
     )
+    partitioning = newest_per_root(log, "metaData", ["partitionColumns"])
     live = live_files(log).groupBy("tablePath").agg(
         F.count(F.lit(1)).alias("numFiles"), F.sum("size").alias("sizeInBytes")
     )
-    meta = newest_per_root(log, "metaData", ["partitionColumns", "createdTime"])
-    proto = newest_per_root(log, "protocol", ["minReaderVersion", "minWriterVersion"])
     return (
-        versions.join(live, "tablePath", "left")
-        .join(meta, "tablePath", "left")
-        .join(proto, "tablePath", "left")
+        per_root.join(live, "tablePath", "left")
+        .join(partitioning, "tablePath", "left")
         .select(
             F.col("tablePath").alias("location"),
             "version",
@@ -112,7 +122,7 @@ def detail_from_log(log: DataFrame) -> DataFrame:
             "partitionColumns",
             "minReaderVersion",
             "minWriterVersion",
-            F.col("createdTime").alias("createdAt"),
+            "createdAt",
             "lastModified",
         )
     )
