@@ -206,7 +206,9 @@ def table_growth_by_day(log: DataFrame) -> DataFrame:
     """Files and bytes added and files removed per table and UTC commit day.
 
     Each commit's day comes from its commitInfo timestamp; exact repeats of an
-    action line count once.
+    action line count once. Repeats are found on the action's fields with the
+    long file statistics text replaced by its 64-bit hash, which keeps the
+    de-duplication shuffle narrow.
     """
     base = with_root_version(log)
     day = F.date_from_unix_date(F.floor(F.col("commitInfo.timestamp") / F.lit(86_400_000)).cast("int"))
@@ -215,15 +217,21 @@ def table_growth_by_day(log: DataFrame) -> DataFrame:
         .groupBy("tablePath", "version")
         .agg(F.max(day).alias("day"))
     )
+    add_key = F.when(
+        F.col("add").isNotNull(),
+        F.struct(
+            "add.path", "add.size", "add.modificationTime", "add.dataChange", F.xxhash64("add.stats").alias("stats")
+        ),
+    )
     changes = (
         base.where(F.col("add").isNotNull() | F.col("remove").isNotNull())
-        .select("commit_path", "add", "remove", "tablePath", "version")
-        .dropDuplicates(["commit_path", "add", "remove"])
+        .select("commit_path", "tablePath", "version", add_key.alias("_add"), F.col("remove").alias("_remove"))
+        .dropDuplicates(["commit_path", "_add", "_remove"])
     )
     per_version = changes.groupBy("tablePath", "version").agg(
-        F.count("add").alias("added_files"),
-        F.sum("add.size").alias("added_bytes"),
-        F.count("remove").alias("removed_files"),
+        F.count("_add").alias("added_files"),
+        F.sum("_add.size").alias("added_bytes"),
+        F.count("_remove").alias("removed_files"),
     )
     return (
         per_version.join(days, ["tablePath", "version"], "left")
