@@ -232,6 +232,7 @@ def file_stats_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed files in a partition directory, log files excluded."""
     return I.lenient_partition_files(files(spark, folder))
 
 
@@ -241,70 +242,87 @@ def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct first-level partition names over the whole inventory."""
     return S.partition_count(files(spark, folder))
 
 
 def partition_count_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct first-level partition directories per table."""
     return S.partition_count(files(spark, folder), by_table=True)
 
 
 def storage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Gigabytes and file count on storage per table root, log files included."""
     return S.storage_totals(files(spark, folder))
 
 
 def files_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct listed files per table root."""
     return S.files_per_table(files(spark, folder))
 
 
 def files_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed file of every table, log files included, largest first."""
     return S.files_by_size(files(spark, folder))
 
 
 def largest_partition_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The first-level partition of each table holding the most bytes."""
     return S.largest_partition(files(spark, folder))
 
 
 def partition_skew_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest first-level partition's bytes over the mean partition's bytes, per table."""
     return S.partition_skew_ratio(files(spark, folder))
 
 
 def top_files_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The three largest files of each table, ranked."""
     return S.top_files_per_table(files(spark, folder), k=3)
 
 
 def storage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per table and UTC month of last modification."""
     return S.storage_by_month(files(spark, folder))
 
 
 def stale_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Table roots whose newest file is older than the idle threshold."""
     return S.stale_tables(files(spark, folder), LISTING_MOMENT_MS, STALE_AFTER_DAYS)
 
 
 def file_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per table in power-of-two size buckets."""
     return S.file_size_histogram(files(spark, folder))
 
 
 def hidden_and_marker_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Hidden and marker files per table outside the commit log."""
     return S.hidden_and_marker_files(files(spark, folder))
 
 
 def log_size_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each table's commit log directory: commits, checkpoints and other files."""
     return S.log_size_per_table(files(spark, folder))
 
 
 def checkpoint_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest commit and checkpoint version on storage per table, and commits to replay."""
     return S.checkpoint_coverage(files(spark, folder))
 
 
 def directory_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes below every directory of every table tree, root included."""
     return S.directory_sizes(files(spark, folder))
 
 
 def partition_values_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values of each key=value directory key per table, at any depth."""
     return S.partition_values_per_table(files(spark, folder))
 
 
 def path_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose path below the root holds a space, '+', '%', ':' or a default partition."""
     return S.path_anomalies(files(spark, folder))
 
 

@@ -193,43 +193,52 @@ def table_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_databases(spark: SparkSession, folder: str, catalog: str = CATALOG) -> DataFrame:
+    """Databases of one catalog, tagged with the catalog name."""
     return C.databases_of(_ex(spark, folder).databases, catalog)
 
 
 def list_tables(
     spark: SparkSession, folder: str, database: str = DATABASE, catalog: str = DATABASE_CATALOG
 ) -> DataFrame:
+    """Persistent tables and views of one database, session views dropped."""
     return C.tables_of(_ex(spark, folder).catalog_tables, database, catalog)
 
 
 def catalog_tables_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Persistent tables of every database of every catalog, catalog kept."""
     return C.all_catalog_tables(_ex(spark, folder).catalog_tables)
 
 
 def namesake_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Database and table names listed under more than one catalog."""
     return C.namesake_collisions(_ex(spark, folder).catalog_tables)
 
 
 def catalog_storage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog: databases, persistent tables listed, and how many of them are described."""
     ex = _ex(spark, folder)
     return C.catalog_storage_summary(ex.databases, ex.catalog_tables, ex.details)
 
 
 def stale_bookkeeping_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored table rows that no catalog lists any more."""
     ex = _ex(spark, folder)
     return C.stale_bookkeeping_rows(ex.stored_tables, ex.catalog_tables)
 
 
 def table_stats_change(spark: SparkSession, folder: str) -> DataFrame:
+    """New, dropped, changed and unchanged tables between the stored and current statistics."""
     ex = _ex(spark, folder)
     return C.table_stats_change(ex.stored_table_stats, ex.details)
 
 
 def table_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct table roots to list, in one spelling."""
     return C.table_locations(_ex(spark, folder).details)
 
 
 def database_details(spark: SparkSession, folder: str) -> DataFrame:
+    """One detail row per described table of every database, roots in one spelling."""
     return C.database_details(_ex(spark, folder).details)
 
 
@@ -244,14 +253,17 @@ def table_detail(
 
 
 def profiled_table_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct table descriptions gathered."""
     return S.distinct_details(_ex(spark, folder).details).agg(F.count(F.lit(1)).alias("table_count"))
 
 
 def small_file_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables whose current files average under 16 MB: compaction candidates."""
     return S.small_file_tables(S.distinct_details(_ex(spark, folder).details), SMALL_FILE_MB)
 
 
 def retention_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention-related properties each described table sets."""
     return C.retention_settings(_ex(spark, folder).details, RETENTION_PROPERTIES)
 
 
@@ -261,6 +273,7 @@ def top_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tables_per_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored tables per database, most tables first."""
     return S.tables_per_database(_ex(spark, folder).stored_tables)
 
 
@@ -283,6 +296,7 @@ def database_storage_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def untracked_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed table roots that no description names, with their files and bytes."""
     ex = _ex(spark, folder)
     return R.untracked_locations(ex.listing, ex.details)
 
@@ -296,6 +310,7 @@ def profile_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_columns_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables whose first declared partition column differs from the directories on storage."""
     ex = _ex(spark, folder)
     return R.partition_columns_mismatch(ex.details, ex.listing)
 
