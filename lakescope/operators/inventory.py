@@ -64,17 +64,19 @@ def data_files(files: DataFrame) -> DataFrame:
     )
 
 
-def root_prefixes(path: str = "path") -> F.Column:
-    """Every proper directory prefix of a path, without its trailing '/'.
+def root_prefixes(path: str = "path", min_parts: int = 1, max_parts: int | None = None) -> F.Column:
+    """Directory prefixes of a path, without a trailing '/', that could be a root.
 
-    'dbfs:/a/b/c.parquet' gives ['dbfs:', 'dbfs:/a', 'dbfs:/a/b']: the
-    candidate roots that could contain the file. The array length is the
-    path depth, a small constant per file.
+    'dbfs:/a/b/c.parquet' gives ['dbfs:', 'dbfs:/a', 'dbfs:/a/b'] by default.
+    ``min_parts`` and ``max_parts`` keep only prefixes of as many '/'-separated
+    parts as the known roots have, so each file yields a few candidates.
     """
     parts = F.split(F.col(path), "/")
-    n = F.size(parts)
+    top = F.size(parts) - 1
+    if max_parts is not None:
+        top = F.least(top, F.lit(max_parts))
     return F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+        F.filter(F.sequence(F.lit(min_parts), F.greatest(top, F.lit(min_parts))), lambda k: k <= top),
         lambda k: F.array_join(F.slice(parts, 1, k), "/"),
     )
 
@@ -83,12 +85,17 @@ def attach_to_roots(files: DataFrame, roots: DataFrame, max_broadcast_rows: int
     """Attach each file to every root (column ``root``) that contains it.
 
     Containment is a prefix match, which Spark cannot join on directly. Each
-    file is exploded into its directory prefixes (one per path level) and
+    file is exploded into those of its directory prefixes whose depth some
+    root has (the depth range is a two-number aggregate of the roots), and
     equi-joined to the roots. One root can own a large share of all files, so
     the roots side is broadcast when its row count is within the bound and
     otherwise joined with a salted shuffle (see ``join_dimension``).
     """
-    candidates = files.withColumn("_prefix", F.explode(root_prefixes("path")))
+    depth = F.size(F.split(F.col("root"), "/"))
+    bounds = roots.agg(F.min(depth).alias("lo"), F.max(depth).alias("hi")).first()
+    if bounds["lo"] is None:
+        return files.withColumn("root", F.lit(None).cast("string")).limit(0)
+    candidates = files.withColumn("_prefix", F.explode(root_prefixes("path", bounds["lo"], bounds["hi"])))
     keyed_roots = roots.select(F.col("root").alias("_prefix")).distinct()
     joined = join_dimension(candidates, keyed_roots, "_prefix", max_broadcast_rows)
     return joined.withColumnRenamed("_prefix", "root")

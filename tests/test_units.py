@@ -224,3 +224,13 @@ def test_log_errors_flag_gaps_and_new_readers(spark):
         ("r2", "reader protocol version 3 is not supported"),
     ]
     assert {r["location"]: r["version"] for r in out["details"].collect()} == {"r1": 3, "r2": 0}
+
+
+def test_attach_to_nested_roots(spark):
+    # made-up paths: nested roots, a URI root, a file outside every root and a path equal to a root
+    files = spark.createDataFrame(
+        [("r/a/x",), ("r/a/b/y",), ("s3://bk/t/p=1/z",), ("q/other",), ("r/a",)], "path string"
+    )
+    roots = spark.createDataFrame([("r/a",), ("r/a/b",), ("s3://bk/t",)], "root string")
+    got = sorted((r["root"], r["path"]) for r in I.attach_to_roots(files, roots).collect())
+    assert got == [("r/a", "r/a/b/y"), ("r/a", "r/a/x"), ("r/a/b", "r/a/b/y"), ("s3://bk/t", "s3://bk/t/p=1/z")]
