@@ -84,3 +84,33 @@ def test_list_tree_finds_hidden_empty_and_log_files(spark, scratch):
     dirs = {r["name"] for r in entries.collect() if r["name"].endswith("/")}
     assert dirs == {"a=1/", "b=2/", "_delta_log/"}
     assert [r["stage"] for r in errors.collect()] == ["list"]
+
+
+def test_partition_skew_of_a_written_table_matches_its_bytes(spark, medium_dir, scratch):
+    from lakescope.operators import inventory as I
+    from lakescope.operators import stats as S
+    from tests.sqlcheck import duck
+
+    out = os.path.join(scratch, "documents_by_lang")
+    docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet")).select("lang", "text")
+    docs.repartition("lang").write.partitionBy("lang").text(out)
+    entries, errors = list_tree(spark, spark.createDataFrame([(out,)], "tablePath string"))
+    assert errors.count() == 0
+    listed = I.listed_files(entries)
+    names = {r["name"] for r in listed.collect()}
+    assert "_SUCCESS" in names and any(n.startswith(".") and n.endswith(".crc") for n in names)
+    visible = listed.where(~F.col("name").startswith(".") & ~F.col("name").startswith("_"))
+    got = {r["subPath"]: r["filesPerPartition"] for r in S.partition_skew(visible, strict=True).collect()}
+    sizes = {
+        r["subPath"]: r["b"]
+        for r in I.file_stats(visible, strict=True).groupBy("subPath").agg(F.sum("size").alias("b")).collect()
+    }
+    want = dict(
+        duck(medium_dir).sql(
+            "SELECT 'lang=' || lang, sum(strlen(text) + 1) FROM read_parquet('"
+            + os.path.join(medium_dir, "documents.parquet")
+            + "') GROUP BY lang"
+        ).fetchall()
+    )
+    assert sizes == want
+    assert set(got) == set(want) and all(v == 1 for v in got.values())
