@@ -178,3 +178,34 @@ def test_log_paths_with_awkward_characters(spark, scratch):
     listed = {r["path"] for r in entries.collect() if r["name"] == "f+1.parquet"}
     live = {r["path"] for r in L.live_files(read_log(spark, [root])).collect()}
     assert live == listed == {f"{root}/{part}/f+1.parquet"}
+
+
+def test_profile_of_a_table_written_from_test_data(spark, medium_dir, scratch):
+    from lakescope.profile import profile_table
+    from tests.sqlcheck import duck
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS wh_sales")
+    location = os.path.join(scratch, "lineitem")
+    lineitem = spark.read.parquet(os.path.join(medium_dir, "lineitem.parquet"))
+    lineitem.write.partitionBy("l_returnflag", "l_linestatus").parquet(location)
+    spark.sql(f"CREATE TABLE wh_sales.lineitem USING parquet LOCATION '{location}'")
+    spark.sql("MSCK REPAIR TABLE wh_sales.lineitem")
+    try:
+        reports = profile_table(spark, "wh_sales", "lineitem", strict=True)
+        con = duck(medium_dir)
+        rows, flags = con.sql(
+            f"SELECT count(*), count(DISTINCT l_returnflag) FROM read_parquet('{medium_dir}/lineitem.parquet')"
+        ).fetchall()[0]
+        assert reports["row_count"].first()["RowCountInMM"] == round(rows / 1e6 + 1e-12, 2)
+        assert reports["partition_count"].first()["partitions_count"] == flags
+        skew = reports["partition_skew"].collect()
+        assert len(skew) == flags and all(r["subPath"].startswith("l_returnflag=") for r in skew)
+        summary = reports["summary"].first()
+        assert summary["format"] == "parquet" and summary["partitionFlag"] == 1
+        # the local file system writes a hidden checksum file beside each data file,
+        # and partitions count every physical file, live or not
+        assert 2 * summary["numFiles"] == sum(r["filesPerPartition"] for r in skew)
+        assert summary["totalFileCount"] > summary["numFiles"]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS wh_sales.lineitem")
+        spark.sql("DROP DATABASE IF EXISTS wh_sales")
