@@ -209,3 +209,16 @@ def test_profile_of_a_table_written_from_test_data(spark, medium_dir, scratch):
     finally:
         spark.sql("DROP TABLE IF EXISTS wh_sales.lineitem")
         spark.sql("DROP DATABASE IF EXISTS wh_sales")
+
+
+def test_live_lake_profile_and_views(spark, warehouse):
+    from lakescope.profile import profile_lake
+    from lakescope.sinks.views import register_views
+
+    reports = profile_lake(spark, databases=["lake_sales"])
+    names = sorted(r["table_name"] for r in reports["vacuum"].collect())
+    assert names == ["logged", "orders"]
+    assert reports["errors"].count() == 0
+    views = register_views(reports, prefix="lake_")
+    assert "lake_vacuum" in views
+    assert spark.sql("SELECT count(*) FROM lake_vacuum").first()[0] == 2
