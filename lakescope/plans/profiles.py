@@ -22,6 +22,7 @@ from lakescope.operators import inventory as I
 from lakescope.operators import reconcile as R
 from lakescope.operators import stats as S
 from lakescope.plans import bookkeeping as B
+from lakescope.plans.statements import GB, MB, half_up
 from lakescope.session import work_dir
 from lakescope.sinks.bookkeeping import BookkeepingStore
 from lakescope.sources import catalog as live
@@ -181,12 +182,12 @@ agg AS (
   FROM fs GROUP BY tp
 )
 SELECT dbname, split_part(name, '.', -1) AS table_name, format, location,
-       ((2 * CAST(sizeInBytes AS HUGEINT) * 1000 + 1073741824) // 2147483648)::DOUBLE / 1000 AS sizeInGB,
+       {half_up('sizeInBytes', GB, 1000)} AS sizeInGB,
        numFiles,
-       CASE WHEN numFiles > 0 THEN ((2 * CAST(sizeInBytes AS HUGEINT) * 100 + 1048576 * numFiles) // (2 * 1048576 * CAST(numFiles AS HUGEINT)))::DOUBLE / 100 END AS avgFileSizeInMB,
+       {half_up('sizeInBytes', MB + ' * numFiles', 100)} AS avgFileSizeInMB,
        CASE WHEN len(partitionColumns) > 0 THEN 1 ELSE 0 END::INTEGER AS partitionFlag,
        coalesce(agg.parts, 0) AS partitions_count,
-       coalesce(((2 * CAST(agg.bytes AS HUGEINT) * 1000 + 1073741824) // 2147483648)::DOUBLE / 1000, 0.0) AS totalFileSize,
+       coalesce({half_up('agg.bytes', GB, 1000)}, 0.0) AS totalFileSize,
        coalesce(agg.n, 0) AS totalFileCount
 FROM d LEFT JOIN agg ON agg.tp = regexp_replace(d.location, '/$', '')"""
 
@@ -214,16 +215,16 @@ def profile_lake_reports(snap: Snapshot) -> dict[str, DataFrame]:
     }
 
 
-PROFILE_LAKE_SQL = """WITH d AS (SELECT DISTINCT * FROM table_details),
+PROFILE_LAKE_SQL = f"""WITH d AS (SELECT DISTINCT * FROM table_details),
 f AS (
   SELECT DISTINCT ON (tp, path) regexp_replace(tablePath, '/$', '') AS tp, path, size
   FROM fs_listing WHERE size > 0 OR NOT ends_with(name, '/')
 ),
 agg AS (SELECT tp, count(*) AS n, sum(size) AS bytes FROM f GROUP BY tp)
 SELECT dbname, split_part(name, '.', -1) AS table_name, format, location,
-       ((2 * CAST(sizeInBytes AS HUGEINT) * 1000 + 1073741824) // 2147483648)::DOUBLE / 1000 AS tableSize,
+       {half_up('sizeInBytes', GB, 1000)} AS tableSize,
        numFiles AS tableFileCount,
-       ((2 * CAST(agg.bytes AS HUGEINT) * 1000 + 1073741824) // 2147483648)::DOUBLE / 1000 AS totalFileSize,
+       {half_up('agg.bytes', GB, 1000)} AS totalFileSize,
        agg.n AS totalFileCount
 FROM d JOIN agg ON agg.tp = regexp_replace(d.location, '/$', '')"""
 

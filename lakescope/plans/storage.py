@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakescope.functions import paths as P
 from lakescope.operators import inventory as I
 from lakescope.operators import stats as S
+from lakescope.plans.statements import half_up
 from lakescope.sources.exports import LakeExport
 
 # Moment the listings in an export were taken, and the idle threshold of the
@@ -50,14 +51,6 @@ parts AS (
 )"""
 
 
-def half_up(num: str, den: str, scale: int) -> str:
-    """SQL for round(num / den, log10(scale)) half up, in exact integer arithmetic."""
-    return (
-        f"CASE WHEN ({den}) > 0 THEN ((2 * CAST({num} AS HUGEINT) * {scale} + ({den})) "
-        f"// (2 * CAST({den} AS HUGEINT)))::DOUBLE / {scale} END"
-    )
-
-
 FILE_STATS_SQL = f"""WITH {FILES_CTE},
 s AS (
   SELECT tablePath, path, size,

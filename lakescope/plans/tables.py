@@ -14,6 +14,7 @@ from lakescope.operators import catalog as C
 from lakescope.operators import inventory as I
 from lakescope.operators import reconcile as R
 from lakescope.operators import stats as S
+from lakescope.plans.statements import TABLE_STATS_COLUMNS, half_up
 from lakescope.sources.exports import LakeExport
 
 # Table properties that govern how long removed files and log entries are kept.
@@ -28,23 +29,9 @@ TABLE = "device_readings"
 SMALL_FILE_MB = 16
 
 
-def _half_up(num: str, den: str, scale: int) -> str:
-    return (
-        f"CASE WHEN ({den}) > 0 THEN ((2 * CAST({num} AS HUGEINT) * {scale} + ({den})) "
-        f"// (2 * CAST({den} AS HUGEINT)))::DOUBLE / {scale} END"
-    )
-
-
 # --------------------------------------------------------------------- SQL
 
-TABLE_STATS_COLUMNS_SQL = f"""dbname, format, split_part(name, '.', -1) AS table_name, location,
-       sizeInBytes, numFiles,
-       {_half_up('sizeInBytes', '1073741824', 1000)} AS sizeInGB,
-       {_half_up('sizeInBytes', '1048576 * numFiles', 100)} AS avgFileSizeInMB,
-       '[' || array_to_string(partitionColumns, ', ') || ']' AS partitionColumns,
-       CASE WHEN len(partitionColumns) > 0 THEN 1 ELSE 0 END::INTEGER AS partitionFlag"""
-
-TABLE_STATS_SQL = f"""SELECT {TABLE_STATS_COLUMNS_SQL}
+TABLE_STATS_SQL = f"""SELECT {TABLE_STATS_COLUMNS}
 FROM (SELECT DISTINCT * FROM table_details)"""
 
 LIST_DATABASES_SQL = f"""SELECT databaseName, catalogName FROM catalog_databases
@@ -104,7 +91,7 @@ WHERE dbname = '{TABLE_DATABASE}' AND split_part(name, '.', -1) = '{TABLE}'"""
 PROFILED_TABLE_COUNT_SQL = """SELECT count(*) AS table_count FROM (SELECT DISTINCT * FROM table_details)"""
 
 SMALL_FILE_TABLES_SQL = f"""SELECT dbname, split_part(name, '.', -1) AS table_name, location, numFiles,
-       {_half_up('sizeInBytes', '1048576 * numFiles', 100)} AS avgFileSizeInMB
+       {half_up('sizeInBytes', '1048576 * numFiles', 100)} AS avgFileSizeInMB
 FROM (SELECT DISTINCT * FROM table_details)
 WHERE numFiles >= 2 AND sizeInBytes IS NOT NULL AND sizeInBytes < numFiles * {SMALL_FILE_MB * 1048576}"""
 
