@@ -61,6 +61,16 @@ def test_checkpoint_then_commits(spark, scratch):
     os.remove(os.path.join(root, "_delta_log", f"{0:020d}.json"))
     live_files = {r["path"][len(root) + 1:] for r in L.live_files(read_log(spark, [root])).collect()}
     assert live_files == {"a", "c"}
+    # an incomplete two-part checkpoint at version 2 (one part missing) must be ignored
+    bogus = spark.createDataFrame([(("zzz", 1, None, True, None), None)], state.schema)
+    bogus.coalesce(1).write.parquet(os.path.join(scratch, "partial"))
+    piece = [f for f in os.listdir(os.path.join(scratch, "partial")) if f.endswith(".parquet")][0]
+    os.rename(
+        os.path.join(scratch, "partial", piece),
+        os.path.join(root, "_delta_log", f"{2:020d}.checkpoint.{1:010d}.{2:010d}.parquet"),
+    )
+    live_files = {r["path"][len(root) + 1:] for r in L.live_files(read_log(spark, [root])).collect()}
+    assert live_files == {"a", "c"}
 
 
 @pytest.fixture()
