@@ -27,8 +27,13 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_partition_count_by_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct first-level partitions per table from HyperLogLog sketches."""
-    parts = I.lenient_partition_files(I.listed_files(LakeExport(spark, folder).listing))
+    """Distinct first-level partitions per table from HyperLogLog sketches.
+
+    A sketch ignores repeats, so repeated listing rows need no de-duplication
+    shuffle: the only shuffle merges one small sketch per table and task.
+    """
+    files = LakeExport(spark, folder).listing.where(P.is_file())
+    parts = I.lenient_partition_files(files)
     return parts.groupBy("tablePath").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("subPath", PARTITION_SKETCH_LG_K)).alias("partitions_count")
     )
