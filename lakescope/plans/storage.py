@@ -25,9 +25,17 @@ STALE_AFTER_DAYS = 180
 
 
 def files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of the export's listing, one row per (tablePath, path)."""
     return I.listed_files(LakeExport(spark, folder).listing)
 
 
+def file_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """File rows of the listing, repeats kept. Reports made only of distinct
+    counts and maxima give the same result on them and skip the
+    de-duplication shuffle."""
+    return LakeExport(spark, folder).listing.where(P.is_file())
+
+
 # --------------------------------------------------------------------- SQL
 
 # Files of the listing, one row per (tablePath, path).
@@ -236,12 +244,12 @@ def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct first-level partition names over the whole inventory."""
-    return S.partition_count(files(spark, folder))
+    return S.partition_count(file_rows(spark, folder))
 
 
 def partition_count_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct first-level partition directories per table."""
-    return S.partition_count(files(spark, folder), by_table=True)
+    return S.partition_count(file_rows(spark, folder), by_table=True)
 
 
 def storage_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +289,7 @@ def storage_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Table roots whose newest file is older than the idle threshold."""
-    return S.stale_tables(files(spark, folder), LISTING_MOMENT_MS, STALE_AFTER_DAYS)
+    return S.stale_tables(file_rows(spark, folder), LISTING_MOMENT_MS, STALE_AFTER_DAYS)
 
 
 def file_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +309,7 @@ def log_size_per_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkpoint_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Newest commit and checkpoint version on storage per table, and commits to replay."""
-    return S.checkpoint_coverage(files(spark, folder))
+    return S.checkpoint_coverage(file_rows(spark, folder))
 
 
 def directory_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +319,7 @@ def directory_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_values_per_table(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values of each key=value directory key per table, at any depth."""
-    return S.partition_values_per_table(files(spark, folder))
+    return S.partition_values_per_table(file_rows(spark, folder))
 
 
 def path_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,7 +348,7 @@ def duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_count_strict_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Partitions per table by the strict rule: only first-level key=value directories."""
-    return S.partition_count(files(spark, folder), by_table=True, strict=True)
+    return S.partition_count(file_rows(spark, folder), by_table=True, strict=True)
 
 
 PARTITION_COUNT_STRICT_BY_TABLE_SQL = f"""WITH {FILES_CTE},
