@@ -170,3 +170,21 @@ def refresh_inventory(previous: DataFrame, listing: DataFrame, refreshed_at_ms:
     ]
     retired_at = F.when(keep_old, F.coalesce("_old_retiredAt", F.lit(refreshed_at_ms))).cast("long")
     return both.select("tablePath", "path", *cols, status.alias("status"), retired_at.alias("retiredAt"))
+
+
+STORED_INVENTORY = "tbl_file_inventory"
+
+
+def refresh_stored_inventory(store, listing: DataFrame, refreshed_at_ms: int) -> DataFrame:
+    """Refresh the inventory kept in a bookkeeping store from a new listing.
+
+    The first run starts from an empty inventory (every file is 'new'); each
+    later run refreshes the stored version and writes the result as the next
+    version, so retired files stay on record with the time they vanished.
+    """
+    if store.exists(STORED_INVENTORY):
+        previous = store.read(STORED_INVENTORY)
+    else:
+        spark = listing.sparkSession
+        previous = spark.createDataFrame([], schemas.INVENTORY)
+    return store.replace(STORED_INVENTORY, refresh_inventory(previous, listing, refreshed_at_ms))

@@ -114,3 +114,19 @@ def test_partition_skew_of_a_written_table_matches_its_bytes(spark, medium_dir,
     )
     assert sizes == want
     assert set(got) == set(want) and all(v == 1 for v in got.values())
+
+
+def test_refresh_stored_inventory_over_two_listings(spark, scratch):
+    from lakescope.schemas import FILES
+    from lakescope.sinks.bookkeeping import BookkeepingStore
+
+    store = BookkeepingStore(spark, os.path.join(scratch, "store"), database="lakescope_refresh")
+    # made-up listings taken at two moments
+    first = spark.createDataFrame([("r/a", "a", 1, 10, "r"), ("r/b", "b", 2, 10, "r")], FILES)
+    second = spark.createDataFrame([("r/a", "a", 1, 10, "r"), ("r/c", "c", 3, 20, "r")], FILES)
+    one = {r["path"]: r["status"] for r in INV.refresh_stored_inventory(store, first, 100).collect()}
+    assert one == {"r/a": "new", "r/b": "new"}
+    two = {r["path"]: (r["status"], r["retiredAt"]) for r in INV.refresh_stored_inventory(store, second, 200).collect()}
+    assert two == {"r/a": ("unchanged", None), "r/b": ("retired", 200), "r/c": ("new", None)}
+    store.drop(INV.STORED_INVENTORY)
+    spark.sql("DROP DATABASE IF EXISTS lakescope_refresh")
