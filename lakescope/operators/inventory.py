@@ -47,9 +47,10 @@ def partition_files(stats: DataFrame) -> DataFrame:
     return stats.where((F.col("partitionDir") == 1) & (F.col("deltaLogDir") == 0))
 
 
-def lenient_partition_files(files: DataFrame, strict: bool = False) -> DataFrame:
-    """(tablePath, path, size, subPath) of files counted as partition files,
-    by the lenient rule or, with ``strict``, only key=value directories."""
+def files_in_partitions(files: DataFrame, strict: bool = False) -> DataFrame:
+    """(tablePath, path, size, subPath) of the files that count as partition
+    files: by the lenient rule, or with ``strict`` only those inside a
+    first-level key=value directory."""
     return partition_files(file_stats(files, strict)).select("tablePath", "path", "size", "subPath")
 
 

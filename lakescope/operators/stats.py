@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakescope.functions import numeric as N
 from lakescope.functions import paths as P
-from lakescope.operators.inventory import lenient_partition_files
+from lakescope.operators.inventory import files_in_partitions
 
 DAY_MS = 86_400_000
 
@@ -124,7 +124,7 @@ def files_by_size(files: DataFrame) -> DataFrame:
 
 
 def _partition_sums(files: DataFrame, strict: bool = False) -> DataFrame:
-    return lenient_partition_files(files, strict).groupBy("tablePath", "subPath").agg(
+    return files_in_partitions(files, strict).groupBy("tablePath", "subPath").agg(
         F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files")
     )
 
@@ -146,7 +146,7 @@ def partition_skew(files: DataFrame, strict: bool = False) -> DataFrame:
 
 def partition_count(files: DataFrame, by_table: bool = False, strict: bool = False) -> DataFrame:
     """Distinct first-level partition names, over all tables or per table."""
-    parts = lenient_partition_files(files, strict)
+    parts = files_in_partitions(files, strict)
     if by_table:
         return parts.groupBy("tablePath").agg(F.count_distinct("subPath").alias("partitions_count"))
     return parts.agg(F.count_distinct("subPath").alias("partitions_count"))

@@ -33,7 +33,7 @@ def approx_partition_count_by_table(spark: SparkSession, folder: str) -> DataFra
     shuffle: the only shuffle merges one small sketch per table and task.
     """
     files = LakeExport(spark, folder).listing.where(P.is_file())
-    parts = I.lenient_partition_files(files)
+    parts = I.files_in_partitions(files)
     return parts.groupBy("tablePath").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("subPath", PARTITION_SKETCH_LG_K)).alias("partitions_count")
     )

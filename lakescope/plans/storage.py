@@ -234,7 +234,7 @@ def file_stats_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_files(spark: SparkSession, folder: str) -> DataFrame:
     """Listed files in a partition directory, log files excluded."""
-    return I.lenient_partition_files(files(spark, folder))
+    return I.files_in_partitions(files(spark, folder))
 
 
 def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
