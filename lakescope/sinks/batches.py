@@ -7,7 +7,9 @@ marker naming that attempt. A batch counts as done only once its marker
 exists; a run stopped part way leaves finished batches committed and
 unfinished ones invisible, so a restart redoes only what is missing and no
 row is ever read twice. Markers are tiny single-file writes, which are atomic
-on object stores as well as on file systems.
+on object stores as well as on file systems. With several batches the input
+is first staged once, partitioned by batch, so each batch job reads only its
+own partition folder instead of scanning the whole input again.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 MARKERS = "_committed"
 PLAN = "_plan"
+# Marker number of the staged input, kept among the batch markers.
+STAGED = -1
 
 
 def _missing(err: AnalysisException) -> bool:
@@ -82,11 +86,12 @@ class ResumableWriter:
         interruption would.
         """
         done = self.committed()
+        pending = [b for b in range(self.batches) if b not in done]
+        if not pending:
+            return 0
+        keyed = self._staged(source, key, done)
         written = 0
-        keyed = source.withColumn("_batch", batch_of(key, self.batches))
-        for batch in range(self.batches):
-            if batch in done:
-                continue
+        for batch in pending:
             if stop_after is not None and written >= stop_after:
                 break
             attempt = f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex}"
@@ -96,13 +101,34 @@ class ResumableWriter:
             written += 1
         return written
 
+    def _staged(self, source: DataFrame, key: str, done: dict[int, str]) -> DataFrame:
+        """The source with its batch number, read so that one batch reads only
+        its own rows.
+
+        With several batches the source is written once, partitioned by
+        batch, and committed like a batch (number -1); every batch job then
+        reads its own partition folder, so the input is scanned twice in all
+        rather than once per batch. A single batch reads the source directly.
+        """
+        keyed = source.withColumn("_batch", batch_of(key, self.batches))
+        if self.batches == 1:
+            return keyed
+        staged = done.get(STAGED)
+        if staged is None:
+            staged = f"{self.root}/staged/attempt={uuid.uuid4().hex}"
+            keyed.write.partitionBy("_batch").parquet(staged)
+            self._commit(STAGED, staged)
+        schema = keyed.schema
+        return self.spark.read.schema(schema).parquet(staged)
+
     def complete(self) -> bool:
-        return len(self.committed()) == self.batches
+        done = self.committed()
+        return all(b in done for b in range(self.batches))
 
     def read(self, schema) -> DataFrame:
         """Union of all committed batches."""
         done = self.committed()
-        paths = [done[b] for b in sorted(done)]
+        paths = [done[b] for b in sorted(done) if b != STAGED]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

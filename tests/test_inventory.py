@@ -27,7 +27,7 @@ def test_quarantine_keeps_reasons(spark, odd_dir, scratch):
 def test_resume_equals_one_run(spark, medium_dir, scratch):
     listing = INV.LakeExport(spark, medium_dir).listing
     stopped = INV.write_inventory(listing, f"{scratch}/a", batches=6, stop_after=3)
-    assert len(stopped.committed()) == 3
+    assert len([b for b in stopped.committed() if b >= 0]) == 3
     resumed = INV.read_inventory(INV.write_inventory(listing, f"{scratch}/a"))
     whole = INV.read_inventory(INV.write_inventory(listing, f"{scratch}/b"))
     assert INV.write_inventory(listing, f"{scratch}/a").batches == 6
