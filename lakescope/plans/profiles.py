@@ -159,7 +159,9 @@ def profile_table_reports(
     if rows is not None:
         reports["row_count"] = S.row_count_millions(rows)
     if store is not None:
-        reports["stored_file_stats"] = store.upsert(B.TBL_FILE_DETAILS, file_stats, B.FILE_KEYS)
+        reports["stored_file_stats"] = store.upsert_partitioned(
+            B.TBL_FILE_DETAILS, file_stats, B.FILE_KEYS, "tablePath"
+        )
         reports["stored_files_per_table"] = S.files_per_table(reports["stored_file_stats"])
     return reports
 

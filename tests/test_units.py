@@ -234,3 +234,24 @@ def test_attach_to_nested_roots(spark):
     roots = spark.createDataFrame([("r/a",), ("r/a/b",), ("s3://bk/t",)], "root string")
     got = sorted((r["root"], r["path"]) for r in I.attach_to_roots(files, roots).collect())
     assert got == [("r/a", "r/a/b/y"), ("r/a", "r/a/x"), ("r/a/b", "r/a/b/y"), ("s3://bk/t", "s3://bk/t/p=1/z")]
+
+
+def test_partitioned_upsert_rewrites_only_touched_buckets(spark, scratch):
+    # made-up file statistics of two tables
+    store = BookkeepingStore(spark, f"{scratch}/pstore", database="lakescope_pstore")
+    first = spark.createDataFrame(
+        [("r1", "r1/a", 1, "a", 1, 0), ("r1", "r1/b", 2, "b", 1, 0), ("r2", "r2/c", 3, "c", 1, 0)], schemas.FILE_STATS
+    )
+    out = store.upsert_partitioned("files", first, ["path"], "tablePath", buckets=8)
+    assert sorted(r["path"] for r in out.collect()) == ["r1/a", "r1/b", "r2/c"]
+    before = {r[0] for r in spark.sql("SHOW PARTITIONS lakescope_pstore.files").collect()}
+    second = spark.createDataFrame([("r1", "r1/a", 10, "a", 1, 0), ("r1", "r1/d", 4, "d", 1, 0)], schemas.FILE_STATS)
+    out = store.upsert_partitioned("files", second, ["path"], "tablePath", buckets=8)
+    got = sorted((r["path"], r["size"]) for r in out.collect())
+    assert got == [("r1/a", 10), ("r1/b", 2), ("r1/d", 4), ("r2/c", 3)]
+    assert out.columns == schemas.FILE_STATS.fieldNames()
+    assert {r[0] for r in spark.sql("SHOW PARTITIONS lakescope_pstore.files").collect()} == before
+    again = store.upsert_partitioned("files", second, ["path"], "tablePath", buckets=8)
+    assert sorted((r["path"], r["size"]) for r in again.collect()) == got
+    store.drop("files")
+    spark.sql("DROP DATABASE IF EXISTS lakescope_pstore")
