@@ -255,3 +255,17 @@ def test_partitioned_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert sorted((r["path"], r["size"]) for r in again.collect()) == got
     store.drop("files")
     spark.sql("DROP DATABASE IF EXISTS lakescope_pstore")
+
+
+def test_partitioned_upsert_keeps_its_bucket_count(spark, scratch):
+    store = BookkeepingStore(spark, f"{scratch}/bstore", database="lakescope_bstore")
+    rows = spark.createDataFrame([("r1", "r1/a", 1, "a", 1, 0)], schemas.FILE_STATS)
+    store.upsert_partitioned("files", rows, ["path"], "tablePath", buckets=4)
+    assert store._bucket_count("files") == 4
+    more = spark.createDataFrame([("r2", "r2/b", 2, "b", 1, 0)], schemas.FILE_STATS)
+    out = store.upsert_partitioned("files", more, ["path"], "tablePath", buckets=999)
+    assert sorted(r["path"] for r in out.collect()) == ["r1/a", "r2/b"]
+    parts = {int(r[0].split("=")[1]) for r in spark.sql("SHOW PARTITIONS lakescope_bstore.files").collect()}
+    assert parts <= {0, 1, 2, 3}
+    store.drop("files")
+    spark.sql("DROP DATABASE IF EXISTS lakescope_bstore")
