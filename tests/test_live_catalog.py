@@ -232,3 +232,11 @@ def test_live_lake_profile_and_views(spark, warehouse):
     views = register_views(reports, prefix="lake_")
     assert "lake_vacuum" in views
     assert spark.sql("SELECT count(*) FROM lake_vacuum").first()[0] == 2
+
+
+def test_failed_describe_becomes_an_error_row(spark):
+    tables, errors = live.describe(spark, ["spark_catalog.default.no_such_table"])
+    assert tables.count() == 0
+    rows = errors.collect()
+    assert [(r["object"], r["stage"]) for r in rows] == [("spark_catalog.default.no_such_table", "describe")]
+    assert "TABLE_OR_VIEW_NOT_FOUND" in rows[0]["message"]
