@@ -205,7 +205,7 @@ def vacuum_opportunities(stats: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def top_files_per_table(files: DataFrame, k: int = 3, buckets: int = 64) -> DataFrame:
+def top_files_per_table(files: DataFrame, k: int = 3, buckets: int = 1024) -> DataFrame:
     """The k largest files of each table, ties by path.
 
     Ranked in two steps: first within (table, hash bucket of path), keeping k
