@@ -47,15 +47,25 @@ class ResumableWriter:
 
     def fix_batches(self, wanted: int) -> int:
         """Record the batch count on first use and reuse it on every restart,
-        so a key never moves to another batch between runs."""
+        so a key never moves to another batch between runs.
+
+        A single-batch run records nothing: a restart finds its one marker (or
+        none) and needs no plan.
+        """
         try:
             self.batches = self.spark.read.schema("batches INT").json(f"{self.root}/{PLAN}").first()["batches"]
+            return self.batches
         except AnalysisException as err:
             if not _missing(err):
                 raise
+        if self.committed():
+            self.batches = 1
+        elif wanted > 1:
             self.batches = wanted
             plan = self.spark.createDataFrame([(wanted,)], "batches INT").coalesce(1)
             plan.write.mode("errorifexists").json(f"{self.root}/{PLAN}")
+        else:
+            self.batches = 1
         return self.batches
 
     def committed(self) -> dict[int, str]:
