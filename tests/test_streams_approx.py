@@ -143,3 +143,23 @@ def test_live_files_resume_with_new_commits(spark, scratch):
     )
     second = ST.run_live_files(spark, export, run).first()
     assert (second["version"], second["live_files"], second["live_bytes"]) == (2, 2, 25)
+
+
+def test_compacted_state_reads_the_same(spark, scratch):
+    import os
+
+    from lakescope.streaming import state as STATE
+
+    export = os.path.join(scratch, "export")
+    log_dir = os.path.join(export, "log_actions.parquet")
+    # made-up actions in two batches, the second replacing a file of the first
+    _log_rows(spark, [_add("r", 0, "a", 10), _add("r", 0, "b", 20)]).coalesce(1).write.mode("append").parquet(log_dir)
+    run = os.path.join(scratch, "run")
+    ST.run_live_files(spark, export, run)
+    snap = STATE.compact(spark, f"{run}/out", ["tablePath", "path"], os.path.join(scratch, "snaps"))
+    _log_rows(spark, [_remove("r", 1, "a"), _add("r", 1, "c", 5)]).coalesce(1).write.mode("append").parquet(log_dir)
+    ST.run_live_files(spark, export, run)
+    plain = STATE.latest_per_key(spark, f"{run}/out", ["tablePath", "path"])
+    compacted = STATE.latest_per_key(spark, f"{run}/out", ["tablePath", "path"], snapshot=snap)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, compacted.collect()))
+    assert compacted.count() == 3
