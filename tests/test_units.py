@@ -169,9 +169,14 @@ def test_salted_join_equals_broadcast(spark, how):
     # made-up rows: one hot key holding most facts, a key missing from the dimension
     facts = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), ("none", 2)], "k string, v int")
     dim = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, label string")
-    broadcast = join_dimension(facts, dim, "k", how=how)
-    salted = join_dimension(facts, dim, "k", how=how, max_broadcast_rows=0, salts=8, materialize=True)
-    assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+    broadcast = sorted(map(tuple, join_dimension(facts, dim, "k", how=how).collect()), key=str)
+    salted = join_dimension(
+        facts, dim, "k", how=how, max_broadcast_rows=0, salts=8, materialize=True, hot_rows=50, max_hot_keys=0
+    )
+    isolated = join_dimension(facts, dim, "k", how=how, max_broadcast_rows=0, hot_rows=50, max_hot_keys=10)
+    plain = join_dimension(facts, dim, "k", how=how, max_broadcast_rows=0, hot_rows=10_000)
+    for other in (salted, isolated, plain):
+        assert broadcast == sorted(map(tuple, other.collect()), key=str)
 
 
 @settings(max_examples=15, deadline=None)
