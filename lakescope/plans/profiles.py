@@ -116,7 +116,7 @@ def profile_table_reports(
         errors = spark.createDataFrame(
             [(f"{database}.{table}", "describe", "no table description was found")], schemas.ERRORS
         )
-    roots = sorted({r["location"].rstrip("/") for r in found if r["location"]})
+    roots = sorted({r["location"].removesuffix("/") for r in found if r["location"]})
     spellings = [s for root in roots for s in (root, root + "/")]
     listing = snap.listing.where(F.col("tablePath").isin(spellings)) if spellings else snap.listing.limit(0)
     files = materialise(trimmed_files(listing))
