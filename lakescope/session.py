@@ -47,9 +47,13 @@ def work_dir(spark: SparkSession) -> str:
     on a cluster the setting is required, because a machine-local folder is
     invisible to other executors and lost with its machine.
     """
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    found = spark.sparkContext.getCheckpointDir()
     if found:
         return found.rstrip("/")
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="lakescope-")
