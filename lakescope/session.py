@@ -6,7 +6,6 @@ the cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,10 +63,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the work folder for one job run."""
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder for a plain path; no-op for URIs other than file:."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(path.removeprefix("file:"), exist_ok=True)
