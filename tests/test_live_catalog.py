@@ -112,6 +112,8 @@ def warehouse(spark, scratch):
 def test_catalog_profile_of_scratch_warehouse(spark, warehouse):
     dbs = {r["databaseName"] for r in live.list_databases(spark).collect()}
     assert {"lake_sales", "lake_vacant"} <= dbs
+    names = sorted(live.database_tables(spark, "lake_sales"))
+    assert names == [f"spark_catalog.lake_sales.{t}" for t in ("logged", "orders", "orders_view")]
     snap = PR.Snapshot.from_catalog(spark, databases=["lake_sales", "lake_vacant"])
     details = {r["name"]: r for r in snap.details.collect()}
     assert set(details) == {"lake_sales.orders", "lake_sales.logged"}

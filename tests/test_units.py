@@ -274,3 +274,14 @@ def test_partitioned_upsert_keeps_its_bucket_count(spark, scratch):
     assert parts <= {0, 1, 2, 3}
     store.drop("files")
     spark.sql("DROP DATABASE IF EXISTS lakescope_bstore")
+
+
+def test_scope_and_combine(spark):
+    from lakescope.operators.frames import combine, with_scope
+
+    # made-up per-database table lists
+    a = with_scope(spark.createDataFrame([("t1",)], "tableName string"), database="db_a")
+    b = with_scope(spark.createDataFrame([("t2",), ("t2",)], "tableName string"), database="db_b")
+    out = combine(spark, [a, b], schemas.TABLES)
+    assert sorted(map(tuple, out.collect())) == [("db_a", "t1"), ("db_b", "t2"), ("db_b", "t2")]
+    assert combine(spark, [], schemas.TABLES).schema == schemas.TABLES
