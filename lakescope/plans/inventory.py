@@ -78,7 +78,7 @@ def write_inventory(
     spark = listing.sparkSession
     valid, bad = split_listing(listing)
     writer = ResumableWriter(spark, f"{out}/inventory")
-    writer.fix_batches(batches or batches_for(listing))
+    writer.fix_batches(batches or (lambda: batches_for(listing)))
     if not writer.committed():
         # the quarantine is a pure function of the listing: written whole, once per job
         bad.write.mode("overwrite").parquet(f"{out}/quarantine")

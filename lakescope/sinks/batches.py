@@ -45,12 +45,13 @@ class ResumableWriter:
         self.root = root.rstrip("/")
         self.batches = batches
 
-    def fix_batches(self, wanted: int) -> int:
+    def fix_batches(self, wanted: int | Callable[[], int]) -> int:
         """Record the batch count on first use and reuse it on every restart,
         so a key never moves to another batch between runs.
 
         A single-batch run records nothing: a restart finds its one marker (or
-        none) and needs no plan.
+        none) and needs no plan. ``wanted`` may be a function, called only
+        when no plan exists yet.
         """
         try:
             self.batches = self.spark.read.schema("batches INT").json(f"{self.root}/{PLAN}").first()["batches"]
@@ -60,7 +61,9 @@ class ResumableWriter:
                 raise
         if self.committed():
             self.batches = 1
-        elif wanted > 1:
+            return self.batches
+        wanted = wanted() if callable(wanted) else wanted
+        if wanted > 1:
             self.batches = wanted
             plan = self.spark.createDataFrame([(wanted,)], "batches INT").coalesce(1)
             plan.write.mode("errorifexists").json(f"{self.root}/{PLAN}")
