@@ -55,8 +55,8 @@ def _edges(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, SpanHash]
 
 def _paths(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            words = split_words(batch.column("text"))
+        for batch in pieces(batches, "body"):
+            words = split_words(batch.column("body"))
             start, node, spans = _edges(words, window)
             if not len(start):
                 continue
@@ -84,10 +84,10 @@ def _single_edges(window: int):
     """Edges of the listed paths of each text, by words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            words = split_words(batch.column("text"))
+        for batch in pieces(batches, "body"):
+            words = split_words(batch.column("body"))
             start, node, spans = _edges(words, window)
-            lists = batch.column("paths")
+            lists = batch.column("open")
             at = lists.flatten().to_numpy(zero_copy_only=False)
             if not len(at):
                 continue
@@ -112,8 +112,8 @@ def _single_edges(window: int):
 
 def _cut(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            words = split_words(batch.column("text"))
+        for batch in pieces(batches, "body"):
+            words = split_words(batch.column("body"))
             n = len(words.start)
             change = np.zeros(n + 1, np.int64)
             for column in ("paths", "edges"):
@@ -125,7 +125,7 @@ def _cut(window: int):
                 np.add.at(change, first + (at & (2**31 - 1)) + window - 1, -1)
             gone = np.cumsum(change)[:n] > 0
             removed = np.append(0, np.cumsum(gone))[words.first]
-            texts = batch.column("text")
+            texts = batch.column("body")
             if gone.any():
                 raw, out = words.data, []
                 for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
@@ -164,15 +164,17 @@ def remove_repeats(
     Rows without an id are never earlier than others and lose nothing. Of the other
     columns of ``docs``, those named in ``carry`` are returned too.
     """
-    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.struct(id, *carry).alias("row"))
-    docs = docs.withColumn("version", F.hash("text"))
-    paths = docs.where("id IS NOT NULL").select("id", "version", "text").mapInArrow(
+    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("body"), F.struct(id, *carry).alias("row"))
+    docs = docs.withColumn("version", F.hash("body"))
+    known = docs.where("id IS NOT NULL")
+    paths = known.select("id", "version", "body").mapInArrow(
         _paths(window), "id long, version int, node long, path long, at long"
-    )
+    ).where("node IS NOT NULL AND path IS NOT NULL")
     held = paths.groupBy("node", "path").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    meeting = held.groupBy("node").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
+    meeting = held.groupBy("node").agg(F.min("first").alias("low"), F.max("last").alias("high"), F.count("*").alias("n"))
+    meeting = meeting.where("low < high AND n > 1").select("node", F.lit(True).alias("branches"))
     shared = (
-        held.join(meeting.select("node", F.lit(True).alias("branches")), "node", "left")
+        held.join(meeting, "node", "left")
         .where("first < last OR branches")
         .select("node", "path", "first", F.coalesce("branches", F.lit(False)).alias("branches"))
     )
@@ -181,17 +183,20 @@ def remove_repeats(
         F.collect_list(F.expr("IF(id > first, at, NULL)")).alias("paths"),
         F.collect_list(F.expr("IF(id = first, at, NULL)")).alias("open"),
     )
-    texts = docs.join(found, ["id", "version"], "left")
-    edges = texts.where("size(open) > 0").select("id", "version", "text", F.col("open").alias("paths"))
-    edges = edges.mapInArrow(_single_edges(window), "id long, version int, node long, edge long, at long")
+    # Both uses of the texts below keep the same columns, so that Spark shuffles the texts once and reads them twice;
+    # so do both uses of `held`, which the filter on `paths` is for.
+    texts = known.join(found, ["id", "version"], "left").select("id", "version", "row", "body", "paths", "open")
+    edges = texts.where("size(open) > 0").mapInArrow(
+        _single_edges(window), "id long, version int, node long, edge long, at long"
+    )
     earliest = edges.groupBy("node", "edge").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     edges = edges.join(earliest.where("first < last"), ["node", "edge"]).where("id > first")
     edges = edges.groupBy("id", "version").agg(F.collect_list("at").alias("edges"))
     none = F.array().cast("array<long>")
+    texts = texts.join(edges, ["id", "version"], "left").unionByName(docs.where("id IS NULL"), allowMissingColumns=True)
     schema = T.StructType([docs.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
     return (
-        texts.join(edges, ["id", "version"], "left")
-        .select("row", "text", *(F.coalesce(c, none).alias(c) for c in ("paths", "edges")))
+        texts.select("row", "body", *(F.coalesce(c, none).alias(c) for c in ("paths", "edges", "open")))
         .mapInArrow(_cut(window), schema)
         .select(f"row.{id}", F.col("text").alias(text), "n_words", "n_removed", *(f"row.{c}" for c in carry))
     )
