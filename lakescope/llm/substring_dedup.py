@@ -189,7 +189,8 @@ def remove_repeats(
     edges = texts.where("size(open) > 0").mapInArrow(
         _single_edges(window), "id long, version int, node long, edge long, at long"
     )
-    earliest = edges.groupBy("node", "edge").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    # Grouped by another key than the join's, so that the join has its own shuffle and a hot edge can be split.
+    earliest = edges.groupBy("edge").agg(F.min("node").alias("node"), F.min("id").alias("first"), F.max("id").alias("last"))
     edges = edges.join(earliest.where("first < last"), ["node", "edge"]).where("id > first")
     edges = edges.groupBy("id", "version").agg(F.collect_list("at").alias("edges"))
     none = F.array().cast("array<long>")
