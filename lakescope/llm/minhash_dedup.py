@@ -22,6 +22,8 @@ from lakescope.llm.words import SpanHash, mix, pieces, split_words
 
 #: Bands in each collection and minimum hashes in a band: 1 in 600 pairs at similarity 0.8 is missed, 1 in 40,000 at 0.9.
 SIDE, HASHES = 7, 2
+#: Texts in a block, and shingles counted at a time, when texts of one band are compared block by block.
+BLOCK, COLUMNS = 1024, 4096
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +87,49 @@ def _similar(size: int, percent: int):
     return run
 
 
+def _bridges(size: int, percent: int):
+    """Links between the components of one block pair, as few as join them."""
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        probe = group.column("probe").to_numpy()
+        component = group.column("component").to_numpy()
+        shingles, at = _shingle_sets(group.column("body").combine_chunks(), size)
+        n = np.diff(at)
+        row = np.repeat(np.arange(len(n)), n)
+        place = np.cumsum(np.where(probe, 1, 0)) * probe + np.cumsum(np.where(probe, 0, 1)) * ~probe - 1
+        inner = probe[row]
+        common = np.intersect1d(shingles[inner], shingles[~inner])
+        where = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
+        held = common[where] == shingles if len(common) else np.zeros(len(shingles), bool)
+        same = np.zeros((int(probe.sum()), int((~probe).sum())), np.float32)
+        for low in range(0, len(common), COLUMNS):
+            sides = []
+            for side, count in ((inner, same.shape[0]), (~inner, same.shape[1])):
+                hit = held & side & (where >= low) & (where < low + COLUMNS)
+                matrix = np.zeros((count, COLUMNS), np.float32)
+                matrix[place[row[hit]], where[hit] - low] = 1
+                sides.append(matrix)
+            same += sides[0] @ sides[1].T
+        linked = 100 * same >= percent * (n[probe][:, None] + n[~probe][None, :] - same)
+        root = {c: c for c in component.tolist()}
+        found = []
+        for own, hits in zip(component[probe].tolist(), linked, strict=True):
+            for other in np.unique(component[~probe][hits]).tolist():
+                ends = []
+                for end in (own, other):
+                    while root[end] != end:
+                        root[end] = end = root[root[end]]
+                    ends.append(end)
+                if ends[0] != ends[1]:
+                    root[max(ends)] = min(ends)
+                    found.append(ends)
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
 def near_duplicates(
     docs: DataFrame,
     id: str = "doc_id",
@@ -108,10 +153,9 @@ def near_duplicates(
     of any of them links them all. Other columns of ``docs`` are ignored.
 
     Texts with equal sets are one row from the first aggregation on. In each
-    table, texts are compared with the table key's first text only; a second
-    round compares those that are still apart although they share a key. So a
-    large group of near copies costs one comparison for each text, not one
-    for each pair.
+    table, texts are compared with the table key's first text only, which
+    settles most groups with one comparison for each text. Texts that share a key and
+    are still apart are then compared in blocks, without writing down pairs.
     """
     docs = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"))
     bands = [f"band{i}" for i in range(2 * side)]
@@ -131,18 +175,30 @@ def near_duplicates(
         return saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(shingle_words, percent), "a long, b long"))
 
     lead = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
-    tried = saved(keys.join(lead, "key").where("id > a").select("a", F.col("id").alias("b")).distinct())
-    links = confirmed(tried)
+    links = confirmed(keys.join(lead, "key").where("id > a").select("a", F.col("id").alias("b")).distinct())
 
+    # Texts that share a key but are still apart may be linked through others than the key's first.
     group = components(links)
-    shared = keys.join(lead.select("key"), "key").join(group, "id", "left")
-    shared = shared.select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = shared.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = saved(shared.join(apart.select("key"), "key"))
-    other = apart.withColumnsRenamed({"id": "b", "component": "component_b"})
-    rest = apart.withColumnRenamed("id", "a").join(other, "key").where("component <> component_b AND a < b")
-    rest = rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    group = components(links.union(confirmed(rest)))
+    labelled = keys.join(lead.select("key"), "key").join(group, "id", "left")
+    labelled = labelled.select("key", "id", F.coalesce("component", "id").alias("component"))
+    apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = saved(labelled.join(apart.select("key"), "key").select("id", "component").distinct())
+    band = F.explode(F.array(*(F.xxhash64(F.lit(i), f"band{i}") for i in range(side)))).alias("band")
+    members = apart.join(classes.select("id", band), "id")
+    weight = members.groupBy("band", "component").count().groupBy("band")
+    largest = weight.agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("n"), F.max("count").alias("most"))
+    members = members.join(largest.where("n > most"), "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    members = members.withColumn("probes", F.ceil((F.col("n") - F.col("most")) / BLOCK)).withColumn("hash", F.xxhash64("id"))
+    # Every text outside a band's largest component is compared with all texts of the band, blocks against blocks.
+    every = members.selectExpr("*", "false AS probe", "pmod(hash, blocks) AS block", "explode(sequence(0L, probes - 1)) AS against")
+    probes = members.where("component <> main").selectExpr(
+        "*", "true AS probe", "explode(sequence(0L, blocks - 1)) AS block", "pmod(hash, probes) AS against"
+    )
+    sides = every.unionByName(probes).select("id", "component", "band", "probe", "block", "against")
+    bodies = docs.select("id", F.col("text").alias("body")).join(apart.select("id"), "id", "left_semi")
+    bridges = sides.join(bodies, "id").groupBy("band", "block", "against")
+    bridges = saved(bridges.applyInArrow(_bridges(shingle_words, percent), "a long, b long"))
+    group = components(links.union(bridges))
 
     heads = classes.select(*same, "id").join(group, "id", "left")
     heads = heads.select(*same, F.coalesce("component", "id").alias("component"))
