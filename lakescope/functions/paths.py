@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 LOG_DIR = "_delta_log"
 
-# Percent escapes that table logs use in relative file paths, in decoding
-# order: '%25' goes last so that a decoded '%' is never decoded again.
-PATH_ESCAPES = (("%20", " "), ("%3A", ":"), ("%25", "%"))
-
-
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -89,14 +84,13 @@ def log_version(commit_path: Column | str = "commit_path") -> Column:
 
 
 def decode_log_path(c: Column | str) -> Column:
-    """Decode the percent escapes of a relative path in a table log, once.
+    """Decode every percent escape of a relative path in a table log, once.
 
-    '+' is left alone: it is a literal plus in a path, not a space.
+    '+' is left alone: it is a literal plus in a path, not a space. A path
+    that is not validly escaped is taken as it is.
     """
-    out = col(c)
-    for escape, char in PATH_ESCAPES:
-        out = F.replace(out, F.lit(escape), F.lit(char))
-    return out
+    plus_kept = F.replace(col(c), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.try_url_decode(plus_kept), col(c))
 
 
 def first_level_partition_key(rest: Column | str) -> Column:

@@ -18,7 +18,8 @@ from lakescope.operators.joins import join_dimension
 
 def listed_files(listing: DataFrame) -> DataFrame:
     """Files of a listing, one row per (tablePath, path), all listing columns kept."""
-    return listing.where(P.is_file()).dropDuplicates(["tablePath", "path"])
+    # The name follows from the path; as a key it needs no sort-based aggregation.
+    return listing.where(P.is_file()).dropDuplicates([c for c in listing.columns if c in ("tablePath", "path", "name")])
 
 
 def file_stats(files: DataFrame, strict: bool = False) -> DataFrame:
@@ -82,15 +83,14 @@ def root_prefixes(path: str = "path", min_parts: int = 1, max_parts: int | None
     )
 
 
-def attach_to_roots(files: DataFrame, roots: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def attach_to_roots(files: DataFrame, roots: DataFrame) -> DataFrame:
     """Attach each file to every root (column ``root``) that contains it.
 
     Containment is a prefix match, which Spark cannot join on directly. Each
     file is exploded into those of its directory prefixes whose depth some
     root has (the depth range is a two-number aggregate of the roots), and
     equi-joined to the roots. One root can own a large share of all files, so
-    the roots side is broadcast when its row count is within the bound and
-    otherwise joined with a salted shuffle (see ``join_dimension``).
+    the join is salted (see ``join_dimension``).
     """
     depth = F.size(F.split(F.col("root"), "/"))
     bounds = roots.agg(F.min(depth).alias("lo"), F.max(depth).alias("hi")).first()
@@ -98,5 +98,5 @@ def attach_to_roots(files: DataFrame, roots: DataFrame, max_broadcast_rows: int
         return files.withColumn("root", F.lit(None).cast("string")).limit(0)
     candidates = files.withColumn("_prefix", F.explode(root_prefixes("path", bounds["lo"], bounds["hi"])))
     keyed_roots = roots.select(F.col("root").alias("_prefix")).distinct()
-    joined = join_dimension(candidates, keyed_roots, "_prefix", max_broadcast_rows)
+    joined = join_dimension(candidates, keyed_roots, "_prefix", salt_by="path")
     return joined.withColumnRenamed("_prefix", "root")

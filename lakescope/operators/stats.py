@@ -333,6 +333,7 @@ def directory_sizes(files: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size(parts) - 1),
         lambda k: F.array_join(F.slice(parts, 1, k), "/"),
     )
+    dirs = F.array_distinct(dirs)  # 'root//x' names the root twice
     exploded = files.where(rest.isNotNull()).select(
         "tablePath", "size", F.explode(dirs).alias("dir")
     )

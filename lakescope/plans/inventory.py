@@ -48,7 +48,7 @@ def clean_inventory(valid: DataFrame) -> DataFrame:
     """One inventory row per (tablePath, path) with directory and flags."""
     rest = P.rest_below("path", "tablePath")
     sub = P.first_segment(rest)
-    return valid.dropDuplicates(["tablePath", "path"]).select(
+    return valid.dropDuplicates(["tablePath", "path", "name"]).select(
         "tablePath",
         "path",
         "name",

@@ -85,8 +85,8 @@ def materialise(df: DataFrame) -> DataFrame:
 def trimmed_files(listing: DataFrame) -> DataFrame:
     """Files of a listing with roots spelt without a trailing '/', keeping only
     the columns the profiles read, so the scan and the checkpoint stay narrow."""
-    narrow = listing.select("path", "name", "size", P.trim_slash("tablePath").alias("tablePath"))
-    return I.listed_files(narrow)
+    narrow = listing.where(P.is_file()).select("path", "size", P.trim_slash("tablePath").alias("tablePath"))
+    return narrow.dropDuplicates(["tablePath", "path"])
 
 
 # ------------------------------------------------------------------ table
@@ -110,7 +110,7 @@ def profile_table_reports(
     detail = S.distinct_details(
         snap.details.where((F.col("dbname") == database) & (S.short_name() == table))
     )
-    found = detail.select("location").limit(2).collect()
+    found = detail.select("location").distinct().collect()  # namesakes in several catalogs
     errors = spark.createDataFrame([], schemas.ERRORS)
     if not found:
         errors = spark.createDataFrame(

@@ -17,15 +17,16 @@ from lakescope.session import new_run_dir
 from lakescope.sources.exports import RELATIONS, relation_path
 from lakescope.streaming import state as ST
 
-FILES_PER_TRIGGER = 1
 
-
-def read_stream(spark: SparkSession, folder: str, relation: str) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, relation: str, files_per_trigger: int | None = None) -> DataFrame:
     """A relation of an export as a file stream. A relation stored as a single
     file is streamed from its folder through a file-name filter, since a file
-    stream source watches folders."""
+    stream source watches folders. ``files_per_trigger`` bounds a micro-batch;
+    by default one takes all files that are there."""
     path = relation_path(folder, relation)
-    reader = spark.readStream.schema(RELATIONS[relation]).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(RELATIONS[relation])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     local = path.removeprefix("file:")
     if "://" not in path and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
@@ -64,7 +65,7 @@ def streaming_live_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_commit_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Commits per table and hour, late commits bounded by a watermark."""
+    """Commits per table and hour, each hour marked closed once the watermark has passed it."""
     return run_commit_rate(spark, folder, new_run_dir(spark, "stream-commit-rate"))
 
 

@@ -100,6 +100,8 @@ LOG_LINE = _struct(
     ("protocol", _PROTOCOL),
     ("commitInfo", _COMMIT_INFO),
 )
+# Readable blocks of data files with their row counts.
+FILE_BLOCKS = _struct(("path", StringType()), ("block_start", LongType()), ("num_rows", LongType()))
 LOG_ACTIONS = StructType([StructField("commit_path", StringType(), True), *LOG_LINE.fields])
 
 # Per-table statistics: the table statistics report and its bookkeeping table.

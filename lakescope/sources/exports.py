@@ -22,6 +22,7 @@ RELATIONS = {
     "table_details": schemas.DETAILS,
     "fs_listing": schemas.FILES,
     "log_actions": schemas.LOG_ACTIONS,
+    "file_blocks": schemas.FILE_BLOCKS,
     "stored_table_stats": schemas.TABLE_STATS,
     "stored_databases": schemas.DB_DETAILS,
     "stored_tables": schemas.TABLES,
@@ -70,6 +71,10 @@ class LakeExport:
     def log_actions(self) -> DataFrame:
         return self.read("log_actions")
 
+    @property
+    def file_blocks(self) -> DataFrame:
+        return self.read("file_blocks")
+
     @property
     def stored_table_stats(self) -> DataFrame:
         return self.read("stored_table_stats")

@@ -3,8 +3,8 @@
 A catalog table is read through the catalog. A log-structured table that
 Spark cannot register (no connector installed) is read from the files of its
 current version only, rebuilt from its commit log: reading its folder whole
-would also count removed files. Those live paths are the one list of paths
-that reaches the driver, bounded by the table's current file count.
+would also count removed files. The scan's file path is joined to the current
+files, so no list of paths reaches the driver.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakescope.operators import deltalog as L
-from lakescope.sources.deltalog import canonical_root, read_log
+from lakescope.sources.deltalog import canonical_path, canonical_root, read_log
 
 
 def has_commit_log(spark: SparkSession, root: str) -> bool:
@@ -34,10 +34,10 @@ def read_table(spark: SparkSession, table: str | None = None, path: str | None =
         raise ValueError("name a table or a path")
     if has_commit_log(spark, path):
         root = canonical_root(path)
-        live = L.live_files(read_log(spark, [root])).select("path").collect()
-        if not live:
-            return spark.read.format(fmt).load(path).limit(0)
-        return spark.read.format(fmt).load([r["path"] for r in live])
+        live = L.live_files(read_log(spark, [root])).select(F.col("path").alias("_live_path"))
+        rows = spark.read.format(fmt).load(path)
+        read_from = canonical_path(F.col("_metadata.file_path"))
+        return rows.withColumn("_live_path", read_from).join(live, "_live_path", "left_semi").drop("_live_path")
     return spark.read.format(fmt).load(path)
 
 

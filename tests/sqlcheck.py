@@ -16,6 +16,7 @@ RELATIONS = (
     "table_details",
     "fs_listing",
     "log_actions",
+    "file_blocks",
     "stored_table_stats",
     "stored_databases",
     "stored_tables",

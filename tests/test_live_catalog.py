@@ -170,10 +170,10 @@ def test_live_profiles(spark, warehouse):
     assert "lake_vacant" in dbs
     assert spark.catalog.currentDatabase() == "default"
     spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.tbl_details")
-    spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.tbl_file_details")
+    spark.sql("DROP VIEW IF EXISTS lake_bookkeeping.tbl_file_details")
     spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.db_details")
     spark.sql("DROP TABLE IF EXISTS lake_bookkeeping.db_tables")
-    spark.sql("DROP DATABASE IF EXISTS lake_bookkeeping")
+    spark.sql("DROP DATABASE IF EXISTS lake_bookkeeping CASCADE")
 
 
 def test_log_paths_with_awkward_characters(spark, scratch):
@@ -242,3 +242,34 @@ def test_failed_describe_becomes_an_error_row(spark):
     rows = errors.collect()
     assert [(r["object"], r["stage"]) for r in rows] == [("spark_catalog.default.no_such_table", "describe")]
     assert "TABLE_OR_VIEW_NOT_FOUND" in rows[0]["message"]
+
+
+def test_logs_with_and_without_a_checkpoint_are_read_together(spark, scratch):
+    import json
+    import os
+
+    from lakescope import schemas
+    from lakescope.operators.deltalog import live_totals
+    from lakescope.sources.deltalog import read_log
+    from lakescope.sources.tables import read_table
+
+    def commit(root, version, *names):
+        os.makedirs(f"{root}/_delta_log", exist_ok=True)
+        with open(f"{root}/_delta_log/{version:020d}.json", "w") as out:
+            out.writelines(json.dumps({"add": {"path": n, "size": 1}}) + "\n" for n in names)
+
+    # made-up tables: the first kept only its checkpoint and a later commit
+    kept, plain = f"{scratch}/kept", f"{scratch}/plain"
+    commit(kept, 3, "d")
+    adds = [(None, (n, 1, None, None, None), None, None, None, None) for n in "abc"]
+    rows = spark.createDataFrame(adds, schemas.LOG_ACTIONS).drop("commit_path").coalesce(1)
+    rows.write.parquet(f"{scratch}/part")
+    part = next(f for f in os.listdir(f"{scratch}/part") if f.endswith(".parquet"))
+    os.link(f"{scratch}/part/{part}", f"{kept}/_delta_log/{2:020d}.checkpoint.parquet")
+    spark.range(5).coalesce(1).write.parquet(plain)
+    data = next(f for f in os.listdir(plain) if f.endswith(".parquet"))
+    os.link(f"{plain}/{data}", f"{plain}/p# x.parquet")
+    commit(plain, 0, "p%23%20x.parquet")
+    found = {os.path.basename(r["tablePath"]): r["log_files"] for r in live_totals(read_log(spark, [kept, plain])).collect()}
+    assert found == {"kept": 4, "plain": 1}
+    assert read_table(spark, path=plain).count() == 5

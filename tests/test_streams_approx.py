@@ -107,7 +107,7 @@ def _remove(root, version, path):
     return (f"{root}/_delta_log/{version:020d}.json", None, (path, None, None, None), None, None, None)
 
 
-def test_commit_rate_drops_commits_behind_the_watermark(spark, scratch):
+def test_commit_rate_counts_late_commits_too(spark, scratch):
     import os
 
     hour = 3_600_000
@@ -123,7 +123,7 @@ def test_commit_rate_drops_commits_behind_the_watermark(spark, scratch):
         log_dir
     )
     got = {(r["hour_start"].hour, r["commits"]) for r in ST.run_commit_rate(spark, export, os.path.join(scratch, "run")).collect()}
-    assert got == {(10, 3)}
+    assert got == {(7, 1), (10, 3)}
 
 
 def test_live_files_resume_with_new_commits(spark, scratch):

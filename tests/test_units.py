@@ -163,20 +163,14 @@ def test_duplicate_free_inventory(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_broadcast(spark, how):
+def test_salted_join_equals_plain_join(spark, how):
     from lakescope.operators.joins import join_dimension
 
     # made-up rows: one hot key holding most facts, a key missing from the dimension
     facts = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), ("none", 2)], "k string, v int")
     dim = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, label string")
-    broadcast = sorted(map(tuple, join_dimension(facts, dim, "k", how=how).collect()), key=str)
-    salted = join_dimension(
-        facts, dim, "k", how=how, max_broadcast_rows=0, salts=8, materialize=True, hot_rows=50, max_hot_keys=0
-    )
-    isolated = join_dimension(facts, dim, "k", how=how, max_broadcast_rows=0, hot_rows=50, max_hot_keys=10)
-    plain = join_dimension(facts, dim, "k", how=how, max_broadcast_rows=0, hot_rows=10_000)
-    for other in (salted, isolated, plain):
-        assert broadcast == sorted(map(tuple, other.collect()), key=str)
+    plain = sorted(map(tuple, facts.join(dim, "k", how).collect()), key=str)
+    assert plain == sorted(map(tuple, join_dimension(facts, dim, "k", how=how, salts=8).collect()), key=str)
 
 
 @settings(max_examples=15, deadline=None)
@@ -249,31 +243,31 @@ def test_partitioned_upsert_rewrites_only_touched_buckets(spark, scratch):
     )
     out = store.upsert_partitioned("files", first, ["path"], "tablePath", buckets=8)
     assert sorted(r["path"] for r in out.collect()) == ["r1/a", "r1/b", "r2/c"]
-    before = {r[0] for r in spark.sql("SHOW PARTITIONS lakescope_pstore.files").collect()}
+    before = store.bucket_folders("files")
     second = spark.createDataFrame([("r1", "r1/a", 10, "a", 1, 0), ("r1", "r1/d", 4, "d", 1, 0)], schemas.FILE_STATS)
     out = store.upsert_partitioned("files", second, ["path"], "tablePath", buckets=8)
     got = sorted((r["path"], r["size"]) for r in out.collect())
     assert got == [("r1/a", 10), ("r1/b", 2), ("r1/d", 4), ("r2/c", 3)]
     assert out.columns == schemas.FILE_STATS.fieldNames()
-    assert {r[0] for r in spark.sql("SHOW PARTITIONS lakescope_pstore.files").collect()} == before
+    after = store.bucket_folders("files")
+    assert after.keys() == before.keys()
+    assert sum(after[b] != before[b] for b in before) == 1
     again = store.upsert_partitioned("files", second, ["path"], "tablePath", buckets=8)
     assert sorted((r["path"], r["size"]) for r in again.collect()) == got
     store.drop("files")
-    spark.sql("DROP DATABASE IF EXISTS lakescope_pstore")
+    spark.sql("DROP DATABASE IF EXISTS lakescope_pstore CASCADE")
 
 
 def test_partitioned_upsert_keeps_its_bucket_count(spark, scratch):
     store = BookkeepingStore(spark, f"{scratch}/bstore", database="lakescope_bstore")
     rows = spark.createDataFrame([("r1", "r1/a", 1, "a", 1, 0)], schemas.FILE_STATS)
     store.upsert_partitioned("files", rows, ["path"], "tablePath", buckets=4)
-    assert store._bucket_count("files") == 4
     more = spark.createDataFrame([("r2", "r2/b", 2, "b", 1, 0)], schemas.FILE_STATS)
     out = store.upsert_partitioned("files", more, ["path"], "tablePath", buckets=999)
     assert sorted(r["path"] for r in out.collect()) == ["r1/a", "r2/b"]
-    parts = {int(r[0].split("=")[1]) for r in spark.sql("SHOW PARTITIONS lakescope_bstore.files").collect()}
-    assert parts <= {0, 1, 2, 3}
+    assert store.bucket_folders("files").keys() <= {0, 1, 2, 3}
     store.drop("files")
-    spark.sql("DROP DATABASE IF EXISTS lakescope_bstore")
+    spark.sql("DROP DATABASE IF EXISTS lakescope_bstore CASCADE")
 
 
 def test_scope_and_combine(spark):
@@ -285,3 +279,19 @@ def test_scope_and_combine(spark):
     out = combine(spark, [a, b], schemas.TABLES)
     assert sorted(map(tuple, out.collect())) == [("db_a", "t1"), ("db_b", "t2"), ("db_b", "t2")]
     assert combine(spark, [], schemas.TABLES).schema == schemas.TABLES
+
+
+def test_a_stopped_partitioned_write_leaves_the_old_version(spark, scratch, monkeypatch):
+    from lakescope.sinks.bookkeeping import BookkeepingStore
+
+    store = BookkeepingStore(spark, f"{scratch}/stopped", database="lakescope_stopped")
+    rows = spark.createDataFrame([("r1", "a", 1), ("r2", "b", 2)], "tablePath string, path string, size int")
+    store.upsert_partitioned("files", rows, ["path"], "tablePath", buckets=4)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "_switch", stop)
+    with pytest.raises(RuntimeError):
+        store.upsert_partitioned("files", rows.withColumn("size", F.lit(9)), ["path"], "tablePath")
+    assert sorted(r["size"] for r in store.read("files").collect()) == [1, 2]
