@@ -1,6 +1,7 @@
 """Run one report over a metadata export from the command line.
 
     spark-submit -m lakescope partition_skew /path/to/export --out /path/to/result
+    python -m lakescope stale_tables /path/to/export --as-of 2026-12-01
     python -m lakescope --list
 
 Without ``--out`` the first rows are printed; with it the full result is
@@ -11,12 +12,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from lakescope.plans import approx, bookkeeping, inventory, logs, profiles, storage, streams, tables
+from lakescope.plans import approx, bookkeeping, inventory, logs, maintenance, profiles, storage, streams, tables
 
-MODULES = (storage, tables, logs, bookkeeping, profiles, inventory, approx, streams)
+MODULES = (storage, tables, logs, bookkeeping, profiles, inventory, approx, streams, maintenance)
 
 
 def jobs() -> dict[str, object]:
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the full result here instead of printing")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--as-of", help="when the listing was taken (ISO date or time, UTC), for reports that depend on age")
     parser.add_argument("--list", action="store_true", help="list the available reports")
     args = parser.parse_args(argv)
     available = jobs()
@@ -50,8 +53,14 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.folder:
         parser.error(f"unknown report {args.job!r} or missing folder; see --list")
+    options = {}
+    if args.as_of:
+        if "as_of_ms" not in inspect.signature(available[args.job]).parameters:
+            parser.error(f"{args.job} does not depend on the time")
+        moment = datetime.fromisoformat(args.as_of)
+        options["as_of_ms"] = int((moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)).timestamp() * 1000)
     spark = SparkSession.builder.appName(f"lakescope {args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    result = available[args.job](spark, args.folder, **options)
     if args.out:
         result.write.mode("errorifexists").format(args.format).option("header", "true").save(args.out)
     else:

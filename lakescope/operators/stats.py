@@ -321,44 +321,57 @@ def checkpoint_coverage(files: DataFrame) -> DataFrame:
     )
 
 
+def _files_per_directory(files: DataFrame) -> DataFrame:
+    """Files and bytes directly in each directory: (tablePath, dir, n, b). ``dir`` is relative, '' for the root."""
+    rest = P.rest_below("path", "tablePath")
+    name = F.substring_index(rest, "/", -1)
+    parent = F.left(rest, F.greatest(F.length(rest) - F.length(name) - 1, F.lit(0)))
+    inside = files.where(rest.isNotNull()).select("tablePath", "size", parent.alias("dir"))
+    return inside.groupBy("tablePath", "dir").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("b"))
+
+
 def directory_sizes(files: DataFrame) -> DataFrame:
     """Files and bytes below every directory of each table tree, root included.
 
-    Each file contributes one row per enclosing directory (its depth plus
-    one), then a grouped sum with map-side partial aggregation.
+    Files are summed per directory first, so that only directories, not
+    files, are repeated for each directory above them.
     """
-    rest = P.rest_below("path", "tablePath")
-    parts = F.split(rest, "/")
-    dirs = F.transform(
-        F.sequence(F.lit(0), F.size(parts) - 1),
-        lambda k: F.array_join(F.slice(parts, 1, k), "/"),
-    )
-    dirs = F.array_distinct(dirs)  # 'root//x' names the root twice
-    exploded = files.where(rest.isNotNull()).select(
-        "tablePath", "size", F.explode(dirs).alias("dir")
+    parts = F.split("dir", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
+    above = F.array_distinct(above)  # 'root//x' names the root twice
+    depth = F.when(F.col("dir") == "", F.lit(0)).otherwise(F.size(parts))
+    return (
+        _files_per_directory(files)
+        .select("tablePath", F.explode(above).alias("dir"), "n", "b")
+        .groupBy("tablePath", "dir")
+        .agg(F.sum("n").alias("files"), F.sum("b").alias("bytes"))
+        .select("tablePath", "dir", depth.cast("int").alias("depth"), "files", "bytes")
     )
-    depth = F.when(F.col("dir") == "", F.lit(0)).otherwise(F.size(F.split("dir", "/")))
-    return exploded.groupBy("tablePath", "dir").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")
-    ).select("tablePath", "dir", depth.cast("int").alias("depth"), "files", "bytes")
 
 
 def partition_values_per_table(files: DataFrame) -> DataFrame:
-    """Distinct values of each key=value directory key, at any depth, per table."""
-    rest = P.rest_below("path", "tablePath")
-    parts = F.split(rest, "/")
-    dirs = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    segments = files.where(rest.isNotNull()).select(
-        "tablePath", "path", F.explode(F.filter(dirs, lambda s: s.contains("="))).alias("seg")
-    )
-    kv = segments.select(
-        "tablePath",
-        "path",
-        F.substring_index("seg", "=", 1).alias("column"),
-        F.expr("substr(seg, instr(seg, '=') + 1)").alias("value"),
+    """Distinct values of each key=value directory key, at any depth, per table.
+
+    Only directories are split into segments, with their number of files. A
+    column named twice in one directory path counts that directory's files once.
+    """
+    segments = F.filter(F.split("dir", "/"), lambda s: s.contains("="))
+    names = F.transform(segments, lambda s: F.substring_index(s, "=", 1))
+    columns = F.transform(
+        segments,
+        lambda s, i: F.struct(
+            F.get(names, i).alias("column"),
+            s.substr(F.length(F.get(names, i)) + 2, F.length(s)).alias("value"),
+            (F.array_position(names, F.get(names, i)) == i + 1).alias("first"),
+        ),
     )
-    return kv.groupBy("tablePath", "column").agg(
-        F.count_distinct("value").alias("distinct_values"), F.count_distinct("path").alias("files")
+    return (
+        _files_per_directory(files)
+        .select("tablePath", "n", F.explode(columns).alias("c"))
+        .groupBy("tablePath", "c.column", "c.value")
+        .agg(F.sum(F.when(F.col("c.first"), F.col("n"))).alias("n"))
+        .groupBy("tablePath", "column")
+        .agg(F.count(F.lit(1)).alias("distinct_values"), F.sum("n").alias("files"))
     )
 
 

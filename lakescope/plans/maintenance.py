@@ -1,4 +1,4 @@
-"""Jobs for keeping tables in shape: exact row counts and compaction plans."""
+"""Jobs for keeping tables in shape: row counts, compaction plans, readable versions and column profiles."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql.window import Window
 
 from lakescope.functions import numeric as N
 from lakescope.functions import paths as P
+from lakescope.operators import columns
 from lakescope.operators import deltalog as L
+from lakescope.operators import versions
 from lakescope.operators.inventory import attach_to_roots
 from lakescope.operators.joins import join_dimension
 from lakescope.operators.reconcile import log_roots
@@ -91,3 +93,58 @@ def compaction_plan(spark: SparkSession, folder: str) -> DataFrame:
     live = L.live_files(LakeExport(spark, folder).log_actions)
     below = P.rest_below("path", "tablePath")
     return plan_batches(live.select("tablePath", "path", "size", F.regexp_replace(below, "/?[^/]*$", "").alias("dir")))
+
+
+def table_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and lost files of every version of each log-structured table."""
+    ex = LakeExport(spark, folder)
+    return versions.version_history(ex.log_actions, ex.listing)
+
+
+TABLE_VERSION_HISTORY_SQL = f"""WITH {LOG_CTE},
+v AS (SELECT root, version, max(commitInfo.timestamp) AS commit_ts FROM b WHERE version IS NOT NULL GROUP BY ALL),
+a AS (
+  SELECT root, root || '/' || rel AS path, version, max(is_add) AS live, max(size) FILTER (WHERE is_add = 1) AS size
+  FROM actions GROUP BY ALL
+),
+s AS (
+  SELECT v.root, v.version, a.path, arg_max({{'live': a.live, 'size': a.size}}, a.version) AS last
+  FROM v JOIN a ON a.root = v.root AND a.version <= v.version GROUP BY ALL
+),
+t AS (
+  SELECT s.root, s.version, count(*) AS files, sum(s.last.size) AS bytes, count(*) FILTER (WHERE l.path IS NULL) AS missing
+  FROM s LEFT JOIN (SELECT DISTINCT path FROM fs_listing) l ON l.path = s.path
+  WHERE s.last.live = 1 GROUP BY ALL
+)
+SELECT v.root AS tablePath, v.version, v.commit_ts, coalesce(t.files, 0) AS live_files,
+       coalesce(t.bytes, 0)::BIGINT AS live_bytes, coalesce(t.missing, 0) AS missing_files
+FROM v LEFT JOIN t ON t.root = v.root AND t.version = v.version"""
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, nulls and value range of every column, from the commit logs alone."""
+    return columns.column_profile(LakeExport(spark, folder).log_actions)
+
+
+COLUMN_PROFILE_SQL = f"""WITH {LOG_CTE},
+m AS (SELECT root, arg_max(metaData, version).schemaString AS text FROM b WHERE metaData IS NOT NULL GROUP BY root),
+f AS (SELECT root, json_extract(text, '$.fields[*]') AS fields FROM m),
+c AS (
+  SELECT root, i::INTEGER AS position, json_extract_string(fields[i + 1], '$.name') AS name,
+         coalesce(json_extract_string(fields[i + 1], '$.type.type'), json_extract_string(fields[i + 1], '$.type')) AS type
+  FROM f, range(0, len(fields)) r(i)
+),
+newest AS (SELECT root, version, "add".stats AS stats, root || '/' || replace(replace(replace("add".path, '%20', ' '), '%3A', ':'), '%25', '%') AS path
+           FROM b WHERE "add" IS NOT NULL),
+s AS (SELECT DISTINCT n.root, n.path, n.stats FROM newest n JOIN live ON live.tablePath = n.root AND live.path = n.path AND live.version = n.version),
+e AS (
+  SELECT c.root, c.position, c.name, c.type, (s.stats ->> '$.numRecords')::BIGINT AS n,
+         (s.stats -> '$.nullCount' ->> c.name)::BIGINT AS nulls,
+         TRY_CAST(s.stats -> '$.minValues' ->> c.name AS BIGINT) AS low, TRY_CAST(s.stats -> '$.maxValues' ->> c.name AS BIGINT) AS high
+  FROM c LEFT JOIN s ON s.root = c.root
+)
+SELECT root AS tablePath, position, name AS "column", type, count(nulls) AS files,
+       coalesce(sum(n) FILTER (WHERE nulls IS NOT NULL), 0)::BIGINT AS records, coalesce(sum(nulls), 0)::BIGINT AS nulls,
+       CASE WHEN type IN ('byte', 'short', 'integer', 'long') THEN min(low) END AS min_value,
+       CASE WHEN type IN ('byte', 'short', 'integer', 'long') THEN max(high) END AS max_value
+FROM e GROUP BY root, position, name, type"""

@@ -18,8 +18,8 @@ from lakescope.operators import stats as S
 from lakescope.plans.statements import half_up
 from lakescope.sources.exports import LakeExport
 
-# Moment the listings in an export were taken, and the idle threshold of the
-# stale table report.
+# Moment taken as "now" unless a report is given another, and the idle
+# threshold of the stale table report.
 LISTING_MOMENT_MS = 1_795_996_800_000  # 2026-12-01T00:00:00Z
 STALE_AFTER_DAYS = 180
 
@@ -287,9 +287,9 @@ def storage_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return S.storage_by_month(files(spark, folder))
 
 
-def stale_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Table roots whose newest file is older than the idle threshold."""
-    return S.stale_tables(file_rows(spark, folder), LISTING_MOMENT_MS, STALE_AFTER_DAYS)
+def stale_tables(spark: SparkSession, folder: str, as_of_ms: int = LISTING_MOMENT_MS) -> DataFrame:
+    """Table roots whose newest file is older than the idle threshold at the time the listing was taken."""
+    return S.stale_tables(file_rows(spark, folder), as_of_ms, STALE_AFTER_DAYS)
 
 
 def file_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +319,7 @@ def directory_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_values_per_table(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values of each key=value directory key per table, at any depth."""
-    return S.partition_values_per_table(file_rows(spark, folder))
+    return S.partition_values_per_table(files(spark, folder))
 
 
 def path_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,7 +359,7 @@ WHERE contains(rest, '/') AND contains(split_part(rest, '/', 1), '=') AND split_
 GROUP BY tablePath"""
 
 
-def stale_partitions(spark: SparkSession, folder: str) -> DataFrame:
+def stale_partitions(spark: SparkSession, folder: str, as_of_ms: int = LISTING_MOMENT_MS) -> DataFrame:
     """First-level partitions whose newest file is older than the idle threshold:
     candidates to archive or drop, with their files and bytes."""
     sub = P.sub_path("path", "tablePath")
@@ -378,7 +378,7 @@ def stale_partitions(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.sum("size").alias("bytes"),
     )
-    age = F.lit(LISTING_MOMENT_MS) - F.col("last_modified")
+    age = F.lit(as_of_ms) - F.col("last_modified")
     return per_part.where(
         F.col("last_modified").isNotNull() & (age > F.lit(STALE_AFTER_DAYS * S.DAY_MS))
     ).select(

@@ -12,10 +12,18 @@ from tests.sqlcheck import assert_same
 MB = 1 << 20
 
 
+CASES = [
+    (M.table_row_counts, M.TABLE_ROW_COUNTS_SQL),
+    (M.table_version_history, M.TABLE_VERSION_HISTORY_SQL),
+    (M.column_profile, M.COLUMN_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
-def test_row_counts_match_sql(spark, request, which):
+def test_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
-    assert_same(M.table_row_counts(spark, folder), M.TABLE_ROW_COUNTS_SQL, folder)
+    assert_same(job(spark, folder), sql, folder)
 
 
 def test_batches_are_full_but_not_too_large(spark):
