@@ -4,7 +4,7 @@ A text that shares its wording with a template shrinks when the template is the
 compressor's dictionary. Passages that mention licensing at all are compressed
 with every template, templates are ranked by the bytes they save, and the best
 ones are compared word by word. The differences decide: a missing ``NC`` or
-another version number is another license.
+another version number is another license. A notice may run over several lines.
 """
 
 from __future__ import annotations
@@ -68,27 +68,43 @@ class Templates:
         ]
         self.reach = 2 * max((size for _, _, size, _ in self.templates), default=0)
 
-    def passages(self, text: str) -> Iterator[tuple[int, str]]:
-        """Lines with a cue; of a very long line, the stretch around each cue that a template could cover."""
+    def notices(self, text: str) -> Iterator[tuple]:
+        """(position of the passage, license, bytes saved, missing words, other words) of each notice.
+
+        A passage is a line with a cue; of a very long line, the stretch around
+        the cue that a template could cover. If it is no notice by itself, it is
+        read together with the lines around it, as far as a template could reach.
+        """
         upto = 0
         for cue in _CUE.finditer(text):
             if cue.start() < upto:
                 continue
-            start = max(text.rfind("\n", 0, cue.start()) + 1, cue.start() - self.reach, upto)
-            end = text.find("\n", cue.end())
-            upto = min(len(text) if end < 0 else end, cue.end() + self.reach)
-            yield start, text[start:upto]
+            low, high = max(cue.start() - self.reach, upto), min(len(text), cue.end() + self.reach)
+            start, end = max(text.rfind("\n", 0, cue.start()) + 1, low), text.find("\n", cue.end(), high)
+            end = high if end < 0 else end
+            hit = self.recognise(text[start:end])
+            if not hit and (start, end) != (low, high) and (hit := self.recognise(text[low:high])):
+                end = max(end, low + hit[-1])
+            upto = end
+            if hit:
+                yield start, *hit[:-1]
 
     def recognise(self, passage: str) -> tuple | None:
-        """(template, bytes saved, missing words, other words within) of the closest wording, if close enough."""
-        raw, words = passage.lower().encode(), _words(passage)
+        """(template, bytes saved, missing words, other words within, end) of the closest wording, if close enough."""
+        raw, found = passage.lower().encode(), list(_WORD.finditer(passage.lower()))
         size = len(self.plain.compress(raw))
         saved = sorted(((size - len(packer.compress(raw)), name, own) for name, own, _, packer in self.templates), reverse=True)
         best = None
         for gain, name, own in saved[:COMPARED]:
-            same = [b for b in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if b.size]
-            if gain <= 0 or not same:
+            most = MOST_DIFFERENT * len(own)
+            words = [w.group() for w in found]
+            core = SequenceMatcher(None, own, words, autojunk=False).find_longest_match()
+            if gain <= 0 or not core.size:
                 continue
+            # Words farther away than the template reaches belong to other text.
+            first = max(0, core.b - core.a - int(most))
+            words = words[first : core.b - core.a + len(own) + int(most)]
+            same = [b for b in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if b.size]
             covered, low, high = set(), same[0].b, same[-1].b + same[-1].size
             missing = list(own)
             for block in reversed(same):
@@ -96,8 +112,8 @@ class Templates:
                 del missing[block.a : block.a + block.size]
             added = [w for i, w in enumerate(words[low:high], low) if i not in covered]
             different = len(missing) + len(added)
-            if different <= MOST_DIFFERENT * len(own) and (best is None or different < best[0]):
-                best = (different, name, gain, missing, added)
+            if different <= most and (best is None or different < best[0]):
+                best = (different, name, gain, missing, added, found[first + high - 1].end())
         return best and best[1:]
 
 
@@ -109,9 +125,7 @@ def _scan(templates: dict[str, str]):
         for batch in pieces(batches, "text"):
             found = []
             for i, text in enumerate(batch.column("text")):
-                for start, passage in known.passages(text.as_py() or ""):
-                    if hit := known.recognise(passage):
-                        found.append(dict(zip(schema.names, (i, start, *hit), strict=True)))
+                found += [dict(zip(schema.names, (i, *notice), strict=True)) for notice in known.notices(text.as_py() or "")]
             table = pa.RecordBatch.from_pylist(found, schema)
             ids = batch.column("id").take(table.column("row"))
             yield pa.RecordBatch.from_arrays([ids, *table.columns[1:]], ["id", *schema.names[1:]])

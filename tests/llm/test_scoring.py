@@ -127,10 +127,14 @@ def test_license_wording_decides(spark):
         "This work is licensed under the GNU General Public License, version 2.",
         "word " * 3000 + "Released under the MIT License. " + "word " * 3000,
         "A driving licence is needed for this public road.",
+        "/* Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this software and associated\n"
+        " * documentation files (the \"Software\"), to deal in the Software\n * without restriction */\nLicensed under CC BY 4.0.\nEnd",
+        "Under the old oak, in 2.0 seconds: licensed under the Apache License, Version 2.0, since version 2.0",
         *odd_texts(),
     ]
     got = {(r.doc_id, r.license): (r.start, r.missing, r.added) for r in find_licenses(frame(spark, texts)).collect()}
-    assert set(got) == {(0, "CC-BY-NC-4.0"), (1, "CC-BY-4.0"), (2, "GPL-2.0"), (3, "MIT")}
+    assert set(got) == {(0, "CC-BY-NC-4.0"), (1, "CC-BY-4.0"), (2, "GPL-2.0"), (3, "MIT"), (5, "MIT-text"), (5, "CC-BY-4.0"), (6, "Apache-2.0")}
+    assert got[5, "MIT-text"][1:] == got[6, "Apache-2.0"][1:] == ([], [])
     assert got[0, "CC-BY-NC-4.0"] == (11, [], [])
 
 
