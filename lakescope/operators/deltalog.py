@@ -224,11 +224,11 @@ def table_growth_by_day(log: DataFrame) -> DataFrame:
         ),
     )
     changes = (
-        base.where(F.col("add").isNotNull() | F.col("remove").isNotNull())
-        .select("commit_path", "tablePath", "version", add_key.alias("_add"), F.col("remove").alias("_remove"))
-        .dropDuplicates(["commit_path", "_add", "_remove"])
+        log.where(F.col("add").isNotNull() | F.col("remove").isNotNull())
+        .select("commit_path", add_key.alias("_add"), F.col("remove").alias("_remove"))
+        .distinct()
     )
-    per_version = changes.groupBy("tablePath", "version").agg(
+    per_version = with_root_version(changes).groupBy("tablePath", "version").agg(
         F.count("_add").alias("added_files"),
         F.sum("_add.size").alias("added_bytes"),
         F.count("_remove").alias("removed_files"),

@@ -19,10 +19,9 @@ from lakescope.session import new_run_dir
 from lakescope.sinks.batches import ResumableWriter
 from lakescope.sources.exports import LakeExport
 
-# Listing rows per inventory batch: one batch is one Spark job, so a restart
-# repeats at most this much work.
-ROWS_PER_BATCH = 20_000_000
-MAX_BATCHES = 512
+# Inventory batches: a restart repeats only the unfinished ones. More of them
+# suit a larger lake.
+BATCHES = 4
 
 
 def quarantine_reason() -> F.Column:
@@ -60,14 +59,8 @@ def clean_inventory(valid: DataFrame) -> DataFrame:
     )
 
 
-def batches_for(listing: DataFrame) -> int:
-    """Batch count from the listing's row count (a metadata-only count on Parquet)."""
-    rows = listing.count()
-    return max(1, min(MAX_BATCHES, -(-rows // ROWS_PER_BATCH)))
-
-
 def write_inventory(
-    listing: DataFrame, out: str, batches: int | None = None, stop_after: int | None = None
+    listing: DataFrame, out: str, batches: int = BATCHES, stop_after: int | None = None
 ) -> ResumableWriter:
     """Write the quarantine and the clean inventory under ``out``, resumably.
 
@@ -78,7 +71,7 @@ def write_inventory(
     spark = listing.sparkSession
     valid, bad = split_listing(listing)
     writer = ResumableWriter(spark, f"{out}/inventory")
-    writer.fix_batches(batches or (lambda: batches_for(listing)))
+    writer.fix_batches(batches)
     if not writer.committed():
         # the quarantine is a pure function of the listing: written whole, once per job
         bad.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -113,19 +106,15 @@ def load_file_inventory(spark: SparkSession, folder: str, out: str | None = None
     return read_inventory(writer)
 
 
-# Batches of the stop-and-resume job, so that it stops with work left over.
-RESUME_DEMO_BATCHES = 4
-
-
 def resume_file_inventory(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the inventory as a job stopped after two batches and then restarted.
+    """Write the inventory as a job stopped after half of its batches and then restarted.
 
     The second run finds the committed batches, writes only the rest, and the
     result equals one uninterrupted run.
     """
     target = out or new_run_dir(spark, "inventory")
     listing = LakeExport(spark, folder).listing
-    write_inventory(listing, target, batches=RESUME_DEMO_BATCHES, stop_after=2)
+    write_inventory(listing, target, stop_after=BATCHES // 2)
     writer = write_inventory(listing, target)
     return read_inventory(writer)
 

@@ -310,7 +310,7 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     find their table.
     """
     ex = _ex(spark, folder)
-    files = ex.listing.where(P.is_file()).dropDuplicates(["path"]).select(
+    files = ex.listing.where(P.is_file()).dropDuplicates(["path", "name"]).select(
         "path", "name", "size", "modificationTime"
     )
     roots = C.table_locations(ex.details).select(F.col("tablePath").alias("root"))

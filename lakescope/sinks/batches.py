@@ -9,13 +9,15 @@ unfinished ones invisible, so a restart redoes only what is missing and no
 row is ever read twice. Markers are tiny single-file writes, which are atomic
 on object stores as well as on file systems. With several batches the input
 is first staged once, partitioned by batch, so each batch job reads only its
-own partition folder instead of scanning the whole input again.
+own partition folder instead of scanning the whole input again. A few batches
+run side by side, so that the tail of one does not leave the cluster idle.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ MARKERS = "_committed"
 PLAN = "_plan"
 # Marker number of the staged input, kept among the batch markers.
 STAGED = -1
+# Batches written at the same time.
+AT_ONCE = 4
 
 
 def _missing(err: AnalysisException) -> bool:
@@ -45,13 +49,12 @@ class ResumableWriter:
         self.root = root.rstrip("/")
         self.batches = batches
 
-    def fix_batches(self, wanted: int | Callable[[], int]) -> int:
+    def fix_batches(self, wanted: int) -> int:
         """Record the batch count on first use and reuse it on every restart,
         so a key never moves to another batch between runs.
 
         A single-batch run records nothing: a restart finds its one marker (or
-        none) and needs no plan. ``wanted`` may be a function, called only
-        when no plan exists yet.
+        none) and needs no plan.
         """
         try:
             self.batches = self.spark.read.schema("batches INT").json(f"{self.root}/{PLAN}").first()["batches"]
@@ -62,7 +65,6 @@ class ResumableWriter:
         if self.committed():
             self.batches = 1
             return self.batches
-        wanted = wanted() if callable(wanted) else wanted
         if wanted > 1:
             self.batches = wanted
             plan = self.spark.createDataFrame([(wanted,)], "batches INT").coalesce(1)
@@ -103,16 +105,16 @@ class ResumableWriter:
         if not pending:
             return 0
         keyed = self._staged(source, key, done)
-        written = 0
-        for batch in pending:
-            if stop_after is not None and written >= stop_after:
-                break
+
+        def write(batch: int) -> None:
             attempt = f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex}"
-            part = build(keyed.where(F.col("_batch") == batch).drop("_batch"))
-            part.write.parquet(attempt)
+            build(keyed.where(F.col("_batch") == batch).drop("_batch")).write.parquet(attempt)
             self._commit(batch, attempt)
-            written += 1
-        return written
+
+        chosen = pending[:stop_after]
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            list(pool.map(write, chosen))
+        return len(chosen)
 
     def _staged(self, source: DataFrame, key: str, done: dict[int, str]) -> DataFrame:
         """The source with its batch number, read so that one batch reads only
@@ -129,7 +131,8 @@ class ResumableWriter:
         staged = done.get(STAGED)
         if staged is None:
             staged = f"{self.root}/staged/attempt={uuid.uuid4().hex}"
-            keyed.write.partitionBy("_batch").parquet(staged)
+            # Few files for each batch, and several tasks for a batch with much of the data.
+            keyed.hint("rebalance", F.col("_batch")).write.partitionBy("_batch").parquet(staged)
             self._commit(STAGED, staged)
         schema = keyed.schema
         return self.spark.read.schema(schema).parquet(staged)

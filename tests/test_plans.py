@@ -5,9 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
-from lakescope.plans import logs, profiles, storage
+from lakescope.plans import logs, profiles, storage, tables
 
 
 def plan_of(df) -> str:
@@ -49,3 +50,20 @@ def test_one_table_profile_pushes_the_root_filter(spark, medium_dir):
 def test_roots_are_broadcast_after_the_size_check(spark, medium_dir):
     plan = plan_of(logs.dead_files_per_table(spark, medium_dir))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        tables.file_inventory,
+        storage.hidden_and_marker_files,
+        storage.log_size_per_table,
+        storage.directory_sizes,
+        storage.partition_values_per_table,
+        logs.table_growth_by_day,
+        logs.vacuum_savings_by_database,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_files_are_never_sorted_to_find_repeats(spark, medium_dir, job):
+    assert "SortAggregate" not in plan_of(job(spark, medium_dir))
