@@ -2,9 +2,10 @@
 
 Every vector is described by its nearest reference points (pivots) in order.
 Close vectors see nearly the same pivots, so an inverted list per pivot brings
-them together: pairs that share enough pivots are candidates, and their cosine
-decides. Lists are cut into blocks and compared block against block, so that a
-pivot in the middle of a crowded region is shared work for many tasks.
+them together: pairs that share a pivot are compared. No two pivots lie close
+together, so that the members of a crowded region name the same ones. Lists are
+cut into blocks and compared block against block, so that a pivot in the middle
+of such a region is shared work for many tasks.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 
 from lakescope.llm.components import components, saved
 
-#: Pivots that describe a vector, and how many of them two vectors must share to be compared.
-#: At cosine 0.95 and with a thousand pivots, fewer than 1 pair in 1,000 shares less.
-NEAREST, SHARED = 8, 3
+#: Pivots that describe a vector, at most.
+NEAREST = 8
+#: Least distance of pivots, as a multiple of that of the farthest vectors to be linked (1 - cosine).
+#: Nearer ones would split crowded regions, farther ones compare more pairs that are no links.
+APART = 5
 #: Vectors in a block of a pivot's list.
 BLOCK = 1024
 
@@ -33,12 +36,34 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _describe(pivots: np.ndarray, nearest: int):
+def _spread(sample: np.ndarray, most: float) -> np.ndarray:
+    """The vectors of the sample whose cosine to every one taken before is below ``most``."""
+    free, taken = np.ones(len(sample), bool), []
+    for i in range(len(sample)):
+        if free[i]:
+            taken.append(i)
+            free &= sample @ sample[i] < most
+    return sample[taken]
+
+
+def _describe(pivots: np.ndarray, nearest: int, least: float):
+    """Name each vector's nearest pivots.
+
+    A pivot is left out (the nearest stands in its place) if it cannot be the
+    nearest of any vector that links with this one. In a crowded region around
+    a pivot, that one is then the only list where its members meet.
+    """
+    reach, between = np.sqrt(2 * (1 - least)), pivots @ pivots.T
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            order = np.argsort(-(_matrix(batch.column("vector")) @ pivots.T), axis=1, kind="stable")[:, :nearest]
+            near = _matrix(batch.column("vector")) @ pivots.T
+            order = np.argsort(-near, axis=1, kind="stable")[:, :nearest]
+            near, first = np.take_along_axis(near, order, axis=1), order[:, :1]
+            apart = np.sqrt(np.maximum(2 - 2 * between[order, first], 0))
+            order = np.where(near >= near[:, :1] - reach * apart - 1e-9, order, first)
             permutation = pa.FixedSizeListArray.from_arrays(pa.array(order.astype(np.int32).ravel()), order.shape[1])
             columns = [*batch.columns, permutation.cast(pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "pivots"])
@@ -46,7 +71,7 @@ def _describe(pivots: np.ndarray, nearest: int):
     return run
 
 
-def _compare(least: float, shared: int):
+def _compare(least: float):
     """Links within a block, or between two blocks, of one pivot's list.
 
     A pair that meets in several lists counts in the first pivot that both
@@ -63,7 +88,7 @@ def _compare(least: float, shared: int):
         seen = np.zeros((len(ids), len(labels)), np.float32)
         seen[np.arange(len(ids))[:, None], local.reshape(named.shape)] = 1
         before = seen[:, labels < pivot]
-        links = (seen @ seen.T >= shared) & (before @ before.T == 0)
+        links = before @ before.T == 0
         links &= np.clip(vectors @ vectors.T, -1, 1) >= least
         np.fill_diagonal(links, False)
         if low != high:
@@ -91,7 +116,6 @@ def near_duplicate_vectors(
     vector: str = "embedding",
     cosine: float = 0.95,
     nearest: int = NEAREST,
-    shared: int = SHARED,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``cosine``.
 
@@ -102,9 +126,10 @@ def near_duplicate_vectors(
     different length are never linked. Rows without an id are left out. Ids
     must be unique. Other columns are ignored.
 
-    Equal vectors are compared as one. The pivots are a sample of the vectors,
-    two for each square root of their number and at least 64; everything else
-    covers all rows.
+    Equal vectors are compared as one. The pivots come from a sample of the
+    vectors, two for each square root of their number and at least 64; everything
+    else covers all rows. The search is approximate: few links are missed, and
+    none is wrong.
     """
     rows = vectors.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(vector).alias("vector"))
     usable = F.expr(
@@ -116,19 +141,16 @@ def near_duplicate_vectors(
     for size, n in distinct.groupBy(F.size("vector")).count().collect():  # one row for each vector length
         of_size = distinct.where(F.size("vector") == size)
         sample = of_size.orderBy(F.xxhash64("id"), "id").limit(max(64, 2 * math.isqrt(n))).select("vector").toArrow()
-        pivots = _matrix(sample.column("vector"))
-        m = min(nearest, len(pivots))
+        pivots = _spread(_matrix(sample.column("vector")), max(1 - APART * (1 - cosine), cosine / 2))
         schema = f"vector {dict(distinct.dtypes)['vector']}, id long, copies long, pivots array<int>"
-        described = saved(of_size.mapInArrow(_describe(pivots, m), schema))
-        # Who shares `c` of `m` pivots also shares one of the m - c + 1 lowest numbered.
-        c = min(shared, m)
-        lists = described.withColumn("pivot", F.explode(F.slice(F.array_sort("pivots"), 1, m - c + 1)))
+        described = saved(of_size.mapInArrow(_describe(pivots, nearest, cosine), schema))
+        lists = described.withColumn("pivot", F.explode(F.array_distinct("pivots")))
         blocks = lists.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         lists = lists.join(blocks, "pivot").withColumn("part", F.expr("pmod(xxhash64(id), blocks)"))
         lists = lists.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         pairs = lists.select("*", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
         groups.append(
-            pairs.groupBy("pivot", "low", "high").applyInArrow(_compare(cosine, c), "id long, links long, other long")
+            pairs.groupBy("pivot", "low", "high").applyInArrow(_compare(cosine), "id long, links long, other long")
         )
     if not groups:
         return rows.select(

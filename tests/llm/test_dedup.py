@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakescope.llm.components import components
@@ -119,6 +120,22 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert got == {(i, len(links[i]), root[i], root[i] == i) for i in range(len(rows))}
 
 
+def test_links_in_a_crowded_region_are_found(spark):
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(30_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[::3] = 0.96**0.5 * rows[0] + 0.04**0.5 * rows[::3]  # a third of all, at a cosine of about 0.96 to each other
+    rows[1::30] = 0.96 * rows[2::30] + 0.28 * rows[1::30]  # and pairs far from all others
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = np.concatenate([(part @ unit.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(unit, 30)])
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), 64).cast(pa.list_(pa.float64()))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": vectors}))
+    found = near_duplicate_vectors(table).toPandas().sort_values("vec_id")
+    assert (found.n_links.to_numpy() <= links).all()
+    for part in (slice(0, None, 3), slice(1, None, 30)):
+        assert found.n_links.to_numpy()[part].sum() >= 0.99 * links[part].sum() > 0
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3), (8, 7), (7, 8)]
