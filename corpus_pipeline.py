@@ -25,7 +25,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every group of near copies."""
-    copies = minhash_dedup.near_duplicates(docs).where("NOT kept")
+    copies = minhash_dedup.near_duplicates(docs, shingle_words=5).where("NOT kept")
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

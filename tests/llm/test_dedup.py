@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from lakescope.llm.components import components
 from lakescope.llm.embedding_dedup import near_duplicate_vectors
 from lakescope.llm.minhash_dedup import near_duplicates
@@ -101,6 +102,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {(i, len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_the_corpus_keeps_texts_alike_by_four_words_only(spark):
+    texts = [prose(1, 84), prose(1, 84), prose(2, 84), prose(2, 84)]
+    texts[1][20], texts[1][60] = "one", "other"
+    texts[3][40] = "other"
+    texts = [" ".join(t) for t in texts]
+
+    def alike(a, b, size):
+        a, b = shingles(a, size), shingles(b, size)
+        return 100 * len(a & b) >= 80 * len(a | b)
+
+    assert alike(*texts[:2], 4) and not alike(*texts[:2], 5) and alike(*texts[2:], 5)
+    kept = corpus_pipeline.without_near_duplicates(spark, frame(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     rows = []
