@@ -1,10 +1,10 @@
 """License notices in documents, recognised by conditional compression.
 
 A text that shares its wording with a template shrinks when the template is the
-compressor's dictionary. Passages that mention licensing at all are compressed
-with every template, templates are ranked by the bytes they save, and the best
-ones are compared word by word. The differences decide: a missing ``NC`` or
-another version number is another license. A notice may run over several lines.
+compressor's dictionary. Passages that hold a piece of a template unchanged are
+compressed with it, templates are ranked by the bytes they save and compared
+word by word. The differences decide: a missing ``NC`` or another version number
+is another license. A notice may run over several lines.
 """
 
 from __future__ import annotations
@@ -20,8 +20,26 @@ from pyspark.sql import functions as F
 
 from lakescope.llm.words import pieces
 
-#: Usual notices of public licenses, by SPDX identifier.
+#: The template of tags that name their license themselves.
+TAG = "SPDX"
+_GNU = (
+    "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} License"
+    " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Usual notices of public licenses, by SPDX identifier, and of reserved rights.
 TEMPLATES = {
+    TAG: "SPDX-License-Identifier:",
+    "All-rights-reserved": "All rights reserved.",
+    "GPL-2.0-or-later": _GNU.format("program", ";", "General Public", "2"),
+    "GPL-3.0-or-later": _GNU.format("program", ":", "General Public", "3"),
+    "LGPL-2.1-or-later": _GNU.format("library", ";", "Lesser General Public", "2.1"),
+    "LGPL-3.0-or-later": _GNU.format("library", ":", "Lesser General Public", "3"),
+    "AGPL-3.0-or-later": _GNU.format("program", ":", "Affero General Public", "3"),
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
@@ -41,14 +59,11 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
 }
-#: What a passage must mention to be compared at all.
-CUE = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain"
 #: Word differences allowed, as a share of the template's words.
 MOST_DIFFERENT = 0.2
-#: Templates compared word by word, best by compression first.
-COMPARED = 4
 
-_CUE = re.compile(CUE)
+#: The license expression behind a tag.
+_EXPRESSION = re.compile(r"[:\s]*(\(*[\w.+-]+\)*(?: (?:AND|OR|WITH) \(*[\w.+-]+\)*)*)")
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+\d*")
 
 
@@ -56,48 +71,79 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def cue_of(template: str) -> str:
+    """A pattern that every accepted wording of the template matches.
+
+    Cut into one piece more than the differences allowed, the template has a
+    piece that stands in the wording unchanged.
+    """
+    own = _words(template)
+    n = int(MOST_DIFFERENT * len(own)) + 1
+    cuts = [len(own) * k // n for k in range(n + 1)]
+    return "|".join(r"[\W_]*".join(map(re.escape, own[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+
+
+def cue(templates: dict[str, str]) -> str:
+    """A pattern that every text with a notice matches, for Python and Java."""
+    return rf"(?iu)(?<![a-z])(?:{'|'.join(map(cue_of, templates.values()))})"
+
+
 class Templates:
     """Templates as compression dictionaries."""
 
     def __init__(self, templates: dict[str, str]):
         self.plain = zstd.ZstdCompressor(level=3)
+        self.cue = re.compile(cue(templates))
         self.templates = [
-            (name, _words(text), len(text), zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(
+            (name, _words(text), re.compile(cue({name: text})), zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(
                 text.lower().encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)))
             for name, text in templates.items()
         ]
-        self.reach = 2 * max((size for _, _, size, _ in self.templates), default=0)
+        self.reach = 2 * max(map(len, templates.values()), default=0)
 
     def notices(self, text: str) -> Iterator[tuple]:
-        """(position of the passage, license, bytes saved, missing words, other words) of each notice.
+        """(position, license, bytes saved, missing words, other words) of each notice.
 
-        A passage is a line with a cue; of a very long line, the stretch around
-        the cue that a template could cover. If it is no notice by itself, it is
-        read together with the lines around it, as far as a template could reach.
+        A line with a cue is looked at first; of a very long line, the stretch
+        around the cue that a template could cover. If it holds no notice by
+        itself, it is read together with the lines around it, as far as a
+        template could reach. The search goes on behind the line.
         """
         upto = 0
-        for cue in _CUE.finditer(text):
+        for cue in self.cue.finditer(text) if self.templates else ():
             if cue.start() < upto:
                 continue
             low, high = max(cue.start() - self.reach, upto), min(len(text), cue.end() + self.reach)
             start, end = max(text.rfind("\n", 0, cue.start()) + 1, low), text.find("\n", cue.end(), high)
             end = high if end < 0 else end
-            hit = self.recognise(text[start:end])
-            if not hit and (start, end) != (low, high) and (hit := self.recognise(text[low:high])):
-                end = max(end, low + hit[-1])
-            upto = end
-            if hit:
-                yield start, *hit[:-1]
+            for first, last in ((start, end), (low, high)):
+                if hits := list(self.within(text, first, last)):
+                    upto = max(end, hits[-1][-1])
+                    yield from (hit[:-1] for hit in hits)
+                    break
+
+    def within(self, text: str, low: int, high: int) -> Iterator[tuple]:
+        """The notice of the closest wording in a stretch of text, with its end."""
+        if hit := self.recognise(text[low:high]):
+            name, gain, missing, added, start, end = hit
+            start, end = low + start, low + end
+            behind = end
+            if name == TAG and (named := _EXPRESSION.match(text, end)):
+                name, behind = named[1], named.end()
+            yield start, name, gain, missing, added, behind
 
     def recognise(self, passage: str) -> tuple | None:
-        """(template, bytes saved, missing words, other words within, end) of the closest wording, if close enough."""
-        raw, found = passage.lower().encode(), list(_WORD.finditer(passage.lower()))
+        """(template, bytes saved, missing words, other words within, start, end) of the closest wording, if close enough."""
+        likely = [(name, own, packer) for name, own, cue, packer in self.templates if cue.search(passage)]
+        if not likely:
+            return None
+        raw, found = passage.lower().encode(), list(_WORD.finditer(passage))
         size = len(self.plain.compress(raw))
-        saved = sorted(((size - len(packer.compress(raw)), name, own) for name, own, _, packer in self.templates), reverse=True)
+        saved = sorted(((size - len(packer.compress(raw)), name, own) for name, own, packer in likely), reverse=True)
         best = None
-        for gain, name, own in saved[:COMPARED]:
+        for gain, name, own in saved:
             most = MOST_DIFFERENT * len(own)
-            words = [w.group() for w in found]
+            words = [w.group().lower() for w in found]
             core = SequenceMatcher(None, own, words, autojunk=False).find_longest_match()
             if gain <= 0 or not core.size:
                 continue
@@ -113,7 +159,7 @@ class Templates:
             added = [w for i, w in enumerate(words[low:high], low) if i not in covered]
             different = len(missing) + len(added)
             if different <= most and (best is None or different < best[0]):
-                best = (different, name, gain, missing, added, found[first + high - 1].end())
+                best = (different, name, gain, missing, added, found[first + low].start(), found[first + high - 1].end())
         return best and best[1:]
 
 
@@ -136,12 +182,13 @@ def _scan(templates: dict[str, str]):
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
     """License notices in documents, one row for each.
 
-    Returns ``id``, ``start`` (character position of the passage), ``license``,
+    Returns ``id``, ``start`` (character position of the wording), ``license``,
     ``saved_bytes`` (by its template), and the wording differences: ``missing``
     words of the template and ``added`` words among those found. Texts without
     a notice, empty and null texts give no row. Rows that repeat an id are
     scanned each by itself. Other columns are ignored.
     """
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col("text").rlike(CUE))
+    templates = TEMPLATES if templates is None else templates
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col("text").rlike(cue(templates)))
     schema = "id long, start long, license string, saved_bytes long, missing array<string>, added array<string>"
-    return rows.mapInArrow(_scan(TEMPLATES if templates is None else templates), schema).withColumnRenamed("id", id)
+    return rows.mapInArrow(_scan(templates), schema).withColumnRenamed("id", id)

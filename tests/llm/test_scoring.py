@@ -138,6 +138,24 @@ def test_license_wording_decides(spark):
     assert got[0, "CC-BY-NC-4.0"] == (11, [], [])
 
 
+def test_common_notices_are_found(spark):
+    header = (
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License"
+        " as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n"
+    )
+    texts = [
+        "Copyright 2020 Some Body. All rights reserved.",
+        "// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;",
+        header,
+    ]
+    got = sorted((r.doc_id, r.start, r.license) for r in find_licenses(frame(spark, texts)).collect())
+    assert got == [
+        (0, 26, "All-rights-reserved"),
+        (1, 3, "Apache-2.0 OR MIT"),
+        (2, 2, "GPL-2.0-or-later"),
+    ]
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
