@@ -107,7 +107,7 @@ class Templates:
         A line with a cue is looked at first; of a very long line, the stretch
         around the cue that a template could cover. If it holds no notice by
         itself, it is read together with the lines around it, as far as a
-        template could reach. The search goes on behind the line.
+        template could reach. The search goes on right behind the last notice.
         """
         upto = 0
         for cue in self.cue.finditer(text) if self.templates else ():
@@ -118,19 +118,21 @@ class Templates:
             end = high if end < 0 else end
             for first, last in ((start, end), (low, high)):
                 if hits := list(self.within(text, first, last)):
-                    upto = max(end, hits[-1][-1])
+                    upto = hits[-1][-1]
                     yield from (hit[:-1] for hit in hits)
                     break
 
     def within(self, text: str, low: int, high: int) -> Iterator[tuple]:
-        """The notice of the closest wording in a stretch of text, with its end."""
+        """All notices in a stretch of text in order, each with its end: the closest wording, and those before and behind it."""
         if hit := self.recognise(text[low:high]):
             name, gain, missing, added, start, end = hit
             start, end = low + start, low + end
+            yield from self.within(text, low, start)
             behind = end
             if name == TAG and (named := _EXPRESSION.match(text, end)):
                 name, behind = named[1], named.end()
             yield start, name, gain, missing, added, behind
+            yield from self.within(text, behind, high)
 
     def recognise(self, passage: str) -> tuple | None:
         """(template, bytes saved, missing words, other words within, start, end) of the closest wording, if close enough."""

@@ -138,7 +138,7 @@ def test_license_wording_decides(spark):
     assert got[0, "CC-BY-NC-4.0"] == (11, [], [])
 
 
-def test_common_notices_are_found(spark):
+def test_common_notices_and_neighbours_are_found(spark):
     header = (
         "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License"
         " as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n"
@@ -147,12 +147,17 @@ def test_common_notices_are_found(spark):
         "Copyright 2020 Some Body. All rights reserved.",
         "// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;",
         header,
+        "Licensed under the Apache License, Version 2.0. Released under the MIT License.",
+        "The driving license is here. " + "word " * 75 + "This work is licensed under the GNU General Public License, version 3. " + "word " * 300,
     ]
     got = sorted((r.doc_id, r.start, r.license) for r in find_licenses(frame(spark, texts)).collect())
     assert got == [
         (0, 26, "All-rights-reserved"),
         (1, 3, "Apache-2.0 OR MIT"),
         (2, 2, "GPL-2.0-or-later"),
+        (3, 0, "Apache-2.0"),
+        (3, 48, "MIT"),
+        (4, 404, "GPL-3.0"),
     ]
 
 
