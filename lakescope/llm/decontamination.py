@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 from lakescope.llm.words import pieces
 
-#: Items of fewer words are not looked for: such phrases stand in ordinary prose.
-LEAST_WORDS = 5
-#: Errors allowed for each word of an item. Pieces then have five words or more.
+#: Errors allowed for each word of an item. Items of up to six words must then stand in the document unchanged.
 ERROR_RATE = 0.15
 #: Bytes of item text that are searched for in one pass over the documents.
 BLOCK_BYTES = 16 << 20
 
-_WORD = re.compile(r"[^\W_]+")
+#: Letters and signs of scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0edf\u1000-\u1049\u1050-\u109f\u1780-\u17d3\u17e0-\u17e9"
+    "\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
 
 
 def normal_words(text: str | None) -> list[str]:
-    """Lower-case words without punctuation."""
+    """Lower-case words without punctuation; in scripts without spaces, every character is one."""
     return _WORD.findall((text or "").lower())
 
 
@@ -72,7 +75,7 @@ class Items:
         found = defaultdict(list)
         for id, text in items:
             words = normal_words(text)
-            if len(words) < LEAST_WORDS:
+            if not words:
                 continue
             errors = budget(len(words), error_rate)
             for k in range(errors + 1):
@@ -80,7 +83,7 @@ class Items:
                 found[f" {' '.join(words[a:b])} "].append((len(self.items), a))
             self.items.append((id, words, errors))
         for piece, places in found.items():
-            self.automaton.add_word(piece, (len(piece), places))
+            self.automaton.add_word(piece, (piece.count(" "), places))
         if found:
             self.automaton.make_automaton()
 
@@ -90,8 +93,10 @@ class Items:
             return []
         words, regions = None, defaultdict(set)
         line = f" {' '.join(normal_words(text))} "
+        spaces = upto = 0
         for end, (size, places) in self.automaton.iter(line):
-            at = line.count(" ", 0, end - size + 2) - 1
+            spaces, upto = spaces + line.count(" ", upto, end + 1), end + 1
+            at = spaces - size
             for item, offset in places:
                 regions[item].add(at - offset)
         found = []
@@ -102,6 +107,8 @@ class Items:
             for start in sorted(starts):
                 if start <= upto:
                     continue
+                if best and not best[0]:
+                    break
                 low = max(0, start - errors)
                 upto = start + errors  # other hits this near lie in the same stretch
                 distance, end = best_match(own, words[low : upto + len(own) + errors])
@@ -157,8 +164,8 @@ def find_items(
     per document and item: ``id``, ``item_id``, ``distance`` (word edits at the
     best place), ``first_word`` and ``n_words`` (the place, counted in such
     words). Documents without a match give no row. Items that are null or have
-    fewer than five words are not looked for, and null texts hold nothing. Rows that
-    repeat an id are searched each by itself. Other columns are ignored.
+    no words are not looked for, and null texts hold nothing. An item of up to six
+    words must be there unchanged. Rows that repeat an id are searched each by itself. Other columns are ignored.
 
     The items are taken in blocks of bounded size, each sent to all workers for
     one pass over the documents; the documents are never shuffled.

@@ -54,11 +54,19 @@ def test_every_item_within_budget_is_found(spark):
     for i, text in enumerate(texts):
         for k, item in enumerate(items):
             own = normal_words(item)
-            if len(own) >= 5 and (near := distance(own, normal_words(text))[0]) <= budget(len(own)):
+            if (near := distance(own, normal_words(text))[0]) <= budget(len(own)):
                 want[i, k] = near
     assert got == want and len(want) > 40
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["Blue whale", "水は何度で沸騰しますか", "น้ำเดือดที่อุณหภูมิเท่าไร", "?!"]
+    texts = ["A blue, whale.", "blue old whale", "問題:水は何度で沸騰しますか。答え", "水は何度でも沸騰しますか", "ถาม น้ำเดือดที่อุณหภูมิเท่าไร ตอบ", "水"]
+    found = find_items(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): (r.distance, r.first_word) for r in found.collect()}
+    assert got == {(0, 0): (0, 1), (2, 1): (0, 2), (3, 1): (1, 0), (4, 2): (0, 3)}
+
+
 def test_model_is_a_distribution_and_beats_word_frequencies(spark, scratch):
     rng = random.Random(8)
     phrases = [prose(i, 6, 60) for i in range(40)]
