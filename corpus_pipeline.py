@@ -47,7 +47,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into sequences of 1,024 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(docs, vocabulary, with_ids=False)
+    return packing.pack_documents(docs, vocabulary)
 
 
 STAGES = [

@@ -73,6 +73,22 @@ def _cut(vocabulary: str, length: int, with_ids: bool):
     return run
 
 
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    import zlib
+
+    for batch in batches:
+        ids = batch.column("ids")
+        values, at = ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False), ids.offsets.to_numpy()
+        found = {"ids_crc32": [zlib.crc32(values[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], "length": np.diff(at)}
+        columns = [pa.array(found[name], pa.int64()) if name in found else batch.column(name) for name in batch.schema.names if name != "ids"]
+        yield pa.RecordBatch.from_arrays(columns, [name for name in batch.schema.names if name != "ids"])
+
+
+def digests(packed: DataFrame) -> DataFrame:
+    """Packed pieces without their ids, ``length`` and ``ids_crc32`` taken anew from the ids that stand in the sequences."""
+    return packed.mapInArrow(_digest, packed.drop("ids").schema)
+
+
 def pack_lengths(histogram: dict[int, int], length: int) -> list[tuple[int, tuple[int, ...]]]:
     """Patterns of lengths that fill a sequence, as (count, lengths), covering the histogram exactly."""
     open_packs: dict[int, list[tuple[int, tuple[int, ...]]]] = {}

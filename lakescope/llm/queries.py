@@ -73,9 +73,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents as token pieces in sequences of 1,024."""
+    """Documents as token pieces in sequences of 1,024, the ids of each piece as a digest."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary, with_ids=False)
+    return packing.digests(packing.pack_documents(_table(spark, folder, "documents"), vocabulary))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakescope.llm.packing import pack_documents, pack_lengths
+import corpus_pipeline
+from lakescope.llm.packing import digests, pack_documents, pack_lengths
 from lakescope.llm.slot_sharding import assign_shards, balance, read_map
 
 from .corpus import SCHEMA, frame, odd_texts, prose
@@ -46,6 +48,20 @@ def test_packed_sequences_hold_every_token_once(spark, vocabulary):
     assert sum(r.length for r in rows) > 0.97 * 256 * len(by_sequence)
 
 
+def test_digests_come_from_the_packed_ids(spark, vocabulary):
+    packed = pack_documents(frame(spark, TEXTS), vocabulary, length=256)
+    plain = packed.drop("ids")
+    assert digests(packed).schema == plain.schema
+    assert sorted(digests(packed).collect()) == sorted(plain.collect())
+    changed = packed.withColumn("ids", F.expr("transform(ids, x -> x + 1)"))
+    assert {r.ids_crc32 for r in digests(changed).collect()}.isdisjoint(r.ids_crc32 for r in plain.collect())
+
+
+def test_the_corpus_ends_as_token_ids(spark):
+    rows = corpus_pipeline.packed(spark, frame(spark, TEXTS), "").collect()
+    assert sum(r.length for r in rows) == sum(len(r.ids) for r in rows) > 0
+
+
 def test_patterns_cover_the_histogram():
     histogram = {100: 7, 60: 5, 40: 9, 33: 1, 1: 3}
     packs, placed = pack_lengths(histogram, 100), Counter()
