@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakescope.llm import (
     decontamination,
     embedding_dedup,
+    language_id,
     license_scan,
     minhash_dedup,
     ngram_model,
@@ -17,6 +18,7 @@ from lakescope.llm import (
     quality_rules,
     slot_sharding,
     substring_dedup,
+    token_alignment,
     toxicity,
 )
 from lakescope.session import new_run_dir
@@ -103,3 +105,18 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents, with the wording differences from the usual notice."""
     return license_scan.find_licenses(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and a SentencePiece model lie to each other in every document."""
+    vocabularies = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    rows = token_alignment.align_tokens(_table(spark, folder, "documents"), *vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    fold, docs = _remainder(4), _table(spark, folder, "documents")
+    found = language_id.predict_languages(docs, language_id.learn_languages(docs.where(fold != 2)))
+    return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score")
