@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lakescope.functions import paths as P
 
 VERSION_BLOCK = 1 << 16
+#: Reader features that change which files and rows are current, or where the log lists them, in ways followed here.
+KNOWN_FEATURES = ("deletionVectors", "v2Checkpoint")
 
 
 def with_root_version(log: DataFrame) -> DataFrame:
@@ -73,6 +75,22 @@ def live_files(log: DataFrame) -> DataFrame:
     return deciding_actions(log).where(F.col("is_add") == 1).select("tablePath", "path", "size", "version")
 
 
+def hidden_rows(log: DataFrame) -> DataFrame:
+    """Current files with the number of rows that a deletion vector hides: (tablePath, path, deleted_rows).
+
+    ``log`` is read from storage; exports do not hold deletion vectors.
+    """
+    acts = with_root_version(log).where("add IS NOT NULL OR remove IS NOT NULL")
+    acts = acts.select(
+        "tablePath",
+        F.concat("tablePath", F.lit("/"), P.decode_log_path(F.coalesce("add.path", "remove.path"))).alias("path"),
+        (F.col("version") * 2 + F.col("add").isNotNull().cast("int")).alias("_order"),
+        F.coalesce("add.deletionVector.cardinality", F.lit(0)).alias("_hidden"),
+    )
+    newest = acts.groupBy("tablePath", "path").agg(F.max("_order").alias("_order"), F.max_by("_hidden", "_order").alias("deleted_rows"))
+    return newest.where("_order % 2 = 1").select("tablePath", "path", "deleted_rows")
+
+
 def live_totals(log: DataFrame) -> DataFrame:
     """Live file count and bytes per table root."""
     return live_files(log).groupBy("tablePath").agg(
@@ -159,8 +177,8 @@ def version_gaps(log: DataFrame) -> DataFrame:
 
 def log_errors(log: DataFrame) -> DataFrame:
     """Problems that make a log's replay untrustworthy, as (object, stage, message):
-    missing versions, and reader protocol versions above 1, whose features a
-    plain replay does not understand."""
+    missing versions, and reader protocol versions above 1, unless the log names
+    their features and a replay understands them all."""
     gaps = version_gaps(log).select(
         F.col("tablePath").alias("object"),
         F.lit("log").alias("stage"),
@@ -168,8 +186,11 @@ def log_errors(log: DataFrame) -> DataFrame:
             "message"
         ),
     )
-    proto = newest_per_root(log, "protocol", ["minReaderVersion", "minWriterVersion"])
-    unsupported = proto.where(F.col("minReaderVersion") > 1).select(
+    proto = newest_per_root(log, "protocol", log.schema["protocol"].dataType.names)
+    unknown = F.col("minReaderVersion") > 1
+    if "readerFeatures" in proto.columns:
+        unknown &= ~F.coalesce(F.size(F.array_except("readerFeatures", F.array(*map(F.lit, KNOWN_FEATURES)))) == 0, F.lit(False))
+    unsupported = proto.where(unknown).select(
         F.col("tablePath").alias("object"),
         F.lit("log").alias("stage"),
         F.concat(

@@ -10,6 +10,7 @@ listed once, and a lost executor only re-reads the checkpoint.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,17 @@ from lakescope.operators import inventory as I
 from lakescope.operators import reconcile as R
 from lakescope.operators import stats as S
 from lakescope.plans import bookkeeping as B
+from lakescope.plans.maintenance import row_counts
 from lakescope.plans.statements import GB, MB, half_up
-from lakescope.session import work_dir
+from lakescope.session import new_run_dir, work_dir
 from lakescope.sinks.bookkeeping import BookkeepingStore
 from lakescope.sources import catalog as live
 from lakescope.sources.exports import LakeExport
 
 PROFILE_TABLE_DATABASE = "telemetry"
 PROFILE_TABLE = "device_readings"
+#: Reports written, and databases profiled, at the same time.
+REPORTS_AT_ONCE, DATABASES_AT_ONCE = 4, 4
 
 
 @dataclass
@@ -96,12 +100,14 @@ def profile_table_reports(
     snap: Snapshot,
     database: str,
     table: str,
-    rows: DataFrame | None = None,
+    row_count: DataFrame | None = None,
     store: BookkeepingStore | None = None,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Six reports on one table, plus a one-row summary and an errors frame.
 
+    ``row_count`` is the report of the table's rows in millions, counted by the caller.
+
     Only the named table's root is read from the listing: the filter on the
     root's two spellings is pushed into the listing scan. ``strict`` counts
     only first-level key=value directories as partitions.
@@ -120,10 +126,10 @@ def profile_table_reports(
     spellings = [s for root in roots for s in (root, root + "/")]
     listing = snap.listing.where(F.col("tablePath").isin(spellings)) if spellings else snap.listing.limit(0)
     files = materialise(trimmed_files(listing))
-    if roots and files.limit(1).count() == 0:
-        errors = errors.unionByName(
-            spark.createDataFrame([(roots[0], "list", "the table root lists no files")], schemas.ERRORS)
-        )
+    listed = files.select("tablePath").distinct()
+    empty = spark.createDataFrame([(root,) for root in roots], "tablePath string").join(listed, "tablePath", "left_anti")
+    message = F.lit("the table root lists no files").alias("message")
+    errors = errors.unionByName(empty.select(F.col("tablePath").alias("object"), F.lit("list").alias("stage"), message))
     stats = S.table_stats(detail)
     file_stats = I.file_stats(files, strict)
     totals = S.storage_totals(files)
@@ -156,8 +162,8 @@ def profile_table_reports(
         "vacuum": S.vacuum_opportunities(stats, totals),
         "errors": errors if snap.errors is None else errors.unionByName(snap.errors),
     }
-    if rows is not None:
-        reports["row_count"] = S.row_count_millions(rows)
+    if row_count is not None:
+        reports["row_count"] = row_count
     if store is not None:
         reports["stored_file_stats"] = store.upsert_partitioned(
             B.TBL_FILE_DETAILS, file_stats, B.FILE_KEYS, "tablePath"
@@ -194,10 +200,28 @@ SELECT dbname, split_part(name, '.', -1) AS table_name, format, location,
 FROM d LEFT JOIN agg ON agg.tp = regexp_replace(d.location, '/$', '')"""
 
 
-def profile_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile the telemetry.device_readings table of an export: its summary row."""
-    snap = Snapshot.from_export(spark, folder)
-    return profile_table_reports(snap, PROFILE_TABLE_DATABASE, PROFILE_TABLE)["summary"]
+def save_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write every report as Parquet below ``folder``, several at a time, and return them as stored."""
+
+    def save(name: str) -> DataFrame:
+        reports[name].write.parquet(f"{folder}/{name}")
+        return reports[name].sparkSession.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        return dict(zip(reports, pool.map(save, reports), strict=True))
+
+
+def profile_table(spark: SparkSession, folder: str, reports_root: str | None = None) -> DataFrame:
+    """Profile the telemetry.device_readings table of an export and return its summary row.
+
+    All reports, the row count among them, are kept below ``reports_root``, by
+    default a fresh folder below the session's shared work folder.
+    """
+    ex, snap = LakeExport(spark, folder), Snapshot.from_export(spark, folder)
+    named = (F.col("dbname") == PROFILE_TABLE_DATABASE) & (S.short_name() == PROFILE_TABLE)
+    counts = row_counts(ex.details.where(named), ex.log_actions, ex.file_blocks)
+    reports = profile_table_reports(snap, PROFILE_TABLE_DATABASE, PROFILE_TABLE, counts.select("location", "row_count", "RowCountInMM"))
+    return save_reports(reports, reports_root or new_run_dir(spark, "table-profile"))["summary"]
 
 
 # ------------------------------------------------------------------ lake
@@ -277,6 +301,25 @@ def profile_database(spark: SparkSession, folder: str, store_root: str | None =
     return profile_database_reports(snap, store, B.PROFILE_DATABASE)["stored"]
 
 
+def profile_databases_at_once(snap: Snapshot, store: BookkeepingStore, at_once: int = DATABASES_AT_ONCE) -> DataFrame:
+    """Profile every described database in a run of its own, ``at_once`` side by side, and return tbl_details after all of them.
+
+    Each run commits its own upsert, so a run that fails loses nothing of the others.
+    """
+    names = [r.dbname for r in snap.details.select("dbname").distinct().collect()]
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda name: profile_database_reports(snap, store, name), names))
+    return store.read(B.TBL_DETAILS)
+
+
+def concurrent_database_profiles(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Profile all databases of an export at the same time into one statistics table."""
+    ex = LakeExport(spark, folder)
+    store = B.open_store(spark, store_root)
+    store.attach(B.TBL_DETAILS, ex.path("stored_table_stats"), schemas.TABLE_STATS)
+    return profile_databases_at_once(Snapshot.from_export(spark, folder), store)
+
+
 # ------------------------------------------------------------------ catalog
 
 

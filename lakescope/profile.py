@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakescope import schemas
+from lakescope.functions.numeric import millions
+from lakescope.operators.stats import row_count_millions
 from lakescope.plans import profiles as PR
 from lakescope.sinks.bookkeeping import BookkeepingStore
 from lakescope.sources import catalog as live
-from lakescope.sources.tables import read_table
+from lakescope.sources.tables import live_row_counts, read_table
 
 
 class TableNotDescribed(LookupError):
@@ -43,8 +45,13 @@ def profile_table(
         details=gathered["details"], listing=PR.materialise(gathered["listing"]), errors=gathered["errors"]
     )
     fmt, location = described[0]["format"], described[0]["location"]
-    rows = read_table(spark, path=location) if fmt == "delta" else read_table(spark, table=qualified)
-    return PR.profile_table_reports(snap, database, table, rows=rows, store=store, strict=strict)
+    if fmt == "delta":
+        counts, unread = live_row_counts(spark, [location], filesystem)
+        snap.errors = snap.errors.unionByName(unread).distinct()
+        row_count = counts.select(millions("row_count").alias("RowCountInMM"))
+    else:
+        row_count = row_count_millions(read_table(spark, table=qualified))
+    return PR.profile_table_reports(snap, database, table, row_count, store, strict)
 
 
 def profile_database(

@@ -100,6 +100,17 @@ LOG_LINE = _struct(
     ("protocol", _PROTOCOL),
     ("commitInfo", _COMMIT_INFO),
 )
+# An action line as storage holds it: file entries with the rows that a deletion vector hides
+# from them, the features a reader must know, and the sidecar files of a checkpoint.
+_DELETION_VECTOR = _struct(("storageType", StringType()), ("pathOrInlineDv", StringType()), ("cardinality", LongType()))
+STORED_LOG_LINE = _struct(
+    ("add", StructType([*_ADD.fields, StructField("deletionVector", _DELETION_VECTOR)])),
+    ("remove", _REMOVE),
+    ("metaData", _METADATA),
+    ("protocol", StructType([*_PROTOCOL.fields, StructField("readerFeatures", ArrayType(StringType()))])),
+    ("commitInfo", _COMMIT_INFO),
+    ("sidecar", _struct(("path", StringType()), ("sizeInBytes", LongType()))),
+)
 # Readable blocks of data files with their row counts.
 FILE_BLOCKS = _struct(("path", StringType()), ("block_start", LongType()), ("num_rows", LongType()))
 LOG_ACTIONS = StructType([StructField("commit_path", StringType(), True), *LOG_LINE.fields])
@@ -161,6 +172,7 @@ __all__ = [
     "INVENTORY",
     "LOG_ACTIONS",
     "LOG_LINE",
+    "STORED_LOG_LINE",
     "TABLES",
     "TABLE_STATS",
 ]

@@ -20,6 +20,7 @@ RELATIONS = (
     "stored_table_stats",
     "stored_databases",
     "stored_tables",
+    "lineitem",
 )
 
 
