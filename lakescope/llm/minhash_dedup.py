@@ -22,8 +22,9 @@ from lakescope.llm.words import SpanHash, mix, pieces, split_words
 
 #: Bands in each collection and minimum hashes in a band: 1 in 600 pairs at similarity 0.8 is missed, 1 in 40,000 at 0.9.
 SIDE, HASHES = 7, 2
-#: Texts in a block, and shingles counted at a time, when texts of one band are compared block by block.
-BLOCK, COLUMNS = 1024, 4096
+#: Shingles in a block, and common shingles counted at a time, when texts of one band are compared block by block.
+#: A text counts for TEXT_WEIGHT more than it has, so that a block never holds more than about a thousand texts.
+BLOCK, COLUMNS, TEXT_WEIGHT = 1 << 19, 4096, 1 << 9
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +68,8 @@ def _similar(size: int, percent: int):
     """Keep the pairs whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for big in batches:
-            for batch in pieces(iter([big]), "text_a"):
+        for part in pieces(batches, "text_a"):
+            for batch in pieces(iter([part]), "text_b"):
                 sets = {}
                 for side in ("a", "b"):  # a text in many pairs is cut into shingles once
                     coded = batch.column(f"text_{side}").dictionary_encode()
@@ -184,9 +185,9 @@ def near_duplicates(
     apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = saved(labelled.join(apart.select("key"), "key").select("id", "component").distinct())
     band = F.explode(F.array(*(F.xxhash64(F.lit(i), f"band{i}") for i in range(side)))).alias("band")
-    members = apart.join(classes.select("id", band), "id")
-    weight = members.groupBy("band", "component").count().groupBy("band")
-    largest = weight.agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("n"), F.max("count").alias("most"))
+    members = apart.join(classes.select("id", (F.col("n_shingles") + TEXT_WEIGHT).alias("weight"), band), "id")
+    weight = members.groupBy("band", "component").agg(F.sum("weight").alias("weight")).groupBy("band")
+    largest = weight.agg(F.max_by("component", "weight").alias("main"), F.sum("weight").alias("n"), F.max("weight").alias("most"))
     members = members.join(largest.where("n > most"), "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
     members = members.withColumn("probes", F.ceil((F.col("n") - F.col("most")) / BLOCK)).withColumn("hash", F.xxhash64("id"))
     # Every text outside a band's largest component is compared with all texts of the band, blocks against blocks.
