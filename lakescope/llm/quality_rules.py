@@ -75,14 +75,25 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, columns)], ["row", *STATISTICS])
 
 
+def _carried_statistics(text: str):
+    """Statistics of a text that is itself carried along, so that it reaches Python once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.column("row") for batch in batches)
+        yield from _statistics(pa.RecordBatch.from_arrays([row, row.field(text)], ["row", "text"]) for row in rows)
+
+    return run
+
+
 def text_statistics(docs: DataFrame, carry: list[str], text: str = "text") -> DataFrame:
     """The statistics of each text beside a struct ``row`` of the columns to carry along, one row per input row.
 
     Null counts as empty, and an empty text has zeros throughout.
     """
-    rows = docs.select(F.struct(*carry).alias("row"), F.col(text).alias("text"))
+    row = F.struct(*carry).alias("row")
+    rows = docs.select(row) if text in carry else docs.select(row, F.col(text).alias("text"))
     schema = T.StructType([rows.schema["row"], *(T.StructField(c, T.DoubleType()) for c in STATISTICS)])
-    return rows.mapInArrow(_statistics, schema)
+    return rows.mapInArrow(_carried_statistics(text) if text in carry else _statistics, schema)
 
 
 class Rules(NamedTuple):
