@@ -26,6 +26,8 @@ from lakescope.llm.words import pieces
 
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The special token that texts may hold; its id follows the vocabulary's.
+SPECIAL = "<|endoftext|>"
 #: The id that ends every document.
 END = 0
 #: Pieces of one length are ranked in this many groups, so that no task ranks all pieces of a common length.
@@ -38,7 +40,7 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 def _cut(vocabulary: str, length: int, with_ids: bool):
@@ -46,10 +48,11 @@ def _cut(vocabulary: str, length: int, with_ids: bool):
         import zlib
 
         encoding = _encoding(vocabulary)
+        narrow = "<u2" if encoding.n_vocab <= 1 << 16 else "<u4"
         for batch in pieces(batches, "text"):
             row, start, size, crc, total, kept = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
                 for at in range(0, len(ids), length):
                     piece = ids[at : at + length]
                     row.append(i)
@@ -58,7 +61,7 @@ def _cut(vocabulary: str, length: int, with_ids: bool):
                     crc.append(zlib.crc32(piece.tobytes()))
                     total.append(len(ids))
                     if with_ids:
-                        kept.append(piece.astype(np.int32))
+                        kept.append(piece.astype(narrow).tobytes())
             columns = {
                 "id": batch.column("id").take(pa.array(row)),
                 "start": pa.array(start, pa.int64()),
@@ -67,12 +70,22 @@ def _cut(vocabulary: str, length: int, with_ids: bool):
                 "doc_tokens": pa.array(total, pa.int64()),
             }
             if with_ids:
-                columns["ids"] = pa.array(kept, pa.list_(pa.int32()))
+                columns["ids"] = pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
+def _widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ids kept in two or four bytes each into arrays."""
+    for batch in batches:
+        held, lengths = batch.column("ids").to_pylist(), batch.column("length").to_numpy()
+        wide = [np.frombuffer(ids, f"<u{len(ids) // n}").astype(np.int32) for ids, n in zip(held, lengths, strict=True)]
+        at = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate([*wide, np.zeros(0, np.int32)])))
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
+
+
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import zlib
 
@@ -135,7 +148,7 @@ def pack_documents(
 
     ``vocabulary`` is the path of a byte-level vocabulary in tiktoken's rank
     format, which every worker can read. Each document is its token ids and one
-    end id; names of special tokens in a text are ordinary text. Documents are
+    end id; ``SPECIAL`` in a text is one token. Documents are
     cut every ``length`` ids, and only their last pieces share sequences.
 
     Returns one row per piece: ``id``, ``start`` (ids of the document before
@@ -146,7 +159,7 @@ def pack_documents(
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    schema = "id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
+    schema = "id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
     cut = saved(docs.mapInArrow(_cut(vocabulary, length, with_ids), schema))
     group = F.pmod(F.xxhash64("id", "start", "ids_crc32"), F.lit(RANK_GROUPS)).alias("part")
     counts = cut.groupBy("length", group).count().collect()  # at most `length` x RANK_GROUPS rows
@@ -170,7 +183,11 @@ def pack_documents(
     places = spark.createDataFrame(places, "length long, first long, times long, sequence long, offset_0 long")
     # The pattern of a rank: ranges of one length follow each other, so the last one that begins at or before it.
     ranges = places.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "times", "sequence", "offset_0"))).alias("ranges"))
-    return _placed(cut.withColumn("part", group), begins, ranges, id, with_ids)
+    placed = _placed(cut.withColumn("part", group), begins, ranges, id, with_ids)
+    if not with_ids:
+        return placed
+    wide = [f"`{f.name}` {'array<int>' if f.name == 'ids' else f.dataType.simpleString()}" for f in placed.schema.fields]
+    return placed.mapInArrow(_widen, ", ".join(wide))
 
 
 def _placed(cut: DataFrame, begins: DataFrame, ranges: DataFrame, id: str, with_ids: bool) -> DataFrame:

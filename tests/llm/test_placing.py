@@ -28,7 +28,6 @@ def vocabulary():
 def test_packed_sequences_hold_every_token_once(spark, vocabulary):
     rows = pack_documents(frame(spark, TEXTS), vocabulary, length=256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         assert r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
