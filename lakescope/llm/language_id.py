@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from lakescope.llm.components import saved
 from lakescope.llm.words import pieces
 
 #: Labelled documents that a model is fitted on, chosen by a hash of their id.
-FIT_ROWS = 20_000
+FIT_ROWS = 10_000
 #: Known words, and known n-grams of each length, kept by frequency. This bounds the model's size.
 ENTRIES = 100_000
 #: Longest n-gram tried for an unknown word. Word starts and ends count as characters, except on their own.
@@ -32,8 +33,8 @@ LONGEST = 5
 UNKNOWN = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
-#: Words judged by n-grams that a worker remembers before it starts afresh, and the longest that it remembers.
-_HELD, _HELD_LENGTH = 200_000, 64
+#: Words judged by n-grams that a worker remembers before it starts afresh, and bytes of text judged at a time.
+HELD_WORDS, SLICE_BYTES = 200_000, 1 << 20
 
 
 def _grams(word: str, length: int) -> list[str]:
@@ -41,32 +42,34 @@ def _grams(word: str, length: int) -> list[str]:
     return [word[i : i + length] for i in range(len(word) - length + 1)]
 
 
-def _counts(longest: int):
-    """Words (length 0) and n-grams of labelled texts with their counts."""
+def _batch(lang: list[str | None], length: int, counts: Counter[str]) -> pa.RecordBatch:
+    columns = [pa.array(lang, pa.string()), pa.array([length] * len(lang), pa.int32()), pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "length", "gram", "n"])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of labelled texts with their counts, as n-grams of length 0."""
+    for batch in pieces(batches, "text"):
+        words: dict[str, Counter[str]] = defaultdict(Counter)
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+            words[lang].update(_WORD.findall((text.as_py() or "").lower()))
+        for lang, found in words.items():
+            yield _batch([lang] * len(found), 0, found)
+
+
+def _count_grams(longest: int):
+    """The n-grams of counted words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            words: dict[str, Counter[str]] = defaultdict(Counter)
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                words[lang].update(_WORD.findall((text.as_py() or "").lower()))
-            for lang, found in words.items():
-                for length in range(longest + 1):
-                    grams = found
-                    if length:
-                        grams = Counter()
-                        for word, n in found.items():
-                            for gram in _grams(word, length):
-                                grams[gram] += n
-                    size = len(grams)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([lang] * size, pa.string()),
-                            pa.array([length] * size, pa.int32()),
-                            pa.array(grams, pa.string()),
-                            pa.array(grams.values(), pa.int64()),
-                        ],
-                        ["lang", "length", "gram", "n"],
-                    )
+        for batch in batches:
+            grams: dict[tuple[str, int], Counter[str]] = defaultdict(Counter)
+            for lang, word, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "gram", "n")), strict=True):
+                for length in range(1, longest + 1):
+                    held = grams[lang, length]
+                    for gram in _grams(word, length):
+                        held[gram] += n
+            for (lang, length), found in grams.items():
+                yield _batch([lang] * len(found), length, found)
 
     return run
 
@@ -97,10 +100,13 @@ def learn_languages(
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     chosen = known.select(F.col(id).alias("id")).orderBy(F.xxhash64(id), id).limit(fit_rows).distinct()
     rows = known.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    counts = rows.select("lang", "text").mapInArrow(_counts(longest), "lang string, length int, gram string, n long")
-    counts = saved(counts.groupBy("length", "gram", "lang").agg(F.sum("n").alias("n")))
+    schema = "lang string, length int, gram string, n long"
+    words = rows.select("lang", "text").mapInArrow(_count_words, schema)
+    words = saved(words.groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")))
+    grams = words.mapInArrow(_count_grams(longest), schema).groupBy("lang", "length", "gram").agg(F.sum("n").alias("n"))
+    counts = words.union(saved(grams))
     each = counts.groupBy("length", "gram").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("by"))
-    names = [r.lang for r in counts.where("length = 0").select("lang").distinct().orderBy("lang").collect()]
+    names = [r.lang for r in words.select("lang").distinct().orderBy("lang").collect()]
     tables, logs, at = [], [np.zeros((0, len(names)), np.float32)], 0
     for length in range(longest + 1):
         found = each.where(F.col("length") == length).orderBy(F.desc("n"), "gram").limit(entries).toArrow().combine_chunks()
@@ -115,64 +121,44 @@ def learn_languages(
     return Languages(names, tables, np.concatenate(logs))
 
 
-class _Judged(dict):
-    """The log frequencies of words, known or not, as rows of ``logs``."""
-
-    def __init__(self, model: Languages):
-        super().__init__(model.tables[0])
-        self.model, self.logs, self.n = model, np.vstack([model.logs, np.zeros((_HELD, len(model.names)), np.float32)]), len(model.logs)
-
-    def renew(self) -> None:
-        """Forget the words judged by n-grams if few more fit."""
-        if self.n > len(self.logs) - _HELD // 2:
-            self.clear()
-            self.update(self.model.tables[0])
-            self.n = len(self.model.logs)
-
-    def judge(self, word: str) -> np.ndarray:
-        for length in range(min(len(self.model.tables) - 1, len(word) + 2), 0, -1):
-            table = self.model.tables[length]
-            rows = [table[gram] for gram in _grams(word, length) if gram in table]
-            if rows:
-                return self.model.logs[rows].mean(axis=0)
-        return np.zeros(len(self.model.names), np.float32)
-
-    def total(self, words: Counter[str]) -> np.ndarray:
-        """The sum over a text's words."""
-        rows, times, rest = [], [], np.zeros(len(self.model.names))
-        for word, n in words.items():
-            row = self.get(word)
-            if row is None:
-                judged = self.judge(word)
-                if len(word) > _HELD_LENGTH or self.n == len(self.logs):
-                    rest += n * judged
-                    continue
-                row = self[word] = self.n
-                self.logs[row] = judged
-                self.n += 1
-            rows.append(row)
-            times.append(n)
-        return rest + np.array(times, float) @ self.logs[rows] if rows else rest
+def _judge(words: list[str], model: Languages) -> np.ndarray:
+    """Log frequencies of unknown words, each the mean over its known n-grams of the greatest length at which it has any."""
+    found, left = np.zeros((len(words), len(model.names)), np.float32), np.arange(len(words))
+    for length in range(len(model.tables) - 1, 0, -1):
+        table = model.tables[length]
+        rows = [[table[gram] for gram in _grams(words[i], length) if gram in table] for i in left]
+        size = np.array([*map(len, rows)], np.int64)
+        hit = size > 0
+        if hit.any():
+            logs = model.logs[[row for own in rows for row in own]]
+            found[left[hit]] = np.add.reduceat(logs, (np.cumsum(size) - size)[hit]) / size[hit, None]
+        left = left[~hit]
+    return found
 
 
 def _predict(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = model.value
-        judged = _Judged(languages)
-        for batch in pieces(batches, "text"):
-            judged.renew()
-            found, scores = [], []
-            for text in batch.column("text"):
-                words = Counter(_WORD.findall((text.as_py() or "").lower()))
-                if not words or not languages.names:
-                    found.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                total = judged.total(words)
-                best = int(total.argmax())
-                found.append(languages.names[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
+        names, known, fixed = languages.names, dict(languages.tables[0]), len(languages.logs)
+        logs = languages.logs
+        for batch in pieces(batches, "text", SLICE_BYTES):
+            words = [_WORD.findall((text or "").lower()) for text in batch.column("text").to_pylist()]
+            every = list(chain.from_iterable(words))
+            if len(logs) - fixed > HELD_WORDS:
+                known, logs = dict(languages.tables[0]), languages.logs
+            new = list(set(every).difference(known))
+            logs = np.concatenate([logs, _judge(new, languages)])
+            known.update(zip(new, range(len(logs) - len(new), len(logs)), strict=True))
+            size = np.array([*map(len, words)], np.int64)
+            judged = (size > 0) & bool(names)
+            found = np.full(len(words), UNKNOWN, object)
+            scores = np.zeros(len(words))
+            if judged.any():
+                rows = np.fromiter(map(known.__getitem__, every), np.int64, len(every))
+                total = np.add.reduceat(logs[rows], (np.cumsum(size) - size)[judged], dtype=float)
+                found[judged] = np.array(names, object)[total.argmax(axis=1)]
+                scores[judged] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.string()), pa.array(scores)], ["id", "lang_pred", "score"])
 
     return run
 
