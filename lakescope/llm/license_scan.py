@@ -3,8 +3,9 @@
 A text that shares its wording with a template shrinks when the template is the
 compressor's dictionary. Passages that hold a piece of a template unchanged are
 compressed with it, templates are ranked by the bytes they save and compared
-word by word. The differences decide: a missing ``NC`` or another version number
-is another license. A notice may run over several lines.
+word by word. The differences decide: with another clause such as ``NC`` it is
+another license, and another version number takes the place of the template's
+in the license's name. A notice may run over several lines.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ TEMPLATES = {
     "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted"
     " provided that the following conditions are met:",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
+    "BSD": "Released under the BSD License.",
+    "ISC-name": "Released under the ISC License.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
@@ -58,7 +62,10 @@ TEMPLATES = {
     "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
 }
+#: Words that tell licenses of one family apart.
+CLAUSES = {"nc", "nd", "sa", "lesser", "affero", "clause"}
 #: Word differences allowed, as a share of the template's words.
 MOST_DIFFERENT = 0.2
 
@@ -71,6 +78,13 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _version(name: str, said: str | None) -> str:
+    """The license's name with the version that a notice states, or with none."""
+    if said is None:
+        return re.sub(r"-\d+(\.\d+)*", "", name, count=1)
+    return re.sub(r"\d+(\.\d+)*", said if "." in said else f"{said}.0", name, count=1)
+
+
 def cue_of(template: str) -> str:
     """A pattern that every accepted wording of the template matches.
 
@@ -160,8 +174,13 @@ class Templates:
                 del missing[block.a : block.a + block.size]
             added = [w for i, w in enumerate(words[low:high], low) if i not in covered]
             different = len(missing) + len(added)
-            if different <= most and (best is None or different < best[0]):
-                best = (different, name, gain, missing, added, found[first + low].start(), found[first + high - 1].end())
+            if different > most or CLAUSES & {*missing, *added} or (best and different >= best[0]):
+                continue
+            if any(w[0].isdigit() for w in missing):  # the version stands within the wording or right behind it
+                if high < len(words) and words[high][0].isdigit() and found[first + high].start() - found[first + high - 1].end() < 3:
+                    added, high = [*added, words[high]], high + 1
+                name = _version(name, next((w for w in added if w[0].isdigit()), None))
+            best = (different, name, gain, missing, added, found[first + low].start(), found[first + high - 1].end())
         return best and best[1:]
 
 

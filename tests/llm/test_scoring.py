@@ -146,6 +146,21 @@ def test_license_wording_decides(spark):
     assert got[0, "CC-BY-NC-4.0"] == (11, [], [])
 
 
+def test_versions_and_clauses_name_the_license(spark):
+    notices = {
+        "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "This work is licensed under the GNU General Public License, version 1.": "GPL-1.0",
+        "Licensed under the BSD 2-Clause License.": "BSD-2-Clause",
+        "Released under the BSD License.": "BSD",
+        "Released under the ISC License.": "ISC-name",
+        "Licensed under CC BY-NC-ND 2.0.": "CC-BY-NC-ND-2.0",
+        "Licensed under CC BY.": "CC-BY",
+    }
+    rows = find_licenses(frame(spark, [f"Text before.\n{notice}\n12 lines follow." for notice in notices])).collect()
+    assert {r.doc_id: r.license for r in rows} == dict(enumerate(notices.values()))
+
+
 def test_common_notices_and_neighbours_are_found(spark):
     header = (
         "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License"
