@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakescope import schemas
 from lakescope.functions import paths as P
+from lakescope.operators.joins import join_dimension
 from lakescope.session import new_run_dir
 from lakescope.sinks.batches import ResumableWriter
 from lakescope.sources.exports import LakeExport
@@ -22,6 +23,8 @@ from lakescope.sources.exports import LakeExport
 # Inventory batches: a restart repeats only the unfinished ones. More of them
 # suit a larger lake.
 BATCHES = 4
+#: When the second listing of an export was taken, 2026-12-08 00:00 UTC.
+LATER_LISTING_MS = 1_796_601_600_000
 
 
 def quarantine_reason() -> F.Column:
@@ -177,3 +180,31 @@ def refresh_stored_inventory(store, listing: DataFrame, refreshed_at_ms: int) ->
         spark = listing.sparkSession
         previous = spark.createDataFrame([], schemas.INVENTORY)
     return store.replace(STORED_INVENTORY, refresh_inventory(previous, listing, refreshed_at_ms))
+
+
+def refresh_listed_roots(stored: DataFrame, listing: DataFrame, refreshed_at_ms: int) -> DataFrame:
+    """Refresh an inventory from a listing of some table roots; files of the others stay as they are, with status 'not listed'."""
+    roots = listing.select("tablePath").distinct().withColumn("_listed", F.lit(True))
+    marked = join_dimension(stored, roots, "tablePath", "left", salt_by="path")
+    rest = marked.where("_listed IS NULL").select(*stored.columns, F.lit("not listed").alias("status"), F.lit(None).cast("long").alias("retiredAt"))
+    return refresh_inventory(marked.where("_listed").select(*stored.columns), listing, refreshed_at_ms).unionByName(rest)
+
+
+def incremental_inventory_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the inventory of an export's first listing from its second one, taken a week later."""
+    ex = LakeExport(spark, folder)
+    first, later = (listing.withColumn("tablePath", P.trim_slash("tablePath")) for listing in (ex.listing, ex.later_listing))
+    return refresh_listed_roots(clean_inventory(split_listing(first)[0]), later, LATER_LISTING_MS)
+
+
+INCREMENTAL_INVENTORY_REFRESH_SQL = f"""WITH a AS (
+  SELECT DISTINCT regexp_replace(tablePath, '/$', '') AS root, path, size, modificationTime FROM fs_listing WHERE size > 0 OR NOT ends_with(name, '/')
+),
+b AS (
+  SELECT DISTINCT regexp_replace(tablePath, '/$', '') AS root, path, size, modificationTime FROM fs_listing_later WHERE size > 0 OR NOT ends_with(name, '/')
+)
+SELECT coalesce(a.path, b.path) AS path, CASE
+    WHEN coalesce(a.root, b.root) NOT IN (SELECT regexp_replace(tablePath, '/$', '') FROM fs_listing_later) THEN 'not listed'
+    WHEN b.path IS NULL THEN 'retired' WHEN a.path IS NULL THEN 'new'
+    WHEN a.size IS DISTINCT FROM b.size OR a.modificationTime IS DISTINCT FROM b.modificationTime THEN 'changed' ELSE 'unchanged' END AS status
+FROM a FULL JOIN b ON a.root = b.root AND a.path = b.path"""

@@ -12,7 +12,6 @@ from lakescope.operators import columns
 from lakescope.operators import deltalog as L
 from lakescope.operators import versions
 from lakescope.operators.inventory import attach_to_roots
-from lakescope.operators.joins import join_dimension
 from lakescope.operators.reconcile import log_roots
 from lakescope.operators.stats import short_name
 from lakescope.plans.logs import LOG_CTE
@@ -81,7 +80,7 @@ def plan_batches(files: DataFrame, small: int = SMALL_BYTES, most: int = BATCH_B
     files = files.where(F.col("size") < small)
     per_dir = files.groupBy("tablePath", "dir").agg(F.count("*").alias("n"), F.sum("size").alias("total")).where("n > 1")
     groups = F.greatest(F.lit(1), F.floor(F.col("total") * 0.8 / most)).cast("long")
-    files = join_dimension(files, per_dir.select("tablePath", "dir", groups.alias("groups")), ["tablePath", "dir"], salt_by="path")
+    files = files.join(per_dir.select("tablePath", "dir", groups.alias("groups")), ["tablePath", "dir"])
     files = files.withColumn("group", F.expr("pmod(xxhash64(path), groups)"))
     before = Window.partitionBy("tablePath", "dir", "group").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     number = F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / (most - small)).cast("long")

@@ -21,6 +21,7 @@ RELATIONS = {
     "catalog_tables": schemas.CATALOG_TABLES,
     "table_details": schemas.DETAILS,
     "fs_listing": schemas.FILES,
+    "fs_listing_later": schemas.FILES,
     "log_actions": schemas.LOG_ACTIONS,
     "file_blocks": schemas.FILE_BLOCKS,
     "stored_table_stats": schemas.TABLE_STATS,
@@ -67,6 +68,11 @@ class LakeExport:
     def listing(self) -> DataFrame:
         return self.read("fs_listing")
 
+    @property
+    def later_listing(self) -> DataFrame:
+        """A second listing of some of the table roots."""
+        return self.read("fs_listing_later")
+
     @property
     def log_actions(self) -> DataFrame:
         return self.read("log_actions")

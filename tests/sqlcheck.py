@@ -15,6 +15,7 @@ RELATIONS = (
     "catalog_tables",
     "table_details",
     "fs_listing",
+    "fs_listing_later",
     "log_actions",
     "file_blocks",
     "stored_table_stats",

@@ -130,3 +130,9 @@ def test_refresh_stored_inventory_over_two_listings(spark, scratch):
     assert two == {"r/a": ("unchanged", None), "r/b": ("retired", 200), "r/c": ("new", None)}
     store.drop(INV.STORED_INVENTORY)
     spark.sql("DROP DATABASE IF EXISTS lakescope_refresh")
+
+
+def test_refresh_from_a_second_listing(spark, medium_dir):
+    out = INV.incremental_inventory_refresh(spark, medium_dir).select("path", "status")
+    assert_same(out, INV.INCREMENTAL_INVENTORY_REFRESH_SQL, medium_dir)
+    assert {r.status for r in out.distinct().collect()} == {"new", "changed", "unchanged", "retired", "not listed"}
