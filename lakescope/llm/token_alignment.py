@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 from typing import NamedTuple
@@ -32,9 +32,9 @@ ENDS_A, ENDS_B, ENDS_BOTH = 0, 1, 2
 
 
 class Tokenizer(NamedTuple):
-    """Encodes texts to ids; ``tokens`` holds the bytes of each id."""
+    """``encode`` turns texts into lists or arrays of ids; ``tokens`` holds the bytes of each id."""
 
-    encode: object
+    encode: Callable[[list[str]], list]
     tokens: list[bytes]
     sizes: np.ndarray
 
@@ -48,7 +48,7 @@ def byte_level(path: str) -> Tokenizer:
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return Tokenizer(lambda texts: [encoding.encode_ordinary(" " + text) for text in texts], tokens, np.array([*map(len, tokens)]))
+    return Tokenizer(lambda texts: [encoding.encode_to_numpy(" " + text, disallowed_special=()) for text in texts], tokens, np.array([*map(len, tokens)]))
 
 
 @cache
@@ -67,42 +67,37 @@ def align(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
 
     ``a`` and ``b`` are ascending token ends of the same bytes, so their last entries are equal.
     """
-    first, second, length = [], [], []  # stretches of pairs (first + k, second + k)
+    first, second = [], []  # where each stretch of one-to-one pairs begins, or a single pair
+    n, m = len(a), len(b)
+    a, b = [*a, -1], [*b, -2]  # ends that differ, so that no stretch runs beyond the last token
     i = j = 0
-    while i < len(a):
-        start, step, grows = i, 1, True
-        while step:  # the shift is j - i all along
-            part = a[i : i + step]
-            if part and part == b[j : j + step]:
-                i += len(part)
-                j += len(part)
-                step = step * 2 if grows else step // 2
-            else:
-                grows, step = False, step // 2
-        if i > start:
-            first.append(start)
-            second.append(start + j - i)
-            length.append(i - start)
-            if i == len(a):
-                break
+    while i < n:
         x, y = a[i], b[j]
-        while True:
-            first.append(i)
-            second.append(j)
-            length.append(1)
+        first.append(i)
+        second.append(j)
+        if x == y:
+            i, j, step = i + 1, j + 1, 1
+            while a[i : i + step] == b[j : j + step]:  # the shift is j - i all along
+                i, j, step = i + step, j + step, step * 2
+            while step > 1:
+                step //= 2
+                if a[i : i + step] == b[j : j + step]:
+                    i, j = i + step, j + step
+            continue
+        while x != y:
             if x < y:
                 i += 1
                 x = a[i]
-            elif y < x:
+            else:
                 j += 1
                 y = b[j]
-            else:
-                break
-        i += 1
-        j += 1
-    size = np.array(length, np.int64)
-    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    return np.repeat(np.array(first, np.int64), size) + within, np.repeat(np.array(second, np.int64), size) + within
+            first.append(i)
+            second.append(j)
+        i, j = i + 1, j + 1
+    first, second = np.array(first, np.int64), np.array(second, np.int64)
+    length = np.maximum(np.diff(first, append=n), np.diff(second, append=m))
+    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    return np.repeat(first, length) + within, np.repeat(second, length) + within
 
 
 def _links(byte_path: str, piece_path: str, bits: int):
@@ -113,11 +108,11 @@ def _links(byte_path: str, piece_path: str, bits: int):
         for batch in pieces(batches, "text"):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             coded = [side.encode(texts) for side in sides]
-            for k, text in enumerate(texts):
-                raw = b" " + text.encode()
-                if not text or any(b"".join(map(side.tokens.__getitem__, ids[k])) != raw for side, ids in zip(sides, coded, strict=True)):
+            for k, text in enumerate(texts):  # the byte-level vocabulary keeps every byte, the other one may not
+                if not text or b"".join(map(sides[1].tokens.__getitem__, coded[1][k])) != b" " + text.encode():
                     coded[0][k] = coded[1][k] = []
-            a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in coded)
+            a = np.concatenate([np.zeros(0, np.int64), *coded[0]]).astype(np.int64)
+            b = np.fromiter(chain.from_iterable(coded[1]), np.int64)
             ends = [np.cumsum(side.sizes[ids]) for side, ids in zip(sides, (a, b), strict=True)]
             at_a, at_b = align(ends[0].tolist(), ends[1].tolist())
             until = ends[0][at_a] - ends[1][at_b]
@@ -129,7 +124,7 @@ def _links(byte_path: str, piece_path: str, bits: int):
                     "slice": [uuid.uuid4().hex],
                     "ids": pa.array([batch.column("id").to_pylist()], pa.list_(pa.int64())),
                     "n_links": pa.array([n_links], pa.list_(pa.int64())),
-                    "links": [link.astype("<u4").tobytes()],
+                    "links": [link.astype("<u2" if len(pairs) <= 1 << 16 else "<u4").tobytes()],
                     "ends": [np.where(until < 0, ENDS_A, np.where(until > 0, ENDS_B, ENDS_BOTH)).astype(np.uint8).tobytes()],
                     "pairs": pa.array([pairs], pa.list_(pa.int64())),
                     "times": pa.array([times], pa.list_(pa.int64())),
@@ -139,23 +134,28 @@ def _links(byte_path: str, piece_path: str, bits: int):
     return run
 
 
-def _groups(pair: np.ndarray, ends: np.ndarray, bits: int) -> tuple[str, int, int, int]:
+@cache
+def _written(size: int) -> list[str]:
+    """Every id below ``size`` followed by ',', then by '|', then by ';'."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(size)]
+
+
+def _groups(pair: np.ndarray, ends: np.ndarray, bits: int, size: int) -> tuple[str, int, int, int]:
     """A text's groups in writing, and the numbers of its tokens and groups."""
     if not len(pair):
         return "", 0, 0, 0
-    closes_a, closes_b, closes = ends != ENDS_B, ends != ENDS_A, ends == ENDS_BOTH
+    closes = ends == ENDS_BOTH
     group = np.cumsum(closes) - closes
-    tokens, marks, order = [], [], []
-    for side, (closing, ids) in enumerate(((closes_a, pair >> bits), (closes_b, pair & ((1 << bits) - 1)))):
-        tokens.append(ids[closing])
-        marks.append(np.where(closes[closing], "|;"[side], ","))
+    tokens, order = [], []
+    for side, (closing, ids) in enumerate(((ends != ENDS_B, pair >> bits), (ends != ENDS_A, pair & ((1 << bits) - 1)))):
+        tokens.append(ids[closing] + closes[closing] * (side + 1) * size)
         order.append(group[closing] * 2 + side)
     place = np.argsort(np.concatenate(order), kind="stable")
-    written = map("".join, zip(map(str, np.concatenate(tokens)[place].tolist()), np.concatenate(marks)[place].tolist(), strict=True))
-    return "".join(written)[:-1], len(tokens[0]), len(tokens[1]), int(closes.sum())
+    text = "".join(map(_written(size).__getitem__, np.concatenate(tokens)[place].tolist()))
+    return text[:-1], len(tokens[0]), len(tokens[1]), int(closes.sum())
 
 
-def _scored(bits: int):
+def _scored(bits: int, size: int):
     def run(slices: pa.Table, found: pa.Table) -> pa.Table:
         rows = []
         count, best = np.zeros(found.num_rows, np.int64), np.zeros(found.num_rows, bool)
@@ -163,11 +163,12 @@ def _scored(bits: int):
             place = found.column("place").to_numpy()
             count[place], best[place] = found.column("count").to_numpy(), found.column("best").to_numpy()
         for one in slices.to_pylist():
-            link, ends, pairs = np.frombuffer(one["links"], "<u4"), np.frombuffer(one["ends"], np.uint8), np.array(one["pairs"], np.int64)
+            ends, pairs = np.frombuffer(one["ends"], np.uint8), np.array(one["pairs"], np.int64)
+            link = np.frombuffer(one["links"], "<u2" if len(pairs) <= 1 << 16 else "<u4")
             at = 0
             for doc, n in zip(one["ids"], one["n_links"], strict=True):
                 own = link[at : at + n]
-                groups, n_a, n_b, n_groups = _groups(pairs[own], ends[at : at + n], bits)
+                groups, n_a, n_b, n_groups = _groups(pairs[own], ends[at : at + n], bits, size)
                 rows.append((doc, groups, n_a, n_b, n_groups, n, int(best[own].sum()), int(count[own].sum())))
                 at += n
         names = ("id", "groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -195,7 +196,8 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id: str = "do
     each slice of texts, about 2 MB, are shuffled to be counted and brought back.
     """
     spark = docs.sparkSession
-    bits = int(len(word_pieces(piece_path).tokens)).bit_length()
+    sizes = [len(side.tokens) for side in (byte_level(byte_path), word_pieces(piece_path))]
+    bits = sizes[1].bit_length()
     folder = new_run_dir(spark, "aligned-tokens")
     schema = "slice string, ids array<long>, n_links array<long>, links binary, ends binary, pairs array<long>, times array<long>"
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -209,4 +211,4 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id: str = "do
     slices = spark.read.schema(schema).parquet(folder).drop("times")
     kept = slices.groupBy("slice").cogroup(found.groupBy("slice"))
     columns = "id long, groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
-    return kept.applyInArrow(_scored(bits), columns).withColumnRenamed("id", id)
+    return kept.applyInArrow(_scored(bits, max(sizes)), columns).withColumnRenamed("id", id)
