@@ -16,9 +16,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from lakescope.plans import approx, bookkeeping, inventory, logs, maintenance, profiles, storage, streams, tables
+from lakescope.plans import approx, bookkeeping, history, inventory, logs, maintenance, profiles, storage, streams, tables
 
-MODULES = (storage, tables, logs, bookkeeping, profiles, inventory, approx, streams, maintenance)
+MODULES = (storage, tables, logs, bookkeeping, profiles, inventory, approx, streams, maintenance, history)
 
 
 def jobs() -> dict[str, object]:
