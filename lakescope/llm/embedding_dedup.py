@@ -2,7 +2,9 @@
 
 Every vector is described by its nearest reference points (pivots) in order.
 Close vectors see nearly the same pivots, so an inverted list per pivot brings
-them together: pairs that share a pivot are compared. No two pivots lie close
+them together. Pairs there are counted by the pivots they share: two vectors
+that link name each other's nearest pivot, so they share two, or one that is the
+nearest of both. Only such pairs are compared. No two pivots lie close
 together, so that the members of a crowded region name the same ones. Lists are
 cut into blocks and compared block against block, so that a pivot in the middle
 of such a region is shared work for many tasks.
@@ -27,6 +29,8 @@ NEAREST = 8
 APART = 5
 #: Vectors in a block of a pivot's list.
 BLOCK = 1024
+#: Distances of vectors to pivots that a task holds at once.
+CELLS = 1 << 21
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -53,20 +57,24 @@ def _describe(pivots: np.ndarray, nearest: int, least: float):
     nearest of any vector that links with this one. In a crowded region around
     a pivot, that one is then the only list where its members meet.
     """
-    reach, between = np.sqrt(2 * (1 - least)), pivots @ pivots.T
+    reach, nearest = np.sqrt(2 * (1 - least)), min(nearest, len(pivots))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = _matrix(batch.column("vector")) @ pivots.T
-            order = np.argsort(-near, axis=1, kind="stable")[:, :nearest]
-            near, first = np.take_along_axis(near, order, axis=1), order[:, :1]
-            apart = np.sqrt(np.maximum(2 - 2 * between[order, first], 0))
-            order = np.where(near >= near[:, :1] - reach * apart - 1e-9, order, first)
-            permutation = pa.FixedSizeListArray.from_arrays(pa.array(order.astype(np.int32).ravel()), order.shape[1])
-            columns = [*batch.columns, permutation.cast(pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "pivots"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, step := max(1, CELLS // len(pivots))):
+                batch = whole.slice(at, step)
+                near = _matrix(batch.column("vector")) @ pivots.T
+                order = np.argpartition(-near, nearest - 1, axis=1)[:, :nearest]
+                near = np.take_along_axis(near, order, axis=1)
+                by_rank = np.lexsort((order, -near), axis=1)
+                order, near = (np.take_along_axis(x, by_rank, axis=1) for x in (order, near))
+                first = order[:, :1]
+                between = np.stack([np.einsum("ij,ij->i", pivots[order[:, k]], pivots[first[:, 0]]) for k in range(nearest)], axis=1)
+                apart = np.sqrt(np.maximum(2 - 2 * between, 0))
+                order = np.where(near >= near[:, :1] - reach * apart - 1e-9, order, first)
+                permutation = pa.FixedSizeListArray.from_arrays(pa.array(order.astype(np.int32).ravel()), nearest)
+                columns = [*batch.columns, permutation.cast(pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "pivots"])
 
     return run
 
@@ -74,25 +82,31 @@ def _describe(pivots: np.ndarray, nearest: int, least: float):
 def _compare(least: float):
     """Links within a block, or between two blocks, of one pivot's list.
 
-    A pair that meets in several lists counts in the first pivot that both
-    vectors name, so no pair counts twice and none has to be written down.
+    Shared pivots are counted first, and cosines computed for vectors that have
+    a candidate. A pair that meets in several lists counts in the first pivot that
+    both name, so no pair counts twice and none has to be written down.
     """
 
     def run(group: pa.Table) -> pa.Table:
         pivot, low, high = (group.column(c)[0].as_py() for c in ("pivot", "low", "high"))
-        vectors = _matrix(group.column("vector"))
-        ids, copies, part = (group.column(c).to_numpy() for c in ("id", "copies", "part"))
         named = group.column("pivots").combine_chunks()
         named = named.flatten().to_numpy().reshape(len(named), -1)
         labels, local = np.unique(named, return_inverse=True)
-        seen = np.zeros((len(ids), len(labels)), np.float32)
-        seen[np.arange(len(ids))[:, None], local.reshape(named.shape)] = 1
+        seen = np.zeros((len(named), len(labels)), np.float32)
+        seen[np.arange(len(named))[:, None], local.reshape(named.shape)] = 1
         before = seen[:, labels < pivot]
-        links = before @ before.T == 0
-        links &= np.clip(vectors @ vectors.T, -1, 1) >= least
+        links = (seen @ seen.T >= 2) | (named[:, :1] == named[:, 0])
+        links &= before @ before.T == 0
         np.fill_diagonal(links, False)
         if low != high:
+            part = group.column("part").to_numpy()
             links &= part[:, None] != part[None, :]
+        likely = np.flatnonzero(links.any(axis=1))
+        group, links = group.take(pa.array(likely)), links[np.ix_(likely, likely)]
+        if not len(likely):
+            return pa.table({c: pa.array([], pa.int64()) for c in ("id", "links", "other")})
+        vectors, ids, copies = _matrix(group.column("vector")), *(group.column(c).to_numpy() for c in ("id", "copies"))
+        links &= np.clip(vectors @ vectors.T, -1, 1) >= least
         count = links @ copies
         group_of = np.arange(len(ids))
         order = np.argsort(ids)
