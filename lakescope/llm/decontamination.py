@@ -14,10 +14,14 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
+from pyarrow import fs
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakescope.llm.components import saved
 from lakescope.llm.words import pieces
+from lakescope.session import new_run_dir
 
 #: Errors allowed for each word of an item. Items of up to six words must then stand in the document unchanged.
 ERROR_RATE = 0.15
@@ -120,9 +124,11 @@ class Items:
         return found
 
 
-def _search(block):
+def _search(folder: str, error_rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(*block.value)
+        files, path = fs.FileSystem.from_uri(folder)
+        block = dataset(path, pa.schema([("item", pa.int64()), ("text", pa.string())]), "parquet", files).to_table()
+        items = Items(list(zip(*(c.to_pylist() for c in block.columns), strict=True)), error_rate)
         for batch in pieces(batches, "text"):
             ids, texts = batch.column("id"), batch.column("text")
             found = [(i, *hit) for i in range(batch.num_rows) for hit in items.search(texts[i].as_py())]
@@ -135,19 +141,6 @@ def _search(block):
     return run
 
 
-def _blocks(items: Iterator, most: int) -> Iterator[list[tuple[int, str]]]:
-    block, size = [], 0
-    for id, text in items:
-        if id is None or text is None:
-            continue
-        if block and size + len(text) > most:
-            yield block
-            block, size = [], 0
-        block.append((id, text))
-        size += len(text)
-    yield block
-
-
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -167,14 +160,21 @@ def find_items(
     no words are not looked for, and null texts hold nothing. An item of up to six
     words must be there unchanged. Rows that repeat an id are searched each by itself. Other columns are ignored.
 
-    The items are taken in blocks of bounded size, each sent to all workers for
-    one pass over the documents; the documents are never shuffled.
+    The items are written to the shared checkpoint folder in blocks of about
+    ``block_bytes``. Each is read by the workers in one pass over the documents,
+    which are never shuffled.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    items = items.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).dropna()
+    items = saved(items.withColumn("number", F.monotonically_increasing_id()))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, folder = size // block_bytes + 1, new_run_dir(spark, "items")
+    folder = folder if ":" in folder else f"file://{folder}"
+    items = items.withColumn("block", F.pmod(F.xxhash64("number"), F.lit(blocks))).drop("number")
     found = None
-    for block in _blocks(items.select(item_id, item_text).toLocalIterator(), block_bytes):
-        sent = spark.sparkContext.broadcast((block, error_rate))
-        part = docs.mapInArrow(_search(sent), "id long, item_id long, distance long, first_word long, n_words long")
+    for block in range(blocks):
+        items.where(F.col("block") == block).select("item", "text").write.parquet(f"{folder}/{block}")
+        part = docs.mapInArrow(_search(f"{folder}/{block}", error_rate), "id long, item_id long, distance long, first_word long, n_words long")
         found = part if found is None else found.union(part)
     return found.withColumnRenamed("id", id)
