@@ -3,12 +3,13 @@
 A catalog table is read through the catalog. A log-structured table that
 Spark cannot register (no connector installed) is read from the files of its
 current version only, rebuilt from its commit log: reading its folder whole
-would also count removed files. The scan's file path is joined to the current
-files, so no list of paths reaches the driver.
+would also count removed files. Only the current files are named to the scan, so
+removed ones are never opened and no row is shuffled to leave them out.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakescope import schemas
 from lakescope.operators import deltalog as L
-from lakescope.sources.deltalog import canonical_path, canonical_root, log_files, logs_without_start, read_log, read_log_files
+from lakescope.sources.deltalog import canonical_root, log_files, logs_without_start, read_log, read_log_files
 from lakescope.sources.listing import default_filesystem
 
 
@@ -32,7 +33,10 @@ def has_commit_log(spark: SparkSession, root: str) -> bool:
 
 
 def read_table(spark: SparkSession, table: str | None = None, path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Rows of a table named in the catalog, or of a table folder at ``path``."""
+    """Rows of a table named in the catalog, or of a table folder at ``path``.
+
+    With a commit log, a current file that storage has lost is an error.
+    """
     if table is not None:
         return spark.table(table)
     if path is None:
@@ -42,10 +46,11 @@ def read_table(spark: SparkSession, table: str | None = None, path: str | None =
         log = read_log(spark, [root])
         if not L.hidden_rows(log).where("deleted_rows > 0").isEmpty():
             raise ValueError(f"{root} hides rows by deletion vectors, which a plain read would return; live_row_counts counts them right")
-        live = L.live_files(log).select(F.col("path").alias("_live_path"))
-        rows = spark.read.format(fmt).load(path)
-        read_from = canonical_path(F.col("_metadata.file_path"))
-        return rows.withColumn("_live_path", read_from).join(live, "_live_path", "left_semi").drop("_live_path")
+        # Spark's driver lists every file of a scan, so it holds these names in any case.
+        live = [re.sub(r"([\[\]{}*?\\])", r"\\\1", r.path) for r in L.live_files(log).select("path").toLocalIterator()]
+        if not live:
+            return spark.read.format(fmt).load(path).where(F.lit(False))
+        return spark.read.format(fmt).option("basePath", root).load(live)
     return spark.read.format(fmt).load(path)
 
 

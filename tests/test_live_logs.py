@@ -84,3 +84,23 @@ def test_rows_are_counted_from_footers(spark, table, scratch):
     assert read_table(spark, path=plain).count() == 25
     with pytest.raises(ValueError, match="deletion vectors"):
         read_table(spark, path=table)
+
+
+def test_only_current_files_are_read(spark, scratch):
+    root = os.path.join(scratch, "days")
+    os.makedirs(os.path.join(root, "_delta_log"))
+    live = ["day=2026-01-01/x [1].parquet", "day=2026-01-02/{y}*.parquet"]
+    for k, name in enumerate([*live, "day=2026-01-02/old.parquet"]):
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        pq.write_table(pa.table({"n": range(k + 1)}), os.path.join(root, name))
+    with open(os.path.join(root, "day=2026-01-02", "removed.parquet"), "w") as out:
+        out.write("made up: a damaged file that no version names any more")
+    with open(os.path.join(root, "_delta_log", f"{0:020d}.json"), "w") as out:
+        out.writelines(json.dumps({"add": add(name)}) + "\n" for name in live)
+    rows = read_table(spark, path=root)
+    assert sorted((str(r.day), r.n) for r in rows.collect()) == [("2026-01-01", 0), ("2026-01-02", 0), ("2026-01-02", 1)]
+    assert "Join" not in rows._jdf.queryExecution().toString()
+    with open(os.path.join(root, "_delta_log", f"{1:020d}.json"), "w") as out:
+        out.writelines(json.dumps({"remove": {"path": name}}) + "\n" for name in live)
+    os.remove(os.path.join(root, "day=2026-01-02", "removed.parquet"))
+    assert read_table(spark, path=root).count() == 0
