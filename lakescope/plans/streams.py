@@ -48,9 +48,8 @@ def run_live_files(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
 
 
 def run_commit_rate(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
-    ST.use_rocksdb_state(spark)
     stream = ST.commit_rate_stream(read_stream(spark, folder, "log_actions"))
-    ST.run_until_drained(stream, f"{run_dir}/out", f"{run_dir}/checkpoint", mode="update")
+    ST.run_until_drained(stream, f"{run_dir}/out", f"{run_dir}/checkpoint", mode="append")
     return ST.commit_rate_result(spark, f"{run_dir}/out")
 
 
