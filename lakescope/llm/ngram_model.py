@@ -31,6 +31,8 @@ from lakescope.session import new_run_dir
 START, END = np.uint64(0x5DEECE66D1234567), np.uint64(0xA3EC647659359ACD)
 #: Tokens counted in memory before a task sends them on.
 BUFFER = 4_000_000
+#: Bytes of text whose counts one shard takes, about: a task holds a shard in memory to merge it.
+SHARD_TEXT = 128 << 20
 
 _BLOB = "table int, shard int, keys binary, counts binary"
 
@@ -57,7 +59,7 @@ def _blobs(table: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Ite
     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
         if a < b:
             own = order[a:b]
-            yield table, i, _pack(np.diff(keys[own], prepend=np.uint64(0))), _pack(counts[own].astype(np.uint32).ravel())
+            yield table, i, _pack(np.diff(keys[own], prepend=np.uint64(0))), _pack(counts[own].astype(np.uint64).ravel())
 
 
 def _batch(rows: list[tuple]) -> pa.Table:
@@ -107,11 +109,11 @@ def _count(shards: int):
 def _merged(group: pa.Table, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of all blobs in order, and the sums of their counts."""
     keys = np.concatenate([np.cumsum(_unpack(b.as_py(), np.uint64), dtype=np.uint64) for b in group.column("keys")])
-    counts = np.concatenate([_unpack(b.as_py(), np.uint32).reshape(-1, width) for b in group.column("counts")])
+    counts = np.concatenate([_unpack(b.as_py(), np.uint64).reshape(-1, width) for b in group.column("counts")])
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[at], np.add.reduceat(counts[order].astype(np.uint64), at)
+    return keys[at], np.add.reduceat(counts[order], at)
 
 
 def _write(folder: str, name: str, values: np.ndarray) -> None:
@@ -138,12 +140,12 @@ def _merge(folder: str, shards: int):
         rows = [(2 + table, -1, np.array(_tallies(counts), np.int64).tobytes(), b"")]
         if table == 0:
             _write(folder, f"words-{shard}", keys)
-            _write(folder, f"word-counts-{shard}", counts.astype(np.uint32))
+            _write(folder, f"word-counts-{shard}", counts)
             return _batch(rows)
         once = counts == 1
         _write(folder, f"single-{shard}", keys[once])
         _write(folder, f"pairs-{shard}", keys[~once])
-        _write(folder, f"pair-counts-{shard}", counts[~once].astype(np.uint32))
+        _write(folder, f"pair-counts-{shard}", counts[~once])
         low = np.uint64(0xFFFFFFFF)
         last, times = np.unique(keys & low, return_counts=True)
         context = keys >> np.uint64(32)
@@ -167,7 +169,7 @@ def _finish(folder: str):
             return _batch([(table, -1, total.tobytes(), b"")])
         ids, parts = _merged(group, 5)
         _write(folder, f"ids-{shard}", ids.astype(np.uint32))
-        _write(folder, f"parts-{shard}", parts.astype(np.uint32))
+        _write(folder, f"parts-{shard}", parts)
         seen = parts[:, 0]
         return _batch([(4, shard, np.array(_tallies(seen[seen > 0]), np.int64).tobytes(), b"")])
 
@@ -207,7 +209,8 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Mod
     files, path = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
     files.create_dir(path, recursive=True)
     folder = folder if ":" in folder else f"file://{folder}"
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_TEXT + 1)
     counted = docs.select(F.col(text).alias("text")).mapInArrow(_count(shards), _BLOB)
     merged = counted.groupBy("table", "shard").applyInArrow(_merge(folder, shards), _BLOB)
     totals = {2: np.zeros(6, int), 3: np.zeros(6, int), 4: np.zeros(6, int)}
@@ -256,7 +259,7 @@ class Arrays:
             if len(known):
                 at = np.minimum(np.searchsorted(known, distinct[own]), len(known) - 1)
                 hit = known[at] == distinct[own]
-                out[own[hit]] = self.map(f"{values}-{i}", np.uint32).reshape(-1, width)[at[hit]] if values else 1
+                out[own[hit]] = self.map(f"{values}-{i}", np.uint64).reshape(-1, width)[at[hit]] if values else 1
         return out[back]
 
 
