@@ -1,13 +1,16 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and memory-mapped by workers.
+"""An interpolated modified Kneser-Ney n-gram model, counted in Spark and memory-mapped by workers.
 
-Tasks count word pairs locally and send sorted, compressed arrays of 64-bit
-keys to the shard that a hash of the key names. Each shard merges what it gets
-into sorted arrays and writes them to the shared folder. Scoring tasks map
-these files and find counts by binary search, so a worker's own memory does not
-grow with the model.
+The text is read once for each length of n-grams, the longest first. Tasks add up
+what they see under a hash of each n-gram and send sorted, compressed arrays to the
+shard that the hash names. Each shard merges what it gets into sorted arrays and
+writes them to the shared folder.
 
-A word is known by a 64-bit hash in the word counts and by half of it in
-pairs; two words that share that half share their pair statistics only.
+Shorter n-grams need to know how many different n-grams lie around them. An
+n-gram seen c times adds 1/c each time, so that it counts once in the end, and
+tasks look c up in the arrays stored before. No n-gram has to carry its words.
+
+Scoring tasks map the files and find counts by binary search, so a worker's own
+memory does not grow with the model.
 """
 
 from __future__ import annotations
@@ -29,12 +32,24 @@ from lakescope.session import new_run_dir
 
 #: Hashes of what stands before the first word and after the last.
 START, END = np.uint64(0x5DEECE66D1234567), np.uint64(0xA3EC647659359ACD)
-#: Tokens counted in memory before a task sends them on.
+#: Words in the longest n-grams.
+ORDER = 3
+#: Distinct n-grams held in memory before a task sends them on.
 BUFFER = 4_000_000
 #: Bytes of text whose counts one shard takes, about: a task holds a shard in memory to merge it.
-SHARD_TEXT = 128 << 20
+SHARD_TEXT = 64 << 20
+#: Bits left out of the hash of two words or more. The 40 that stay tell the n-grams of one shard
+#: apart, and shards keep their size, so an unseen n-gram is taken for a seen one about once in
+#: 100,000 times however large the text is. Single words keep all 64 bits.
+SPARED_BITS = 24
+
+# What is known of an n-gram: how often it occurs, its Kneser-Ney count, and of what follows it the
+# sum of these counts and how many of them are 1, 2 and more. The longest have the first only.
+_WIDTH = 6
+_ONCE = np.array([1, 1, 1, 1, 0, 0], float)
 
-_BLOB = "table int, shard int, keys binary, counts binary"
+_BLOB = "shard int, keys binary, sums binary"
+_TALLY = "shard int, tally array<long>"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -47,58 +62,189 @@ def _unpack(blob: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstd.ZstdDecompressor().decompress(blob), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(shards)).astype(np.int32)
+def _number(length: int) -> type:
+    """Word counts are exact; of longer n-grams seven digits are enough."""
+    return np.float64 if length == 1 else np.float32
+
 
+def _spared(length: int) -> int:
+    return 0 if length == 1 else SPARED_BITS
 
-def _blobs(table: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple]:
-    """Sorted keys with their rows of counts, one blob for each shard."""
-    shard = _shard(keys, shards)
+
+def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of each shard's hashes, in their order."""
+    shard = (mix(hashes) % np.uint64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-        if a < b:
-            own = order[a:b]
-            yield table, i, _pack(np.diff(keys[own], prepend=np.uint64(0))), _pack(counts[own].astype(np.uint64).ravel())
+    for i in np.flatnonzero(np.diff(cuts)):
+        yield int(i), order[cuts[i] : cuts[i + 1]]
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sums of their rows of values."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[at], np.add.reduceat(values[order], at, axis=0, dtype=np.float64)
 
 
-def _batch(rows: list[tuple]) -> pa.Table:
-    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
-    columns = zip(*rows, strict=True) if rows else [()] * 4
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["table", "shard", "keys", "counts"])
+class Tokens(NamedTuple):
+    """Texts as one start, their words and one end; grams[k - 1] holds the hash of the k words that end at each place."""
 
+    grams: list[np.ndarray]
+    place: np.ndarray  # -1 at a start, then from 0
+    first: np.ndarray  # where each text's start is, plus the end of all
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens, each text's words and one end, of the token before each, and where each text begins."""
+
+def tokenize(texts: pa.Array, order: int) -> Tokens:
+    """Words, A to Z in lower case, with as many starts before them as the longest n-grams need."""
     words = split_words(texts, fold_case=True)
-    first = words.first + np.arange(len(words.first))
-    tokens = np.full(first[-1], END)
-    inner = np.ones(len(tokens), bool)
+    size = np.diff(words.first) + order
+    first = np.append(0, np.cumsum(size))
+    place = np.arange(first[-1]) - np.repeat(first[:-1] + order - 1, size)
+    tokens = np.full(first[-1], START)
+    inner = place >= 0
     inner[first[1:] - 1] = False
     tokens[inner] = words.hashes()
-    before = np.append(START, tokens[:-1])
-    before[first[:-1]] = START
-    return tokens, before, first
+    tokens[first[1:] - 1] = END
+    grams = [tokens]
+    for k in range(1, order):
+        grams.append(mix(grams[-1] * np.uint64(0x9E3779B97F4A7C15) + np.roll(tokens, k)))
+    kept = place >= -1
+    return Tokens([g[kept] for g in grams], place[kept], first - np.arange(len(first)) * (order - 2))
+
+
+class Model(NamedTuple):
+    """Where the arrays are, and the totals of the training text; discounts[k - 1] is for n-grams of k words."""
+
+    folder: str
+    shards: int
+    order: int
+    tokens: int = 0
+    words: int = 0
+    word_total: int = 0
+    discounts: tuple[tuple[float, float, float], ...] = ()
+    spare: float = 1.0
+
+
+class Arrays:
+    """A model's files, mapped when first needed."""
+
+    def __init__(self, model: Model):
+        self.model, self.maps = model, {}
+        self.files, self.path = fs.FileSystem.from_uri(model.folder)
+
+    def width(self, length: int) -> int:
+        return 1 if length == self.model.order else _WIDTH
+
+    def _bytes(self, name: str) -> np.ndarray | None:
+        path = f"{self.path}/{name}"
+        if not self.files.get_file_info(path).size:  # missing: no n-gram fell into this shard
+            return None
+        if isinstance(self.files, fs.LocalFileSystem):
+            return np.memmap(path, np.uint8, "r")
+        with tempfile.NamedTemporaryFile() as copy:  # a store that cannot be mapped: a copy that vanishes with the mapping
+            with self.files.open_input_stream(path) as source:
+                while block := source.read(1 << 24):
+                    copy.write(block)
+            copy.flush()
+            return np.memmap(copy.name, np.uint8, "r")
+
+    def shard(self, length: int, shard: int) -> list[np.ndarray] | None:
+        """Values of the n-grams seen more than once, then upper and lower parts of their keys and of those seen once."""
+        if (length, shard) not in self.maps:
+            data = self._bytes(f"{length}-{shard}")
+            if data is not None:
+                many, once = data[:16].view(np.int64)
+                low = np.uint32 if length == 1 else np.uint8
+                parts, at = [], 16
+                for n, kind in ((many * self.width(length), _number(length)), (many, np.uint32), (once, np.uint32), (many, low), (once, low)):
+                    parts.append(data[at : (at := at + int(n) * np.dtype(kind).itemsize)].view(kind))
+                data = [parts[0].reshape(-1, self.width(length)), parts[1], parts[3], parts[2], parts[4]]
+            self.maps[length, shard] = data
+        return self.maps[length, shard]
+
+    def look_up(self, length: int, hashes: np.ndarray) -> np.ndarray:
+        """What is known of each n-gram, zeros where it was never seen."""
+        distinct, back = np.unique(hashes, return_inverse=True)
+        out = np.zeros((len(distinct), self.width(length)))
+        for i, own in _by_shard(distinct, self.model.shards):
+            if (parts := self.shard(length, i)) is None:
+                continue
+            values, *keys = parts
+            high, low = _split(distinct[own] >> np.uint64(_spared(length)), length)
+            at = _find(*keys[:2], high, low)
+            out[own[at >= 0]] = values[at[at >= 0]]
+            rest = np.flatnonzero(at < 0)
+            out[own[rest[_find(*keys[2:], high[rest], low[rest]) >= 0]]] = _ONCE[: out.shape[1]]
+        return out[back]
+
 
+def _split(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The upper 32 bits of keys and the rest."""
+    return (keys >> np.uint64(32 - _spared(length))).astype(np.uint32), keys.astype(np.uint32 if length == 1 else np.uint8)
 
-def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return before & np.uint64(0xFFFFFFFF00000000) | tokens >> np.uint64(32)
 
+def _find(high: np.ndarray, low: np.ndarray, wanted_high: np.ndarray, wanted_low: np.ndarray) -> np.ndarray:
+    """Where each wanted key is, or -1; keys are in order of their upper part."""
+    found = np.full(len(wanted_high), -1)
+    at = np.searchsorted(high, wanted_high)
+    left = np.arange(len(at))
+    while len(left := left[at[left] < len(high)]):  # keys with the same upper part lie side by side
+        left = left[high[at[left]] == wanted_high[left]]
+        hit = low[at[left]] == wanted_low[left]
+        found[left[hit]] = at[left[hit]]
+        left = left[~hit]
+        at[left] += 1
+    return found
 
-def _count(shards: int):
+
+def _observed(arrays: Arrays, length: int, text: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all n-grams of a length, and what each occurrence adds to what is known of them."""
+    real = text.place >= 0
+    if length == arrays.model.order:
+        return text.grams[length - 1][real], np.ones((int(real.sum()), 1), np.float32)
+    longer = np.zeros((len(real), 2))
+    longer[real] = arrays.look_up(length + 1, text.grams[length][real])[:, [0, 0 if length + 1 == arrays.model.order else 1]]
+    share = np.divide(1.0, longer[:, 0], out=np.zeros(len(real)), where=longer[:, 0] > 0)
+    count = longer[:, 1]
+    values = np.zeros((len(real), _WIDTH), _number(length))
+    values[:, 0] = real
+    values[:, 1] = np.where(text.place < length - 1, real, share)  # nothing stands before a start: count occurrences
+    for column, amount in enumerate((count, count == 1, count == 2, count >= 3), 2):
+        values[:-1, column] = (share * amount)[1:]
+    return text.grams[length - 1], values
+
+
+_open: dict[Model, Arrays] = {}
+
+
+def _arrays(model: Model) -> Arrays:
+    """A worker serves many tasks, which share the mapped files of one step."""
+    if model not in _open:
+        _open.clear()
+        _open[model] = Arrays(model)
+    return _open[model]
+
+
+def _count(model: Model, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for table in (0, 1):
-                keys, counts = np.unique(np.concatenate([x[table] for x in held]), return_counts=True)
-                yield from _batch(list(_blobs(table, keys, counts, shards))).to_batches()
+            hashes, values = _summed(np.concatenate([h for h, _ in held]), np.concatenate([v for _, v in held]))
             held.clear()
+            for shard, own in _by_shard(hashes, model.shards):
+                keys = hashes[own] >> np.uint64(_spared(length))
+                sums = values[own].astype(_number(length)).ravel()
+                blobs = [[shard], [_pack(np.diff(keys, prepend=np.uint64(0)))], [_pack(sums)]]
+                yield pa.RecordBatch.from_arrays([pa.array(b, t) for b, t in zip(blobs, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["shard", "keys", "sums"])
 
         for batch in pieces(batches, "text"):
-            tokens, before, _ = _tokens(batch.column("text"))
-            held.append((tokens, _pairs(before, tokens)))
-            if sum(len(t) for t, _ in held) >= BUFFER:
+            if batch.num_rows:
+                hashes, values = _summed(*_observed(_arrays(model), length, tokenize(batch.column("text"), model.order)))
+                held.append((hashes, values.astype(_number(length))))
+            if sum(len(h) for h, _ in held) >= BUFFER:
                 yield from flush()
         if held:
             yield from flush()
@@ -106,72 +252,33 @@ def _count(shards: int):
     return run
 
 
-def _merged(group: pa.Table, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of all blobs in order, and the sums of their counts."""
-    keys = np.concatenate([np.cumsum(_unpack(b.as_py(), np.uint64), dtype=np.uint64) for b in group.column("keys")])
-    counts = np.concatenate([_unpack(b.as_py(), np.uint64).reshape(-1, width) for b in group.column("counts")])
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[at], np.add.reduceat(counts[order], at)
-
-
-def _write(folder: str, name: str, values: np.ndarray) -> None:
+def _write(folder: str, name: str, parts: list[np.ndarray]) -> None:
     """Write under another name first, so that a repeated or stopped task leaves whole files only."""
     files, path = fs.FileSystem.from_uri(folder)
     part = f"{path}/.{name}-{uuid.uuid4().hex}"
     with files.open_output_stream(part) as out:
-        out.write(np.ascontiguousarray(values).tobytes())
+        for values in parts:
+            out.write(np.ascontiguousarray(values).tobytes())
     files.move(part, f"{path}/{name}")
 
 
-def _tallies(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4, how many there are, and their sum."""
-    return [*(int((counts == k).sum()) for k in (1, 2, 3, 4)), len(counts), int(counts.sum())]
-
-
-def _merge(folder: str, shards: int):
-    """Store a shard; pairs pass on, for each word, its part in them: after how many words it stands, and what follows it."""
-
-    def run(group: pa.Table) -> pa.Table:
-        table, shard = group.column("table")[0].as_py(), group.column("shard")[0].as_py()
-        keys, counts = _merged(group)
-        counts = counts[:, 0]
-        rows = [(2 + table, -1, np.array(_tallies(counts), np.int64).tobytes(), b"")]
-        if table == 0:
-            _write(folder, f"words-{shard}", keys)
-            _write(folder, f"word-counts-{shard}", counts)
-            return _batch(rows)
-        once = counts == 1
-        _write(folder, f"single-{shard}", keys[once])
-        _write(folder, f"pairs-{shard}", keys[~once])
-        _write(folder, f"pair-counts-{shard}", counts[~once])
-        low = np.uint64(0xFFFFFFFF)
-        last, times = np.unique(keys & low, return_counts=True)
-        context = keys >> np.uint64(32)
-        at = np.flatnonzero(np.diff(context, prepend=~context[:1]))
-        follow = np.stack([counts, counts == 1, counts == 2, counts >= 3], axis=1).astype(np.uint64)
-        ids = np.concatenate([last, context[at]])
-        parts = np.zeros((len(ids), 5), np.uint64)
-        parts[: len(last), 0] = times
-        parts[len(last) :, 1:] = np.add.reduceat(follow, at)
-        order = np.argsort(ids, kind="stable")
-        return _batch(rows + list(_blobs(4, ids[order], parts[order], shards)))
-
-    return run
-
+def _merge(model: Model, length: int):
+    """Store a shard. Returns how many Kneser-Ney counts are 1, 2, 3 and 4, how many there are, their sum, and all occurrences."""
+    width = 1 if length == model.order else _WIDTH
 
-def _finish(folder: str):
     def run(group: pa.Table) -> pa.Table:
-        table, shard = group.column("table")[0].as_py(), group.column("shard")[0].as_py()
-        if table < 4:
-            total = sum(np.frombuffer(b.as_py(), np.int64) for b in group.column("keys"))
-            return _batch([(table, -1, total.tobytes(), b"")])
-        ids, parts = _merged(group, 5)
-        _write(folder, f"ids-{shard}", ids.astype(np.uint32))
-        _write(folder, f"parts-{shard}", parts)
-        seen = parts[:, 0]
-        return _batch([(4, shard, np.array(_tallies(seen[seen > 0]), np.int64).tobytes(), b"")])
+        shard = group.column("shard")[0].as_py()
+        keys = np.concatenate([np.cumsum(_unpack(b.as_py(), np.uint64), dtype=np.uint64) for b in group.column("keys")])
+        sums = np.concatenate([_unpack(b.as_py(), _number(length)).reshape(-1, width) for b in group.column("sums")])
+        keys, sums = _summed(keys, sums)
+        sums = np.rint(sums)
+        once = sums[:, 0] == 1
+        (high, low), (high_once, low_once) = _split(keys[~once], length), _split(keys[once], length)
+        sizes = np.array([len(high), len(high_once)], np.int64)
+        _write(model.folder, f"{length}-{shard}", [sizes, sums[~once].astype(_number(length)), high, high_once, low, low_once])
+        count = sums[:, min(1, width - 1)]
+        tally = [*(int((count == k).sum()) for k in (1, 2, 3, 4)), int((count > 0).sum()), int(count.sum()), int(sums[:, 0].sum())]
+        return pa.table({"shard": pa.array([shard], pa.int32()), "tally": pa.array([tally], pa.list_(pa.int64()))})
 
     return run
 
@@ -186,115 +293,70 @@ def discounts(tallies: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1))
 
 
-class Model(NamedTuple):
-    """Where the arrays are, and the totals of the training text."""
-
-    folder: str
-    shards: int
-    tokens: int
-    words: int
-    pairs: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
-    spare: float
-
-
-def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Model:
+def train(docs: DataFrame, text: str = "text", folder: str | None = None, order: int = ORDER) -> Model:
     """Count all texts and write the model under ``folder``, by default a new one in the shared checkpoint folder.
 
     A text is its words, A to Z in lower case, and one end; null counts as empty.
+    ``order`` is the length of the longest n-grams, 2 or more.
     """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     spark = docs.sparkSession
     folder = folder or new_run_dir(spark, "ngram-model")
-    files, path = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
-    files.create_dir(path, recursive=True)
     folder = folder if ":" in folder else f"file://{folder}"
+    files, path = fs.FileSystem.from_uri(folder)
+    files.create_dir(path, recursive=True)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_TEXT + 1)
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(_count(shards), _BLOB)
-    merged = counted.groupBy("table", "shard").applyInArrow(_merge(folder, shards), _BLOB)
-    totals = {2: np.zeros(6, int), 3: np.zeros(6, int), 4: np.zeros(6, int)}
-    for row in merged.groupBy("table", "shard").applyInArrow(_finish(folder), _BLOB).collect():  # a few numbers for each shard
-        totals[row.table] = totals[row.table] + np.frombuffer(row["keys"], np.int64)
-    words, pairs, seen = (list(map(int, totals[k])) for k in (2, 3, 4))
-    own = discounts(seen)
-    spare = own[0] * seen[0] + own[1] * seen[1] + own[2] * (seen[4] - seen[0] - seen[1])
-    return Model(folder, shards, words[5], words[4], pairs[4], discounts(pairs), own, spare / max(pairs[4], 1))
-
-
-class Arrays:
-    """A model's files, mapped when first needed."""
-
-    def __init__(self, model: Model):
-        self.model, self.maps = model, {}
-        self.files, self.path = fs.FileSystem.from_uri(model.folder)
-
-    def map(self, name: str, kind: type) -> np.ndarray:
-        if name not in self.maps:
-            path = f"{self.path}/{name}"
-            info = self.files.get_file_info(path)
-            if not info.size:  # missing: no key fell into this shard
-                self.maps[name] = np.zeros(0, kind)
-            elif isinstance(self.files, fs.LocalFileSystem):
-                self.maps[name] = np.memmap(path, kind, "r")
-            else:  # a store that cannot be mapped: a copy that vanishes with the mapping
-                with tempfile.NamedTemporaryFile() as copy:
-                    with self.files.open_input_stream(path) as source:
-                        while block := source.read(1 << 24):
-                            copy.write(block)
-                    copy.flush()
-                    self.maps[name] = np.memmap(copy.name, kind, "r")
-        return self.maps[name]
-
-    def look_up(self, wanted: np.ndarray, keys: str, values: str | None, width: int = 1) -> np.ndarray:
-        """Rows of values of the wanted keys, zeros where absent; without values, 1 where present."""
-        distinct, back = np.unique(wanted, return_inverse=True)
-        shard = _shard(distinct.astype(np.uint64), self.model.shards)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
-        out = np.zeros((len(distinct), width), np.int64)
-        for i in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[i] : cuts[i + 1]]
-            known = self.map(f"{keys}-{i}", wanted.dtype.type)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, distinct[own]), len(known) - 1)
-                hit = known[at] == distinct[own]
-                out[own[hit]] = self.map(f"{values}-{i}", np.uint64).reshape(-1, width)[at[hit]] if values else 1
-        return out[back]
-
-
-def _discount(counts: np.ndarray, by: tuple[float, float, float]) -> np.ndarray:
-    return np.array([0.0, *by])[np.minimum(counts, 3)]
-
-
-def token_scores(arrays: Arrays, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Training count of each token, and its log10 probability after the token before it."""
-    model = arrays.model
-    count = arrays.look_up(tokens, "words", "word-counts")[:, 0]
-    ids = arrays.look_up((tokens >> np.uint64(32)).astype(np.uint32), "ids", "parts", 5)[:, 0]
-    context = arrays.look_up((before >> np.uint64(32)).astype(np.uint32), "ids", "parts", 5)[:, 1:]
-    pairs = _pairs(before, tokens)
-    pair = arrays.look_up(pairs, "pairs", "pair-counts")[:, 0] + arrays.look_up(pairs, "single", None)[:, 0]
-    lower = (ids - _discount(ids, model.word_discounts)) / max(model.pairs, 1) + model.spare / (model.words + 1)
-    total = np.maximum(context[:, 0], 1)
-    spare = np.where(context[:, 0] > 0, context[:, 1:] @ np.array(model.pair_discounts) / total, 1.0)
-    return count, np.log10((pair - _discount(pair, model.pair_discounts)) / total + spare * lower)
-
-
-_open: dict[str, Arrays] = {}
+    model = Model(folder, shards, order)
+    texts, found = docs.select(F.col(text).alias("text")), []
+    for length in range(order, 0, -1):
+        merged = texts.mapInArrow(_count(model, length), _BLOB).groupBy("shard").applyInArrow(_merge(model, length), _TALLY)
+        sums = [F.sum(F.col("tally")[i]) for i in range(7)]
+        tally = [n or 0 for n in merged.agg(*sums).first()]
+        found.insert(0, discounts(tally))
+    ones, twos, *_, words, total, tokens = tally
+    spare = found[0][0] * ones + found[0][1] * twos + found[0][2] * (words - ones - twos)
+    return model._replace(
+        tokens=tokens, words=words, word_total=total, discounts=tuple(found), spare=spare / total if total else 1.0
+    )
+
+
+def _discounted(counts: np.ndarray, by: tuple[float, float, float]) -> np.ndarray:
+    return counts - np.array([0.0, *by])[np.minimum(counts, 3).astype(int)]
+
+
+def token_scores(arrays: Arrays, text: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Training count of each token, and its log10 probability after the tokens before it; both are 0 at starts."""
+    model, real = arrays.model, np.flatnonzero(text.place >= 0)
+    known = arrays.look_up(1, text.grams[0])
+    count = known[:, 0]
+    chance = _discounted(known[real, 1], model.discounts[0]) / max(model.word_total, 1) + model.spare / (model.words + 1)
+    for length in range(2, model.order + 1):
+        before = known[real - 1, 2:]
+        if length < model.order:
+            known = arrays.look_up(length, text.grams[length - 1])
+            own = known[real, 1]
+        else:
+            own = arrays.look_up(length, text.grams[length - 1][real])[:, 0]
+        total = np.maximum(before[:, 0], 1)
+        spare = np.where(before[:, 0] > 0, before[:, 1:] @ np.array(model.discounts[length - 1]) / total, 1.0)
+        chance = _discounted(own, model.discounts[length - 1]) / total + spare * chance
+    score = np.zeros(len(text.place))
+    score[real] = np.log10(chance)
+    return count * (text.place >= 0), score
 
 
 def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if model.folder not in _open:  # a worker serves many tasks
-            _open.clear()
-            _open[model.folder] = Arrays(model)
-        for batch in pieces(batches, "text", 4 << 20):
-            tokens, before, first = _tokens(batch.column("text"))
-            count, score = token_scores(_open[model.folder], tokens, before)
-            base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
-            at = first[:-1]
-            sums = [np.diff(first), np.add.reduceat((count > 0).astype(np.int64), at), np.add.reduceat(base, at), np.add.reduceat(score, at)]
+        for batch in pieces(batches, "text"):
+            if not batch.num_rows:
+                continue
+            text = tokenize(batch.column("text"), model.order)
+            count, score = token_scores(_arrays(model), text)
+            base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1))) * (text.place >= 0)
+            at = text.first[:-1]
+            sums = [np.diff(text.first) - 1, np.add.reduceat((count > 0).astype(np.int64), at), np.add.reduceat(base, at), np.add.reduceat(score, at)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"]
             )

@@ -88,7 +88,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of every document under a bigram model of nine tenths of them."""
+    """Log probability of every document under a trigram model of nine tenths of them."""
     fold, docs = _remainder(10), _table(spark, folder, "documents")
     model = ngram_model.train(docs.where(fold != 0))
     return ngram_model.score_texts(docs, model).select(

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakescope.llm.decontamination import best_match, budget, find_items, normal_words
 from lakescope.llm.license_scan import find_licenses
-from lakescope.llm.ngram_model import END, START, Arrays, score_texts, token_scores, train
+from lakescope.llm.ngram_model import discounts, score_texts, train
 from lakescope.llm.quality_rules import fit_rules, keep_good, score_quality
 from lakescope.llm.toxicity import evidence, fold, learn_lexicon, score_toxicity
 
@@ -67,7 +67,7 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert got == {(0, 0): (0, 1), (2, 1): (0, 2), (3, 1): (1, 0), (4, 2): (0, 3)}
 
 
-def test_model_is_a_distribution_and_beats_word_frequencies(spark, scratch):
+def test_model_beats_word_frequencies(spark, scratch):
     rng = random.Random(8)
     phrases = [prose(i, 6, 60) for i in range(40)]
     texts = [" ".join(w for _ in range(12) for w in rng.choice(phrases)) for _ in range(200)]
@@ -82,17 +82,52 @@ def test_model_is_a_distribution_and_beats_word_frequencies(spark, scratch):
         assert (rows[i].n_tokens, rows[i].n_known) == (len(own), sum(t in count for t in own))
         assert rows[i].base_score == pytest.approx(base)
     assert sum(rows[i].score for i in range(150, 200)) > 0.7 * sum(rows[i].base_score for i in range(150, 200))
-    import numpy as np
-    import pyarrow as pa
 
-    from lakescope.llm.words import split_words
 
-    known = [w for w in count if w != "\n"]
-    tokens = np.append(split_words(pa.array([" ".join(known)])).hashes(), END)
-    for before in (START, tokens[0], tokens[5], np.uint64(12345)):  # after any word, all words and one unknown add up to 1
-        all_tokens = np.append(tokens, np.uint64(999))
-        _, score = token_scores(Arrays(model), all_tokens, np.full(len(all_tokens), before))
-        assert (10**score).sum() == pytest.approx(1)
+def kneser_ney(texts, order):
+    """Modified Kneser-Ney by its definition: the probability of a word after a history, and all known words."""
+    grams = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        tokens = ["<s>"] * (order - 1) + [*words(text, True), "\n"]
+        for k in range(1, order + 1):
+            grams[k].update(tuple(tokens[i - k + 1 : i + 1]) for i in range(order - 1, len(tokens)))
+    adjusted = [Counter() for _ in range(order)] + [grams[order]]
+    for k in range(1, order):
+        adjusted[k].update(g[1:] for g in grams[k + 1] if g[1] != "<s>")
+        adjusted[k].update({g: n for g, n in grams[k].items() if g[0] == "<s>"})
+    take = [None] + [(0.0, *discounts([sum(n == j for n in a.values()) for j in (1, 2, 3, 4)])) for a in adjusted[1:]]
+    follow = [defaultdict(list) for _ in range(order + 1)]
+    for k in range(1, order + 1):
+        for g, n in adjusted[k].items():
+            follow[k][g[:-1]].append(n)
+
+    def chance(history, word):
+        k = len(history) + 1
+        lower = chance(history[1:], word) if history else 1 / (len(grams[1]) + 1)
+        if not (counts := follow[k].get(history)):
+            return lower
+        n = adjusted[k][*history, word]
+        return (n - take[k][min(n, 3)] + sum(take[k][min(c, 3)] for c in counts) * lower) / sum(counts)
+
+    return chance, [g[0] for g in grams[1]]
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_the_definition(spark, scratch, order):
+    rng = random.Random(order)
+    phrases = [prose(i, 6, 60) for i in range(12)]
+    texts = [" ".join(w for _ in range(5) for w in rng.choice(phrases)) for _ in range(60)]
+    seen = [*texts[:40], None, "", "word", texts[0]]
+    chance, known = kneser_ney(seen, order)
+    model = train(frame(spark, seen).repartition(5), folder=f"{scratch}/model-{order}", order=order)
+    scored = [*texts, *odd_texts()]
+    rows = {r.doc_id: r.score for r in score_texts(frame(spark, scored), model).collect()}
+    for i, text in enumerate(scored):
+        tokens = ["<s>"] * (order - 1) + [*words(text, True), "\n"]
+        own = sum(math.log10(chance(tuple(tokens[j - order + 1 : j]), tokens[j])) for j in range(order - 1, len(tokens)))
+        assert rows[i] == pytest.approx(own, rel=1e-6)
+    for history in (["<s>"] * order, texts[0].split(), ["never", "seen", "before"]):  # all known words and one unknown
+        assert sum(chance(tuple(history[:order][1:]), w) for w in [*known, "unheard"]) == pytest.approx(1)
 
 
 def test_quality_rules_hold_on_unseen_documents(spark):
