@@ -150,18 +150,19 @@ class Arrays:
             copy.flush()
             return np.memmap(copy.name, np.uint8, "r")
 
-    def shard(self, length: int, shard: int) -> list[np.ndarray] | None:
-        """Values of the n-grams seen more than once, then upper and lower parts of their keys and of those seen once."""
+    def shard(self, length: int, shard: int) -> list[tuple[np.ndarray, ...]]:
+        """Upper and lower parts of keys with their values: n-grams seen once, those with small values, and the others."""
         if (length, shard) not in self.maps:
-            data = self._bytes(f"{length}-{shard}")
+            data, parts = self._bytes(f"{length}-{shard}"), []
             if data is not None:
-                many, once = data[:16].view(np.int64)
-                low = np.uint32 if length == 1 else np.uint8
-                parts, at = [], 16
-                for n, kind in ((many * self.width(length), _number(length)), (many, np.uint32), (once, np.uint32), (many, low), (once, low)):
-                    parts.append(data[at : (at := at + int(n) * np.dtype(kind).itemsize)].view(kind))
-                data = [parts[0].reshape(-1, self.width(length)), parts[1], parts[3], parts[2], parts[4]]
-            self.maps[length, shard] = data
+                at, (once, small, large) = 24, data[:24].view(np.int64).tolist()
+                width, low = self.width(length), np.uint32 if length == 1 else np.uint8
+                sizes = [large * width, once, small, large, once, small, large, small * width]
+                for n, kind in zip(sizes, [_number(length), *[np.uint32] * 3, *[low] * 3, np.uint8], strict=True):
+                    parts.append(data[at : (at := at + n * np.dtype(kind).itemsize)].view(kind))
+                values = [np.broadcast_to(_ONCE[:width], (once, width)), parts[7].reshape(-1, width), parts[0].reshape(-1, width)]
+                parts = list(zip(parts[1:4], parts[4:7], values, strict=True))
+            self.maps[length, shard] = parts
         return self.maps[length, shard]
 
     def look_up(self, length: int, hashes: np.ndarray) -> np.ndarray:
@@ -169,14 +170,12 @@ class Arrays:
         distinct, back = np.unique(hashes, return_inverse=True)
         out = np.zeros((len(distinct), self.width(length)))
         for i, own in _by_shard(distinct, self.model.shards):
-            if (parts := self.shard(length, i)) is None:
-                continue
-            values, *keys = parts
             high, low = _split(distinct[own] >> np.uint64(_spared(length)), length)
-            at = _find(*keys[:2], high, low)
-            out[own[at >= 0]] = values[at[at >= 0]]
-            rest = np.flatnonzero(at < 0)
-            out[own[rest[_find(*keys[2:], high[rest], low[rest]) >= 0]]] = _ONCE[: out.shape[1]]
+            for known_high, known_low, values in self.shard(length, i):
+                at = _find(known_high, known_low, high, low)
+                hit = at >= 0
+                out[own[hit]] = values[at[hit]]
+                own, high, low = own[~hit], high[~hit], low[~hit]
         return out[back]
 
 
@@ -272,10 +271,11 @@ def _merge(model: Model, length: int):
         sums = np.concatenate([_unpack(b.as_py(), _number(length)).reshape(-1, width) for b in group.column("sums")])
         keys, sums = _summed(keys, sums)
         sums = np.rint(sums)
-        once = sums[:, 0] == 1
-        (high, low), (high_once, low_once) = _split(keys[~once], length), _split(keys[once], length)
-        sizes = np.array([len(high), len(high_once)], np.int64)
-        _write(model.folder, f"{length}-{shard}", [sizes, sums[~once].astype(_number(length)), high, high_once, low, low_once])
+        group_of = np.where(sums[:, 0] == 1, 0, np.where(sums.max(axis=1) < 256, 1, 2))
+        _, small, large = (sums[group_of == i] for i in range(3))
+        high, low = zip(*(_split(keys[group_of == i], length) for i in range(3)), strict=True)
+        sizes = np.array([len(h) for h in high], np.int64)
+        _write(model.folder, f"{length}-{shard}", [sizes, large.astype(_number(length)), *high, *low, small.astype(np.uint8)])
         count = sums[:, min(1, width - 1)]
         tally = [*(int((count == k).sum()) for k in (1, 2, 3, 4)), int((count > 0).sum()), int(count.sum()), int(sums[:, 0].sum())]
         return pa.table({"shard": pa.array([shard], pa.int32()), "tally": pa.array([tally], pa.list_(pa.int64()))})
