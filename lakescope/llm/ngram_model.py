@@ -35,7 +35,7 @@ START, END = np.uint64(0x5DEECE66D1234567), np.uint64(0xA3EC647659359ACD)
 #: Words in the longest n-grams.
 ORDER = 3
 #: Distinct n-grams held in memory before a task sends them on.
-BUFFER = 4_000_000
+BUFFER = 3_000_000
 #: Bytes of text whose counts one shard takes, about: a task holds a shard in memory to merge it.
 SHARD_TEXT = 64 << 20
 #: Bits left out of the hash of two words or more. The 40 that stay tell the n-grams of one shard
@@ -80,12 +80,15 @@ def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray
         yield int(i), order[cuts[i] : cuts[i + 1]]
 
 
-def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sums of their rows of values."""
+def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sums of their rows of values, taken one column at a time to save memory."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[at], np.add.reduceat(values[order], at, axis=0, dtype=np.float64)
+    sums = np.empty((len(at), values[0].shape[1]), values[0].dtype)
+    for i in range(sums.shape[1]):
+        sums[:, i] = np.add.reduceat(np.concatenate([v[:, i] for v in values])[order], at, dtype=np.float64)
+    return keys[at], sums
 
 
 class Tokens(NamedTuple):
@@ -231,18 +234,17 @@ def _count(model: Model, length: int):
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            hashes, values = _summed(np.concatenate([h for h, _ in held]), np.concatenate([v for _, v in held]))
+            hashes, values = _summed(np.concatenate([h for h, _ in held]), [v for _, v in held])
             held.clear()
             for shard, own in _by_shard(hashes, model.shards):
                 keys = hashes[own] >> np.uint64(_spared(length))
-                sums = values[own].astype(_number(length)).ravel()
-                blobs = [[shard], [_pack(np.diff(keys, prepend=np.uint64(0)))], [_pack(sums)]]
+                blobs = [[shard], [_pack(np.diff(keys, prepend=np.uint64(0)))], [_pack(values[own].ravel())]]
                 yield pa.RecordBatch.from_arrays([pa.array(b, t) for b, t in zip(blobs, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["shard", "keys", "sums"])
 
         for batch in pieces(batches, "text"):
             if batch.num_rows:
-                hashes, values = _summed(*_observed(_arrays(model), length, tokenize(batch.column("text"), model.order)))
-                held.append((hashes, values.astype(_number(length))))
+                hashes, values = _observed(_arrays(model), length, tokenize(batch.column("text"), model.order))
+                held.append(_summed(hashes, [values]))
             if sum(len(h) for h, _ in held) >= BUFFER:
                 yield from flush()
         if held:
@@ -268,16 +270,15 @@ def _merge(model: Model, length: int):
     def run(group: pa.Table) -> pa.Table:
         shard = group.column("shard")[0].as_py()
         keys = np.concatenate([np.cumsum(_unpack(b.as_py(), np.uint64), dtype=np.uint64) for b in group.column("keys")])
-        sums = np.concatenate([_unpack(b.as_py(), _number(length)).reshape(-1, width) for b in group.column("sums")])
-        keys, sums = _summed(keys, sums)
-        sums = np.rint(sums)
+        keys, sums = _summed(keys, [_unpack(b.as_py(), _number(length)).reshape(-1, width) for b in group.column("sums")])
+        np.rint(sums, out=sums)
         group_of = np.where(sums[:, 0] == 1, 0, np.where(sums.max(axis=1) < 256, 1, 2))
         _, small, large = (sums[group_of == i] for i in range(3))
         high, low = zip(*(_split(keys[group_of == i], length) for i in range(3)), strict=True)
         sizes = np.array([len(h) for h in high], np.int64)
-        _write(model.folder, f"{length}-{shard}", [sizes, large.astype(_number(length)), *high, *low, small.astype(np.uint8)])
+        _write(model.folder, f"{length}-{shard}", [sizes, large, *high, *low, small.astype(np.uint8)])
         count = sums[:, min(1, width - 1)]
-        tally = [*(int((count == k).sum()) for k in (1, 2, 3, 4)), int((count > 0).sum()), int(count.sum()), int(sums[:, 0].sum())]
+        tally = [*(int((count == k).sum()) for k in (1, 2, 3, 4)), int((count > 0).sum()), *(int(n.sum(dtype=np.float64)) for n in (count, sums[:, 0]))]
         return pa.table({"shard": pa.array([shard], pa.int32()), "tally": pa.array([tally], pa.list_(pa.int64()))})
 
     return run
