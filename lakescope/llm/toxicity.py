@@ -30,10 +30,15 @@ FIT_ROWS = 10_000
 #: Letters in the shortest and longest word beginning that can be a term.
 STEM = (4, 9)
 
-# Cyrillic and Greek letters that look like Latin ones.
-_LOOKS = str.maketrans("аеорсухіјѕԁӏһкмтвнαοερτνικυχ", "aeopcyxijsdlhkmtbhaoeptvikux")
+# Cyrillic, Greek and further Latin letters that look like plain Latin ones.
+_LOOKS = str.maketrans(
+    "аеорсухіјѕԁӏһкмтвнгпь" + "αοερτνικυχσβγημω" + "øłđħıɑɡ",
+    "aeopcyxijsdlhkmtbhrnb" + "aoeptvikuxobynuw" + "oldhiag",
+)
 _DIGITS = str.maketrans("013457", "oieast")
 _INVISIBLE = re.compile("[­​-‏⁠﻿]")
+# Accents, strokes and enclosing signs that combine with the letter before them.
+_MARKS = re.compile(r"[\u0300-\u036f\u0483-\u0489\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff]")
 _SIGN = re.compile(r"(?<![^\W_])[$@](?=[^\W\d_])|(?<=[^\W_])[$@!](?=[^\W_])")
 _WORD = re.compile(r"[^\W_]+")
 _MIXED = re.compile(r"[^\W_]*[013457][^\W_]*")
@@ -45,10 +50,11 @@ def _letters(match: re.Match) -> str:
 
 
 def fold(text: str | None) -> str:
-    """Lower-case words between single spaces, with look-alikes and digits in words as plain letters."""
+    """Lower-case words between single spaces, with accented letters, look-alikes and digits in words as plain letters."""
     text = text or ""
     if not text.isascii():
-        text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
+        text = _INVISIBLE.sub("", _MARKS.sub("", unicodedata.normalize("NFKD", text)))
+        text = unicodedata.normalize("NFC", text)  # puts letters of other scripts together again
     text = text.lower()
     if not text.isascii():
         text = text.translate(_LOOKS)

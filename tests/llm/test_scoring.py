@@ -163,6 +163,16 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
     assert not nothing.weights and evidence(nothing.automaton(), fold("blorgo")) == 0
 
 
+@pytest.mark.parametrize("text", ["blörgo", "BLÖRGO", "blσrgo", "bl\u0336o\u0336rgo", "bløгɡo", "ｂｌｏｒｇｏ", "b\u200blorgo", "bl0rg0"])
+def test_disguised_letters_are_folded(text):
+    assert fold(f"you {text}!") == " you blorgo "
+
+
+def test_folding_keeps_other_scripts_and_numbers():
+    assert fold("한국어 日本語 1047 naïve") == " 한국어 日本語 1047 naive "
+    assert fold(None) == fold(" \t") == "  "
+
+
 def test_license_wording_decides(spark):
     texts = [
         "Some text.\nLicensed under CC BY-NC 4.0.\nMore text.",
