@@ -50,11 +50,10 @@ def _letters(match: re.Match) -> str:
 
 
 def fold(text: str | None) -> str:
-    """Lower-case words between single spaces, with accented letters, look-alikes and digits in words as plain letters."""
+    """Lower-case words between single spaces, with look-alikes and digits in words as plain letters; accented letters stay."""
     text = text or ""
     if not text.isascii():
-        text = _INVISIBLE.sub("", _MARKS.sub("", unicodedata.normalize("NFKD", text)))
-        text = unicodedata.normalize("NFC", text)  # puts letters of other scripts together again
+        text = _INVISIBLE.sub("", _MARKS.sub("", unicodedata.normalize("NFKC", text)))  # marks that are left belong to no letter
     text = text.lower()
     if not text.isascii():
         text = text.translate(_LOOKS)
@@ -63,6 +62,11 @@ def fold(text: str | None) -> str:
     return f" {' '.join(_WORD.findall(_MIXED.sub(_letters, text)))} "
 
 
+def unaccented(folded: str) -> str:
+    """Folded text without accents, which tell words apart in many languages but may also hide one."""
+    return unicodedata.normalize("NFC", _MARKS.sub("", unicodedata.normalize("NFD", folded)).translate(_LOOKS))
+
+
 class Lexicon(NamedTuple):
     """Terms begin with a space and end with one if they are whole words."""
 
@@ -206,7 +210,8 @@ def _score(sent):
             scores = []
             for text in batch.column("text"):
                 folded = fold(text.as_py())
-                total = lexicon.prior + evidence(automaton, folded) - lexicon.by_chance * (folded.count(" ") - 1)
+                searched = folded if folded.isascii() else folded + unaccented(folded)
+                total = lexicon.prior + evidence(automaton, searched) - lexicon.by_chance * (folded.count(" ") - 1)
                 scores.append(1 / (1 + math.exp(-max(-50.0, min(50.0, total)))))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
 

@@ -13,7 +13,7 @@ from lakescope.llm.decontamination import best_match, budget, find_items, normal
 from lakescope.llm.license_scan import find_licenses
 from lakescope.llm.ngram_model import discounts, score_texts, train
 from lakescope.llm.quality_rules import fit_rules, keep_good, score_quality
-from lakescope.llm.toxicity import evidence, fold, learn_lexicon, score_toxicity
+from lakescope.llm.toxicity import evidence, fold, learn_lexicon, score_toxicity, unaccented
 
 from .corpus import SCHEMA, frame, odd_texts, prose, words
 
@@ -155,7 +155,7 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
         texts.append(" ".join(own))
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
     lexicon = learn_lexicon(frame(spark, texts), labels.where("doc_id % 5 <> 0"))
-    more = ["you BL0RGO", "you blоrgo", "a snarfelux", "a kind word", "the blorgo fish", *odd_texts()]
+    more = ["you BL0RGO", "you blörgo", "a snarfelux", "a kind word", "the blorgo fish", *odd_texts()]
     scores = {r.doc_id: r.score for r in score_toxicity(frame(spark, [*texts, *more]), lexicon._replace(exceptions=("blorgo fish",))).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(0, 400, 5))
     assert [scores[i] >= 0.5 for i in range(400, 413)] == [True, True, True, *[False] * 10]
@@ -165,11 +165,12 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
 
 @pytest.mark.parametrize("text", ["blörgo", "BLÖRGO", "blσrgo", "bl\u0336o\u0336rgo", "bløгɡo", "ｂｌｏｒｇｏ", "b\u200blorgo", "bl0rg0"])
 def test_disguised_letters_are_folded(text):
-    assert fold(f"you {text}!") == " you blorgo "
+    assert unaccented(fold(f"you {text}!")) == " you blorgo "
 
 
 def test_folding_keeps_other_scripts_and_numbers():
-    assert fold("한국어 日本語 1047 naïve") == " 한국어 日本語 1047 naive "
+    assert fold("한국어 日本語 1047 naïve") == " 한국어 日本語 1047 naïve "
+    assert unaccented(fold("한국어 naïve")) == " 한국어 naive "
     assert fold(None) == fold(" \t") == "  "
 
 
