@@ -18,6 +18,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ ORDER = 3
 BUFFER = 3_000_000
 #: Bytes of text whose counts one shard takes, about: a task holds a shard in memory to merge it.
 SHARD_TEXT = 64 << 20
-#: Bits left out of the hash of two words or more. The 40 that stay tell the n-grams of one shard
+#: Bits left out of the key of two words or more. The 40 that stay tell the n-grams of one shard
 #: apart, and shards keep their size, so an unseen n-gram is taken for a seen one about once in
 #: 100,000 times however large the text is. Single words keep all 64 bits.
 SPARED_BITS = 24
@@ -46,7 +47,7 @@ SPARED_BITS = 24
 # What is known of an n-gram: how often it occurs, its Kneser-Ney count, and of what follows it the
 # sum of these counts and how many of them are 1, 2 and more. The longest have the first only.
 _WIDTH = 6
-_ONCE = np.array([1, 1, 1, 1, 0, 0], float)
+_ONCE = np.array([1, 1, 1, 1, 0, 0], np.uint8)
 
 _BLOB = "shard int, keys binary, sums binary"
 _TALLY = "shard int, tally array<long>"
@@ -71,26 +72,49 @@ def _spared(length: int) -> int:
     return 0 if length == 1 else SPARED_BITS
 
 
-def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The places of each shard's hashes, in their order."""
-    shard = (mix(hashes) % np.uint64(shards)).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    for i in np.flatnonzero(np.diff(cuts)):
-        yield int(i), order[cuts[i] : cuts[i + 1]]
+@lru_cache(maxsize=1)
+def _starts(shards: int) -> np.ndarray:
+    """The first hash of each shard: shards take equal ranges, so that hashes in order are grouped by shard."""
+    return np.array([-(-(i << 64) // shards) for i in range(shards)], np.uint64)
 
 
-def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sums of their rows of values, taken one column at a time to save memory."""
-    order = np.argsort(keys, kind="stable")
+def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Where each shard's hashes lie among hashes in order."""
+    cuts = np.append(np.searchsorted(hashes, _starts(shards)), len(hashes))
+    for i in np.flatnonzero(np.diff(cuts)).tolist():
+        yield i, slice(int(cuts[i]), int(cuts[i + 1]))
+
+
+def _keys(hashes: np.ndarray, shards: int, length: int) -> np.ndarray:
+    """Where in their shard's range hashes lie, as a fraction of 2^64 (the product drops the shard), less the spared bits."""
+    return hashes * np.uint64(shards) >> np.uint64(_spared(length))
+
+
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return new
+
+
+def _summed(keys: np.ndarray, values: list[np.ndarray], kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sums of their values, taken one column at a time to save memory."""
+    order = np.argsort(keys, kind=kind)
     keys = keys[order]
-    at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    sums = np.empty((len(at), values[0].shape[1]), values[0].dtype)
-    for i in range(sums.shape[1]):
-        sums[:, i] = np.add.reduceat(np.concatenate([v[:, i] for v in values])[order], at, dtype=np.float64)
+    at = np.flatnonzero(_changes(keys))
+    sums = np.empty((len(values[0]), len(at)), values[0].dtype)
+    for i in range(len(sums)):
+        sums[i] = np.add.reduceat(np.concatenate([v[i] for v in values])[order], at, dtype=np.float64)
     return keys[at], sums
 
 
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    at = np.flatnonzero(_changes(keys))
+    return keys[at], np.diff(at, append=len(keys)).astype(np.float32)[None]
+
+
 class Tokens(NamedTuple):
     """Texts as one start, their words and one end; grams[k - 1] holds the hash of the k words that end at each place."""
 
@@ -145,16 +169,16 @@ class Arrays:
         if not self.files.get_file_info(path).size:  # missing: no n-gram fell into this shard
             return None
         if isinstance(self.files, fs.LocalFileSystem):
-            return np.memmap(path, np.uint8, "r")
+            return np.asarray(np.memmap(path, np.uint8, "r"))
         with tempfile.NamedTemporaryFile() as copy:  # a store that cannot be mapped: a copy that vanishes with the mapping
             with self.files.open_input_stream(path) as source:
                 while block := source.read(1 << 24):
                     copy.write(block)
             copy.flush()
-            return np.memmap(copy.name, np.uint8, "r")
+            return np.asarray(np.memmap(copy.name, np.uint8, "r"))
 
     def shard(self, length: int, shard: int) -> list[tuple[np.ndarray, ...]]:
-        """Upper and lower parts of keys with their values: n-grams seen once, those with small values, and the others."""
+        """Upper and lower parts of keys with their values: n-grams with large values, which are few and often wanted, those with small ones, and those seen once."""
         if (length, shard) not in self.maps:
             data, parts = self._bytes(f"{length}-{shard}"), []
             if data is not None:
@@ -164,22 +188,29 @@ class Arrays:
                 for n, kind in zip(sizes, [_number(length), *[np.uint32] * 3, *[low] * 3, np.uint8], strict=True):
                     parts.append(data[at : (at := at + n * np.dtype(kind).itemsize)].view(kind))
                 values = [np.broadcast_to(_ONCE[:width], (once, width)), parts[7].reshape(-1, width), parts[0].reshape(-1, width)]
-                parts = list(zip(parts[1:4], parts[4:7], values, strict=True))
+                parts = [*zip(parts[1:4], parts[4:7], values, strict=True)][::-1]
             self.maps[length, shard] = parts
         return self.maps[length, shard]
 
-    def look_up(self, length: int, hashes: np.ndarray) -> np.ndarray:
-        """What is known of each n-gram, zeros where it was never seen."""
-        distinct, back = np.unique(hashes, return_inverse=True)
-        out = np.zeros((len(distinct), self.width(length)))
+    def look_up(self, length: int, hashes: np.ndarray, width: int = _WIDTH) -> np.ndarray:
+        """The first ``width`` numbers known of each n-gram, zeros where it was never seen."""
+        order = np.argsort(hashes)
+        distinct = hashes[order]
+        new = _changes(distinct)
+        distinct = distinct[new]
+        back = np.empty(len(hashes), np.int64)
+        back[order] = np.cumsum(new) - 1
+        out = np.zeros((len(distinct), min(width, self.width(length))), _number(length))
         for i, own in _by_shard(distinct, self.model.shards):
-            high, low = _split(distinct[own] >> np.uint64(_spared(length)), length)
+            high, low = _split(_keys(distinct[own], self.model.shards, length), length)
+            left = np.arange(own.start, own.stop)
             for known_high, known_low, values in self.shard(length, i):
-                at = _find(known_high, known_low, high, low)
-                hit = at >= 0
-                out[own[hit]] = values[at[hit]]
-                own, high, low = own[~hit], high[~hit], low[~hit]
-        return out[back]
+                if len(known_high) and len(left):
+                    at, hit = _find(known_high, known_low, high, low)
+                    out[left[hit]] = values[at[hit], :width]
+                    miss = ~hit
+                    left, high, low = left[miss], high[miss], low[miss]
+        return out.take(back, 0)
 
 
 def _split(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,35 +218,36 @@ def _split(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(32 - _spared(length))).astype(np.uint32), keys.astype(np.uint32 if length == 1 else np.uint8)
 
 
-def _find(high: np.ndarray, low: np.ndarray, wanted_high: np.ndarray, wanted_low: np.ndarray) -> np.ndarray:
-    """Where each wanted key is, or -1; keys are in order of their upper part."""
-    found = np.full(len(wanted_high), -1)
-    at = np.searchsorted(high, wanted_high)
-    left = np.arange(len(at))
-    while len(left := left[at[left] < len(high)]):  # keys with the same upper part lie side by side
-        left = left[high[at[left]] == wanted_high[left]]
-        hit = low[at[left]] == wanted_low[left]
-        found[left[hit]] = at[left[hit]]
-        left = left[~hit]
+def _find(high: np.ndarray, low: np.ndarray, wanted_high: np.ndarray, wanted_low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is, and whether it is there at all; keys are in order."""
+    at = np.minimum(np.searchsorted(high, wanted_high), len(high) - 1)
+    same = high.take(at) == wanted_high
+    hit = same & (low.take(at) == wanted_low)
+    left = np.flatnonzero(same & ~hit)
+    while len(left):  # keys with the same upper part lie side by side
         at[left] += 1
-    return found
+        left = left[at[left] < len(high)]
+        left = left[high[at[left]] == wanted_high[left]]
+        hit[left] = low[at[left]] == wanted_low[left]
+        left = left[~hit[left]]
+    return at, hit
 
 
 def _observed(arrays: Arrays, length: int, text: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all n-grams of a length, and what each occurrence adds to what is known of them."""
+    """Distinct n-grams of a length, in order of their hashes, and what the text adds to what is known of them."""
     real = text.place >= 0
     if length == arrays.model.order:
-        return text.grams[length - 1][real], np.ones((int(real.sum()), 1), np.float32)
-    longer = np.zeros((len(real), 2))
-    longer[real] = arrays.look_up(length + 1, text.grams[length][real])[:, [0, 0 if length + 1 == arrays.model.order else 1]]
-    share = np.divide(1.0, longer[:, 0], out=np.zeros(len(real)), where=longer[:, 0] > 0)
-    count = longer[:, 1]
-    values = np.zeros((len(real), _WIDTH), _number(length))
-    values[:, 0] = real
-    values[:, 1] = np.where(text.place < length - 1, real, share)  # nothing stands before a start: count occurrences
+        return _counted(text.grams[length - 1][real])
+    longer = np.zeros((2, len(real)))
+    longer[:, real] = arrays.look_up(length + 1, text.grams[length][real], 2).T  # the longest have one number, which serves as both
+    share = np.divide(1.0, longer[0], out=np.zeros(len(real)), where=longer[0] > 0)
+    count = longer[1]
+    values = np.zeros((_WIDTH, len(real)), _number(length))
+    values[0] = real
+    values[1] = np.where(text.place < length - 1, real, share)  # nothing stands before a start: count occurrences
     for column, amount in enumerate((count, count == 1, count == 2, count >= 3), 2):
-        values[:-1, column] = (share * amount)[1:]
-    return text.grams[length - 1], values
+        values[column, :-1] = (share * amount)[1:]
+    return _summed(text.grams[length - 1], [values])
 
 
 _open: dict[Model, Arrays] = {}
@@ -234,17 +266,16 @@ def _count(model: Model, length: int):
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            hashes, values = _summed(np.concatenate([h for h, _ in held]), [v for _, v in held])
+            hashes, values = _summed(np.concatenate([h for h, _ in held]), [v for _, v in held], "stable")  # fast on ordered runs
             held.clear()
             for shard, own in _by_shard(hashes, model.shards):
-                keys = hashes[own] >> np.uint64(_spared(length))
-                blobs = [[shard], [_pack(np.diff(keys, prepend=np.uint64(0)))], [_pack(values[own].ravel())]]
+                keys = _keys(hashes[own], model.shards, length)
+                blobs = [[shard], [_pack(np.diff(keys, prepend=np.uint64(0)))], [_pack(values[:, own].T.ravel())]]
                 yield pa.RecordBatch.from_arrays([pa.array(b, t) for b, t in zip(blobs, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["shard", "keys", "sums"])
 
         for batch in pieces(batches, "text"):
             if batch.num_rows:
-                hashes, values = _observed(_arrays(model), length, tokenize(batch.column("text"), model.order))
-                held.append(_summed(hashes, [values]))
+                held.append(_observed(_arrays(model), length, tokenize(batch.column("text"), model.order)))
             if sum(len(h) for h, _ in held) >= BUFFER:
                 yield from flush()
         if held:
@@ -270,15 +301,15 @@ def _merge(model: Model, length: int):
     def run(group: pa.Table) -> pa.Table:
         shard = group.column("shard")[0].as_py()
         keys = np.concatenate([np.cumsum(_unpack(b.as_py(), np.uint64), dtype=np.uint64) for b in group.column("keys")])
-        keys, sums = _summed(keys, [_unpack(b.as_py(), _number(length)).reshape(-1, width) for b in group.column("sums")])
+        keys, sums = _summed(keys, [_unpack(b.as_py(), _number(length)).reshape(-1, width).T for b in group.column("sums")], "stable")
         np.rint(sums, out=sums)
-        group_of = np.where(sums[:, 0] == 1, 0, np.where(sums.max(axis=1) < 256, 1, 2))
-        _, small, large = (sums[group_of == i] for i in range(3))
+        group_of = np.where(sums[0] == 1, 0, np.where(sums.max(axis=0) < 256, 1, 2))
+        _, small, large = (sums[:, group_of == i].T for i in range(3))
         high, low = zip(*(_split(keys[group_of == i], length) for i in range(3)), strict=True)
         sizes = np.array([len(h) for h in high], np.int64)
         _write(model.folder, f"{length}-{shard}", [sizes, large, *high, *low, small.astype(np.uint8)])
-        count = sums[:, min(1, width - 1)]
-        tally = [*(int((count == k).sum()) for k in (1, 2, 3, 4)), int((count > 0).sum()), *(int(n.sum(dtype=np.float64)) for n in (count, sums[:, 0]))]
+        count = sums[min(1, width - 1)]
+        tally = [*(int((count == k).sum()) for k in (1, 2, 3, 4)), int((count > 0).sum()), *(int(n.sum(dtype=np.float64)) for n in (count, sums[0]))]
         return pa.table({"shard": pa.array([shard], pa.int32()), "tally": pa.array([tally], pa.list_(pa.int64()))})
 
     return run
@@ -334,15 +365,16 @@ def token_scores(arrays: Arrays, text: Tokens) -> tuple[np.ndarray, np.ndarray]:
     count = known[:, 0]
     chance = _discounted(known[real, 1], model.discounts[0]) / max(model.word_total, 1) + model.spare / (model.words + 1)
     for length in range(2, model.order + 1):
-        before = known[real - 1, 2:]
+        total, *kinds = known[:, 2:].T.astype(np.float64)[:, real - 1]
         if length < model.order:
             known = arrays.look_up(length, text.grams[length - 1])
             own = known[real, 1]
         else:
             own = arrays.look_up(length, text.grams[length - 1][real])[:, 0]
-        total = np.maximum(before[:, 0], 1)
-        spare = np.where(before[:, 0] > 0, before[:, 1:] @ np.array(model.discounts[length - 1]) / total, 1.0)
-        chance = _discounted(own, model.discounts[length - 1]) / total + spare * chance
+        spare = sum(n * by for n, by in zip(kinds, model.discounts[length - 1], strict=True))
+        spare[total == 0] = 1.0
+        total = np.maximum(total, 1)
+        chance = _discounted(own, model.discounts[length - 1]) / total + spare / total * chance
     score = np.zeros(len(text.place))
     score[real] = np.log10(chance)
     return count * (text.place >= 0), score

@@ -6,12 +6,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lakescope.llm.decontamination import best_match, budget, find_items, normal_words
 from lakescope.llm.license_scan import find_licenses
-from lakescope.llm.ngram_model import discounts, score_texts, train
+from lakescope.llm.ngram_model import _by_shard, _find, _keys, discounts, score_texts, train
 from lakescope.llm.quality_rules import fit_rules, keep_good, score_quality
 from lakescope.llm.toxicity import evidence, fold, learn_lexicon, score_toxicity, unaccented
 
@@ -130,6 +131,25 @@ def test_scores_equal_the_definition(spark, scratch, order):
         assert sum(chance(tuple(history[:order][1:]), w) for w in [*known, "unheard"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("shards", [1, 7, 51, 4096])
+def test_one_sort_of_hashes_groups_them_by_shard(shards):
+    edges = [(i << 64) // shards + d for i in range(shards + 1) for d in (-1, 0, 1)]
+    hashes = np.unique(np.array([e for e in edges if 0 <= e < 2**64] + [random.Random(i).getrandbits(64) for i in range(5000)], np.uint64))
+    found = list(_by_shard(hashes, shards))
+    assert [i for i, own in found for _ in hashes[own]] == [int(h) * shards >> 64 for h in hashes]
+    for _, own in found:
+        keys = _keys(hashes[own], shards, 1)
+        assert (keys[1:] > keys[:-1]).all()  # distinct, and in order without a second sort
+
+
+def test_keys_with_equal_upper_parts_are_told_apart():
+    rng = random.Random(2)
+    known, wanted = (sorted({(rng.randrange(40), rng.randrange(30)) for _ in range(400)}) for _ in range(2))
+    at, hit = _find(*(np.array(part, np.uint32) for pairs in (known, wanted) for part in zip(*pairs, strict=True)))
+    assert hit.tolist() == [pair in known for pair in wanted]
+    assert [known[i] for i in at[hit]] == [pair for pair in wanted if pair in known]
+
+
 def test_quality_rules_hold_on_unseen_documents(spark):
     good = [" ".join(prose(i, 60)) for i in range(150)]
     bad = [" ".join(f"{w}###" for w in prose(i, 60)) for i in range(60)] + ["BUY NOW!! " * 20] * 60
